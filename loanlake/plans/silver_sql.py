@@ -3,7 +3,8 @@
 Tests compare the Spark jobs with these statements, run by DuckDB over the same Parquet
 tables registered as views under their table names. ``SILVER_CTE`` defines ``silver`` (all
 feed rows typed and measured) and ``silver_range`` (silver rows of the first-of-month
-snapshots 2023-01-01 to 2024-12-01); each report's statement builds on them.
+snapshots 2023-01-01 to 2024-12-01); each report's statement builds on them. Both also
+carry ``raw_due_amt``, the amount due before the zero fill.
 
 DuckDB differs from Spark in ways the statements correct for: floats are divided as doubles,
 division by zero is turned into NULL, integer casts truncate instead of rounding, month
@@ -63,6 +64,7 @@ filled AS (
            {_fill('overdue_amt')} AS overdue_amt,
            {_fill('balance')} AS balance,
            snapshot_date, remarks, batch_id,
+           due_amt AS raw_due_amt,
            coalesce(installment_num, 0) AS mob,
            coalesce(CASE WHEN r > -2147483649.0 AND r <= 2147483647.0 THEN CAST(ceil(r) AS INTEGER) END, 0)
                AS installments_missed

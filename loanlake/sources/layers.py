@@ -7,11 +7,12 @@ Layout under a store root::
     gold/label_def=<T>dpd_<M>mob/snapshot_date=YYYY-MM-DD/
     row_counts/                                append-only log of rows written per partition
 
-Writing a set of months replaces exactly those partitions: every requested partition is
-first written empty (so a month whose source has no rows ends up empty, not stale), then
-the rows are written with dynamic partition overwrite, and finally the rows each partition
-holds are counted from the files' footers and appended to the row-count log. A log record
-is written only after its partition, so the log also tells which months of a layer are
+Writing a set of months replaces exactly those partitions. The rows per partition are
+counted first with a column-pruned aggregate of the input (one row per month comes back to
+the driver); the rows are then written with dynamic partition overwrite, requested
+partitions without rows are written empty (so a month whose source has no rows ends up
+empty, not stale), and the counts are appended to the row-count log. A log record is
+written only after its partition, so the log also tells which months of a layer are
 complete; partitions without a record are treated as unfinished and are rebuilt.
 
 Reading a set of months names each partition directory explicitly, so a month that was
@@ -124,16 +125,16 @@ class LayerStore:
         return f"{self.layer_root(layer)}/{parts}"
 
     # -- writing -----------------------------------------------------------------------
-    def write(self, layer: Layer, rows: DataFrame, partitions: list[tuple], label_def: str | None = None) -> DataFrame:
+    def write(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> DataFrame:
         """Replace exactly ``partitions`` of ``layer`` with ``rows``.
 
         ``rows`` must carry the layer's columns including its partition columns, and may
-        only hold rows of the listed partitions. Returns the rows each partition now holds.
+        only hold rows of the listed partitions. Returns the recorded row counts.
         """
         partitions = list(dict.fromkeys(partitions))
         if not partitions:
             return self.spark.createDataFrame([], ROW_COUNT_SCHEMA)
-        self._write_empty(layer, partitions)
+        counts = self._count(layer, rows, partitions)
         (
             rows.select(*layer.read_schema().fieldNames())
             .write.mode("overwrite")
@@ -141,9 +142,24 @@ class LayerStore:
             .partitionBy(*layer.partition_cols)
             .parquet(self.layer_root(layer))
         )
-        return self._record_counts(layer, partitions)
+        self._write_empty(layer, [p for p in partitions if counts.get(p, 0) == 0])
+        return self._record_counts(layer, partitions, counts)
+
+    def _count(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> dict[tuple, int]:
+        """Rows per partition, from a column-pruned aggregate of the input; the result has
+        at most one row per requested partition."""
+        counted = rows.groupBy(*layer.partition_cols).count().collect()
+        wanted = set(partitions)
+        found = {tuple(r[c] for c in layer.partition_cols): int(r["count"]) for r in counted}
+        stray = [k for k in found if k not in wanted]
+        if stray:
+            raise ValueError(f"rows fall outside the requested {layer.name} partitions: {stray[:5]}")
+        return found
 
     def _write_empty(self, layer: Layer, partitions: list[tuple]) -> None:
+        """Write the listed partitions with no rows, replacing whatever they held."""
+        if not partitions:
+            return
         empty = self.spark.createDataFrame([], layer.file_schema())
 
         def clear(values: tuple) -> None:
@@ -152,21 +168,13 @@ class LayerStore:
         with ThreadPoolExecutor(max_workers=min(_EMPTY_WRITERS, len(partitions))) as pool:
             list(pool.map(clear, partitions))
 
-    def _record_counts(self, layer: Layer, partitions: list[tuple]) -> DataFrame:
-        counted = (
-            self.read(layer, partitions)
-            .groupBy(*layer.partition_cols)
-            .count()
-            .collect()
-        )
-        found = {tuple(r[c] for c in layer.partition_cols): r["count"] for r in counted}
+    def _record_counts(self, layer: Layer, partitions: list[tuple], counts: dict[tuple, int]) -> DataFrame:
         run_id = uuid.uuid4().hex
         now = time.time_ns()
         records = []
         for values in partitions:
             label_def = values[0] if layer is GOLD else None
-            snapshot = values[-1]
-            records.append((layer.name, label_def, snapshot, int(found.get(values, 0)), run_id, now))
+            records.append((layer.name, label_def, values[-1], counts.get(values, 0), run_id, now))
         log = self.spark.createDataFrame(records, ROW_COUNT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.counts_root)
         return log
