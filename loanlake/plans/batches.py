@@ -15,6 +15,7 @@ from loanlake.operators import batches
 from loanlake.operators.snapshots import snapshot_key
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition
 from loanlake.plans.medallion import run_backfill
+from loanlake.plans.silver_sql import GOLD_RANGE_SQL, SILVER_RANGE_SQL
 from loanlake.session import new_workspace
 from loanlake.sources.feed import read_feed, read_manifest
 from loanlake.sources.layers import LayerStore
@@ -195,3 +196,67 @@ def incremental_batch_refresh(
     build_as_of(spark, store, feed, manifest, months, first_build)
     refresh_layers(spark, store, feed, manifest, months)
     return store.read_silver(months)
+
+
+# Delivered versus declared rows per batch, with feed-only batches.
+EXTRACT_BATCH_RECONCILIATION_SQL = """
+WITH d AS (SELECT batch_id, count(*) AS delivered FROM lms_loan_daily GROUP BY batch_id)
+SELECT coalesce(m.batch_id, d.batch_id) AS batch_id, m.snapshot_date, m.declared_rows AS declared,
+       coalesce(d.delivered, 0) AS delivered,
+       CASE WHEN m.batch_id IS NULL THEN 'unknown_batch' WHEN m.declared_rows IS NULL THEN 'undeclared'
+            WHEN coalesce(d.delivered, 0) = m.declared_rows THEN 'match'
+            WHEN coalesce(d.delivered, 0) < m.declared_rows THEN 'short' ELSE 'over' END AS status
+FROM lms_extract_batches m FULL OUTER JOIN d ON m.batch_id = d.batch_id
+"""
+
+# Rows, late rows (extracted more than 30 days after the snapshot), late batches and largest lag per snapshot.
+LATE_ROW_REPORT_SQL = """
+WITH r AS (SELECT m.batch_id, m.snapshot_date,
+                  epoch(m.extracted_at) - epoch(CAST(m.snapshot_date AS TIMESTAMP)) AS lag_s
+           FROM lms_loan_daily f JOIN lms_extract_batches m USING (batch_id))
+SELECT snapshot_date, count(*) AS row_count,
+       count(*) FILTER (WHERE lag_s > 30 * 86400) AS late_rows,
+       count(DISTINCT batch_id) FILTER (WHERE lag_s > 30 * 86400) AS late_batches,
+       CAST(max(floor(lag_s / 86400)) AS INTEGER) AS max_lag_days
+FROM r GROUP BY snapshot_date
+"""
+
+_KEYED = """
+WITH v AS (
+    SELECT f.*, m.extracted_at,
+           CASE WHEN regexp_full_match(trim(f.snapshot_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                THEN try_cast(trim(f.snapshot_date) AS DATE) END AS k
+    FROM lms_loan_daily f JOIN lms_extract_batches m USING (batch_id)
+    WHERE f.loan_id IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY loan_id, k ORDER BY extracted_at DESC,
+        loan_id DESC NULLS LAST, Customer_ID DESC NULLS LAST, loan_start_date DESC NULLS LAST, tenure DESC NULLS LAST,
+        installment_num DESC NULLS LAST, loan_amt DESC NULLS LAST, due_amt DESC NULLS LAST, paid_amt DESC NULLS LAST,
+        overdue_amt DESC NULLS LAST, balance DESC NULLS LAST, snapshot_date DESC NULLS LAST, remarks DESC NULLS LAST,
+        CAST(batch_id AS VARCHAR) DESC NULLS LAST) AS rn
+    FROM v WHERE k IS NOT NULL)
+"""
+
+# One row per loan and parsed snapshot date: the latest extraction's greatest row.
+LOAN_SNAPSHOT_UPSERT_SQL = _KEYED + """
+SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt,
+       balance, k AS snapshot_date, remarks, batch_id, extracted_at
+FROM ranked WHERE rn = 1
+"""
+
+
+def _as_of_statement(statement: str, as_of: str = "2024-06-30 00:00:00+00") -> str:
+    """A silver-based statement evaluated over the feed rows extracted by ``as_of``."""
+    return statement.replace(
+        "FROM lms_loan_daily\n",
+        "FROM (SELECT * FROM lms_loan_daily WHERE batch_id IN (SELECT batch_id FROM lms_extract_batches "
+        f"WHERE extracted_at <= TIMESTAMPTZ '{as_of}'))\n",
+        1,
+    )
+
+
+# Standard label store of the range built only from batches extracted by 2024-06-30 00:00 UTC.
+AS_OF_LABEL_STORE_SQL = _as_of_statement(GOLD_RANGE_SQL)
+
+# Silver layer of the range after the refresh: the same as a backfill over every batch.
+INCREMENTAL_BATCH_REFRESH_SQL = SILVER_RANGE_SQL

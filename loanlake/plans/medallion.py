@@ -26,6 +26,7 @@ from loanlake.operators.arrears import to_silver
 from loanlake.operators.labels import label_rows_many
 from loanlake.operators.snapshots import SNAPSHOT_KEY, select_snapshots
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition, parse_day
+from loanlake.plans.silver_sql import with_silver
 from loanlake.session import new_workspace
 from loanlake.sources.feed import read_feed
 from loanlake.sources.layers import BRONZE, GOLD, SILVER, LayerStore
@@ -224,3 +225,13 @@ def snapshot_row_counts(
         (F.col("layer") != "gold") | (F.col("label_def") == STANDARD_LABEL.name)
     )
     return counts.where(F.col("snapshot_date").isin(months)).select("layer", "snapshot_date", "row_count")
+
+
+# Rows per layer and month of the range after the standard backfill, zeros included.
+SNAPSHOT_ROW_COUNTS_SQL = with_silver(
+    """, months AS (SELECT CAST(m AS DATE) AS snapshot_date FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+    layers AS (SELECT * FROM (VALUES ('bronze'), ('silver'), ('gold')) t(layer))
+    SELECT l.layer, m.snapshot_date,
+           (SELECT count(*) FROM silver_range s WHERE s.snapshot_date = m.snapshot_date AND (l.layer <> 'gold' OR s.mob = 6)) AS row_count
+    FROM layers l, months m"""
+)

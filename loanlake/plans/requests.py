@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.calendar import month_sequence
 from loanlake.functions.parsing import parse_date
 from loanlake.params import LabelDefinition
+from loanlake.plans.silver_sql import with_silver
 from loanlake.plans.medallion import build_bronze, build_gold, build_silver
 from loanlake.session import new_workspace
 from loanlake.sources.feed import read_definitions, read_feed, read_requests
@@ -190,3 +191,25 @@ codes AS (
     UNION SELECT request_id, 'repeated' FROM p WHERE copies > 1)
 SELECT request_id, list_sort(list(DISTINCT code)) AS problems FROM codes GROUP BY request_id
 """
+
+# Rows each requested layer and month holds after every valid request has run.
+BACKFILL_REQUEST_RUNS_SQL = with_silver(
+    f""", r AS (SELECT DISTINCT * FROM backfill_requests),
+    p AS (SELECT r.request_id, r.layer, d.dpd, d.mob,
+                 {_DASH_DATE.format(c='trim(r.start_date)')} AS s, {_DASH_DATE.format(c='trim(r.end_date)')} AS e
+          FROM r LEFT JOIN label_definitions d ON d.def_id = r.def_id
+          WHERE r.layer IN ('bronze', 'silver', 'gold', 'all') AND NOT (r.layer IN ('gold', 'all') AND d.def_id IS NULL)),
+    ok AS (SELECT * FROM p WHERE s IS NOT NULL AND e IS NOT NULL AND date_trunc('month', s) <= e),
+    lm AS (SELECT request_id, l.layer, dpd, mob, CAST(m AS DATE) AS snapshot_date
+           FROM ok, LATERAL (SELECT unnest(range(date_trunc('month', s), e + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS m),
+                LATERAL (SELECT unnest(CASE WHEN ok.layer = 'all' THEN ['bronze', 'silver', 'gold'] ELSE [ok.layer] END) AS layer) l),
+    work AS (SELECT DISTINCT request_id, layer, snapshot_date,
+                    CASE WHEN layer = 'gold' THEN dpd END AS dpd, CASE WHEN layer = 'gold' THEN mob END AS mob FROM lm),
+    months AS (SELECT snapshot_date, count(*) AS n FROM silver GROUP BY snapshot_date)
+    SELECT w.request_id, w.layer, w.snapshot_date,
+           CASE WHEN w.layer = 'gold' THEN w.dpd || 'dpd_' || w.mob || 'mob' END AS label_def,
+           CASE WHEN w.layer = 'gold'
+                THEN (SELECT count(*) FROM silver s WHERE s.snapshot_date = w.snapshot_date AND s.mob = w.mob)
+                ELSE coalesce((SELECT n FROM months WHERE months.snapshot_date = w.snapshot_date), 0) END AS row_count
+    FROM work w"""
+)

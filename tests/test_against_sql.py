@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from loanlake.plans import analysis, definitions, medallion, portfolio, quality, requests, silver_sql
+from loanlake.plans import analysis, batches, definitions, medallion, portfolio, quality, requests, silver_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -52,6 +52,13 @@ CASES = [
     ("label_definition_agreement", definitions.label_definition_agreement, definitions.LABEL_DEFINITION_AGREEMENT_SQL),
     ("month_spine", requests.month_spine, requests.MONTH_SPINE_SQL),
     ("backfill_request_validation", requests.backfill_request_validation, requests.BACKFILL_REQUEST_VALIDATION_SQL),
+    ("backfill_request_runs", requests.backfill_request_runs, requests.BACKFILL_REQUEST_RUNS_SQL),
+    ("snapshot_row_counts", medallion.snapshot_row_counts, medallion.SNAPSHOT_ROW_COUNTS_SQL),
+    ("extract_batch_reconciliation", batches.extract_batch_reconciliation, batches.EXTRACT_BATCH_RECONCILIATION_SQL),
+    ("late_row_report", batches.late_row_report, batches.LATE_ROW_REPORT_SQL),
+    ("loan_snapshot_upsert", batches.loan_snapshot_upsert, batches.LOAN_SNAPSHOT_UPSERT_SQL),
+    ("as_of_label_store", batches.as_of_label_store, batches.AS_OF_LABEL_STORE_SQL),
+    ("incremental_batch_refresh", batches.incremental_batch_refresh, batches.INCREMENTAL_BATCH_REFRESH_SQL),
 ]
 
 
