@@ -39,10 +39,15 @@ def parse_date(text: Column | str) -> Column:
 
 def parse_int(text: Column | str) -> Column:
     """A decimal number truncated toward zero, as a 32-bit integer; NULL when unparseable
-    or outside the 32-bit range."""
-    number = F.trim(_col(text)).try_cast("decimal(38,8)")
+    or outside the 32-bit range.
+
+    Plain integer text takes the direct cast; only text that it rejects (fractions,
+    exponents, out-of-range values, junk) goes through the slower decimal parse.
+    """
+    t = F.trim(_col(text))
+    number = t.try_cast("decimal(38,8)")
     whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
-    return F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.try_cast("int"))
+    return F.coalesce(t.try_cast("int"), F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.try_cast("int")))
 
 
 def parse_float(text: Column | str) -> Column:

@@ -56,30 +56,30 @@ def upsert_batches(spark: SparkSession, table: str, feed_rows: DataFrame, manife
     Applying the same batches again, or in another order, gives the same table.
     """
     new = batches.keyed_versions(feed_rows, manifest)
-    dates = [r["snapshot_key"] for r in new.select("snapshot_key").distinct().collect()]
-    if not dates:
-        return
     try:
-        current = spark.read.schema(UPSERT_SCHEMA).parquet(table).where(F.col("snapshot_date").isin(dates))
-        current = current.select(
+        stored = spark.read.schema(UPSERT_SCHEMA).parquet(table)
+    except Exception:
+        stored = None
+    if stored is None:
+        merged = batches.latest_versions(new)
+    else:
+        dates = [r["snapshot_key"] for r in new.select("snapshot_key").distinct().collect()]
+        if not dates:
+            return
+        # Stored rows re-enter the merge with their date as the key; the date's text is
+        # rebuilt from the key, which is what the stored row was keyed by.
+        current = stored.where(F.col("snapshot_date").isin(dates)).select(
             *[F.col(c) for c in batches.FEED_COLUMNS[:10]],
-            F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date_text"),
+            F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date"),
             "remarks",
             "batch_id",
             "extracted_at",
             F.col("snapshot_date").alias("snapshot_key"),
         )
-        has_current = True
-    except Exception:
-        has_current = False
-    merged = batches.latest_versions(new)
-    if has_current:
-        # Rows already in the table keep their own source text in the merge; the text of a
-        # stored row's date is not needed because the date is the key.
-        stored = current.withColumnRenamed("snapshot_date_text", "snapshot_date")
-        merged = batches.latest_versions(new.unionByName(stored, allowMissingColumns=True)).checkpoint()
+        merged = batches.latest_versions(new.unionByName(current, allowMissingColumns=True)).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "snapshot_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(table)

@@ -34,23 +34,40 @@ from loanlake.sources.layers import BRONZE, GOLD, SILVER, LayerStore
 LAYERS = ("bronze", "silver", "gold")
 
 
-def build_bronze(store: LayerStore, feed: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Land the feed rows of ``months`` in bronze; returns the recorded row counts."""
+def build_bronze(store: LayerStore, feed: DataFrame, months: list[dt.date]) -> dict[tuple, int]:
+    """Land the feed rows of ``months`` in bronze; returns the rows per month."""
     rows = select_snapshots(feed, months, key=SNAPSHOT_KEY)
     return store.write(BRONZE, rows, [(m,) for m in months])
 
 
-def build_silver(store: LayerStore, months: list[dt.date]) -> DataFrame:
-    """Type the bronze partitions of ``months``; fails if one was never built."""
+def build_silver(store: LayerStore, months: list[dt.date], bronze_counts: dict[tuple, int] | None = None) -> dict[tuple, int]:
+    """Type the bronze partitions of ``months``; fails if one was never built.
+
+    Silver keeps every bronze row, so rows per month just written to bronze may be passed
+    in as ``bronze_counts`` instead of being counted again.
+    """
     silver = to_silver(store.read_bronze(months))
-    return store.write(SILVER, silver, [(m,) for m in months])
+    known = bronze_counts if bronze_counts is not None and all((m,) in bronze_counts for m in months) else None
+    return store.write(SILVER, silver, [(m,) for m in months], counts=known)
 
 
-def build_gold(store: LayerStore, months: list[dt.date], definitions: list[LabelDefinition]) -> DataFrame:
+def build_gold(store: LayerStore, months: list[dt.date], definitions: list[LabelDefinition]) -> dict[tuple, int]:
     """Label the silver partitions of ``months`` for every definition in one pass."""
     definitions = list(dict.fromkeys(definitions))
     labels = label_rows_many(store.read_silver(months), definitions)
-    return store.write(GOLD, labels, [(d.name, m) for d in definitions for m in months])
+    return store.write(GOLD, labels, [(d.name, m) for d in definitions for m in months], rebalance=True)
+
+
+def build_gold_pairs(store: LayerStore, pairs: list[tuple[LabelDefinition, dt.date]]) -> dict[tuple, int]:
+    """Label only the listed (definition, month) pairs, all in one pass over silver."""
+    pairs = list(dict.fromkeys(pairs))
+    months = sorted({m for _, m in pairs})
+    definitions = list(dict.fromkeys(d for d, _ in pairs))
+    wanted = [f"{d.name}|{m.isoformat()}" for d, m in pairs]
+    labels = label_rows_many(store.read_silver(months), definitions).where(
+        F.concat_ws("|", F.col("label_def"), F.col("snapshot_date").cast("string")).isin(wanted)
+    )
+    return store.write(GOLD, labels, [(d.name, m) for d, m in pairs], rebalance=True)
 
 
 def run_backfill(
@@ -62,21 +79,18 @@ def run_backfill(
 ) -> None:
     """Build the requested layers for ``months`` in order: bronze, then silver, then gold."""
     definitions = definitions or [STANDARD_LABEL]
+    bronze_counts = None
     if "bronze" in layers:
-        build_bronze(store, feed, months)
+        bronze_counts = build_bronze(store, feed, months)
     if "silver" in layers:
-        build_silver(store, months)
+        build_silver(store, months, bronze_counts)
     if "gold" in layers:
         build_gold(store, months, definitions)
 
 
 def completed_months(store: LayerStore, layer: str, label_def: str | None = None) -> set[dt.date]:
     """Months of a layer with a row-count record, i.e. written to the end."""
-    if not store.has_counts():
-        return set()
-    counts = store.row_counts().where(F.col("layer") == layer)
-    counts = counts.where(F.col("label_def") == label_def) if label_def else counts.where(F.col("label_def").isNull())
-    return {r["snapshot_date"] for r in counts.select("snapshot_date").collect()}
+    return {m for (lay, d, m) in store.completed() if lay == layer and d == label_def}
 
 
 def resume_backfill(
@@ -93,14 +107,13 @@ def resume_backfill(
     """
     todo: dict[str, list[dt.date]] = {}
     redo: set[dt.date] = set()
+    done = store.completed()
     for layer, label_def in (("bronze", None), ("silver", None), ("gold", definition.name)):
-        done = completed_months(store, layer, label_def)
-        redo |= {m for m in months if m not in done}
+        redo |= {m for m in months if (layer, label_def, m) not in done}
         todo[layer] = [m for m in months if m in redo]
-    if todo["bronze"]:
-        build_bronze(store, feed, todo["bronze"])
+    bronze_counts = build_bronze(store, feed, todo["bronze"]) if todo["bronze"] else None
     if todo["silver"]:
-        build_silver(store, todo["silver"])
+        build_silver(store, todo["silver"], bronze_counts)
     if todo["gold"]:
         build_gold(store, todo["gold"], [definition])
     return todo

@@ -18,7 +18,7 @@ from loanlake.functions.calendar import month_sequence
 from loanlake.functions.parsing import parse_date
 from loanlake.params import LabelDefinition
 from loanlake.plans.silver_sql import with_silver
-from loanlake.plans.medallion import build_bronze, build_gold, build_silver
+from loanlake.plans.medallion import build_bronze, build_gold_pairs, build_silver
 from loanlake.session import new_workspace
 from loanlake.sources.feed import read_definitions, read_feed, read_requests
 from loanlake.sources.layers import LayerStore
@@ -121,15 +121,12 @@ def run_requests(spark: SparkSession, store: LayerStore, feed: DataFrame, work:
             need["silver"].add(month)
         if layer == "gold":
             gold.setdefault(LabelDefinition(int(r["dpd"]), int(r["mob"])), set()).add(month)
-    if need["bronze"]:
-        build_bronze(store, feed, sorted(need["bronze"]))
+    bronze_counts = build_bronze(store, feed, sorted(need["bronze"])) if need["bronze"] else None
     if need["silver"]:
-        build_silver(store, sorted(need["silver"]))
-    by_months: dict[tuple, list[LabelDefinition]] = {}
-    for d, months in gold.items():
-        by_months.setdefault(tuple(sorted(months)), []).append(d)
-    for months, defs in by_months.items():
-        build_gold(store, list(months), defs)
+        build_silver(store, sorted(need["silver"]), bronze_counts)
+    pairs = [(d, m) for d, months in gold.items() for m in sorted(months)]
+    if pairs:
+        build_gold_pairs(store, pairs)
 
 
 # -- jobs over a tables folder ------------------------------------------------------------

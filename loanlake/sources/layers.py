@@ -125,25 +125,42 @@ class LayerStore:
         return f"{self.layer_root(layer)}/{parts}"
 
     # -- writing -----------------------------------------------------------------------
-    def write(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> DataFrame:
+    def write(
+        self,
+        layer: Layer,
+        rows: DataFrame,
+        partitions: list[tuple],
+        rebalance: bool = False,
+        counts: dict[tuple, int] | None = None,
+    ) -> dict[tuple, int]:
         """Replace exactly ``partitions`` of ``layer`` with ``rows``.
 
         ``rows`` must carry the layer's columns including its partition columns, and may
-        only hold rows of the listed partitions. Returns the recorded row counts.
+        only hold rows of the listed partitions. With ``rebalance`` the rows are first
+        redistributed by partition value into tasks of the advisory size (adaptive execution
+        splits large partitions and merges small ones), so a small or shuffled result is
+        not written as one file per task and partition. ``counts`` may give the rows per
+        partition when the caller already knows them (silver has exactly the rows of its
+        bronze partitions), which saves the counting pass. Returns the recorded counts.
         """
         partitions = list(dict.fromkeys(partitions))
         if not partitions:
-            return self.spark.createDataFrame([], ROW_COUNT_SCHEMA)
-        counts = self._count(layer, rows, partitions)
+            return {}
+        if counts is None:
+            counts = self._count(layer, rows, partitions)
+        out = rows.select(*layer.read_schema().fieldNames())
+        if rebalance:
+            out = out.hint("rebalance", *layer.partition_cols)
         (
-            rows.select(*layer.read_schema().fieldNames())
+            out
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*layer.partition_cols)
             .parquet(self.layer_root(layer))
         )
         self._write_empty(layer, [p for p in partitions if counts.get(p, 0) == 0])
-        return self._record_counts(layer, partitions, counts)
+        self._record_counts(layer, partitions, counts)
+        return {p: counts.get(p, 0) for p in partitions}
 
     def _count(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> dict[tuple, int]:
         """Rows per partition, from a column-pruned aggregate of the input; the result has
@@ -217,6 +234,14 @@ class LayerStore:
         )
         return latest.select("layer", "label_def", "snapshot_date", F.col("last.row_count").alias("row_count"))
 
+    def completed(self) -> set[tuple]:
+        """(layer, label_def, month) of every partition with a row-count record."""
+        if not self.has_counts():
+            return set()
+        log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root)
+        rows = log.select("layer", "label_def", "snapshot_date").distinct().collect()
+        return {(r["layer"], r["label_def"], r["snapshot_date"]) for r in rows}
+
     def has_counts(self) -> bool:
         try:
             self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root).limit(1).collect()
