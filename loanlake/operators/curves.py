@@ -42,11 +42,14 @@ def ever_bad_curve(flagged: DataFrame) -> DataFrame:
     """Per month on book: loans observed there, and those bad at or before it.
 
     Rows are reduced to one per loan and month on book, then a running maximum over each
-    loan's months marks the loan bad from its first bad month onward. Windows are per loan,
-    so no window partition grows with the portfolio.
+    loan's months marks the loan bad from its first bad month onward. Rows are partitioned
+    by loan once, which serves both the reduction and the per-loan window; no window
+    partition grows with the portfolio.
     """
     per_mob = (
-        flagged.where(F.col("loan_id").isNotNull())
+        flagged.select("loan_id", "mob", "dpd_flag")
+        .where(F.col("loan_id").isNotNull())
+        .repartition("loan_id")
         .groupBy("loan_id", "mob")
         .agg(F.max("dpd_flag").alias("bad"))
     )

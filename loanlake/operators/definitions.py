@@ -33,6 +33,8 @@ def definition_agreement(labels: DataFrame, names: list[str]) -> DataFrame:
     cols = {n: f"d{i}" for i, n in enumerate(names)}
     per_loan = (
         labels.where(F.col("loan_id").isNotNull())
+        .select("loan_id", "label_def", "label")
+        .repartition("loan_id")
         .groupBy("loan_id")
         .pivot("label_def", names)
         .agg(F.max("label"))

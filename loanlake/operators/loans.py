@@ -21,9 +21,19 @@ def _by_loan() -> Window:
     return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
+def clustered_by_loan(rows: DataFrame) -> DataFrame:
+    """Rows with a loan id, hash-partitioned by loan.
+
+    One shuffle then serves both the per-(loan, month) reduction and the per-loan window,
+    since partitioning by loan satisfies both groupings; a loan holds at most a few dozen
+    rows, so no partition is hot.
+    """
+    return rows.where(F.col("loan_id").isNotNull()).repartition("loan_id")
+
+
 def loan_months(silver: DataFrame) -> DataFrame:
-    """Distinct (loan, month) pairs of rows with a loan id."""
-    return silver.where(F.col("loan_id").isNotNull()).select("loan_id", "snapshot_date").distinct()
+    """Distinct (loan, month) pairs of rows with a loan id, partitioned by loan."""
+    return clustered_by_loan(silver.select("loan_id", "snapshot_date")).distinct()
 
 
 def snapshot_month_over_month(spark: SparkSession, silver: DataFrame, months: list[dt.date]) -> DataFrame:
@@ -62,7 +72,7 @@ def snapshot_month_over_month(spark: SparkSession, silver: DataFrame, months: li
 def dpd_roll_rate_matrix(silver: DataFrame) -> DataFrame:
     """Loans moving between buckets from the previous month to each month."""
     per_month = (
-        silver.where(F.col("loan_id").isNotNull())
+        clustered_by_loan(silver.select("loan_id", "snapshot_date", "dpd"))
         .groupBy("loan_id", "snapshot_date")
         .agg(F.max("dpd").alias("dpd"))
         .withColumn("bucket", dpd_bucket(F.col("dpd")))
