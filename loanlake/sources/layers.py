@@ -7,11 +7,11 @@ Layout under a store root::
     gold/label_def=<T>dpd_<M>mob/snapshot_date=YYYY-MM-DD/
     row_counts/                                append-only log of rows written per partition
 
-Writing a set of months replaces exactly those partitions. The rows per partition are
-counted first with a column-pruned aggregate of the input (one row per month comes back to
-the driver); the rows are then written with dynamic partition overwrite, requested
-partitions without rows are written empty (so a month whose source has no rows ends up
-empty, not stale), and the counts are appended to the row-count log. A log record is
+Writing a set of months replaces exactly those partitions. The rows are written with
+dynamic partition overwrite while observed metrics count them per requested partition
+(one number per month comes back to the driver); requested partitions without rows are
+then written empty (so a month whose source has no rows ends up empty, not stale), and the
+counts are appended to the row-count log. A log record is
 written only after its partition, so the log also tells which months of a layer are
 complete; partitions without a record are treated as unfinished and are rebuilt.
 
@@ -27,7 +27,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,9 @@ GOLD = Layer("gold", GOLD_COLUMNS, GOLD_SCHEMA, ("label_def", "snapshot_date"))
 
 # Concurrent Spark jobs used to write empty partitions; each is a tiny job.
 _EMPTY_WRITERS = 8
+# Up to this many partitions, rows per partition are counted while they are written; longer
+# partition lists are counted by a separate aggregation first.
+MAX_OBSERVED_PARTITIONS = 1000
 
 
 def _part_value(v) -> str:
@@ -146,11 +149,15 @@ class LayerStore:
         partitions = list(dict.fromkeys(partitions))
         if not partitions:
             return {}
-        if counts is None:
+        if counts is None and len(partitions) > MAX_OBSERVED_PARTITIONS:
             counts = self._count(layer, rows, partitions)
         out = rows.select(*layer.read_schema().fieldNames())
         if rebalance:
             out = out.hint("rebalance", *layer.partition_cols)
+        observation = None
+        if counts is None:
+            observation = Observation(f"{layer.name}_rows")
+            out = out.observe(observation, *self._partition_counters(layer, partitions))
         (
             out
             .write.mode("overwrite")
@@ -158,10 +165,32 @@ class LayerStore:
             .partitionBy(*layer.partition_cols)
             .parquet(self.layer_root(layer))
         )
+        if observation is not None:
+            counts = self._observed_counts(layer, partitions, observation.get)
         self._write_empty(layer, [p for p in partitions if counts.get(p, 0) == 0])
         self._record_counts(layer, partitions, counts)
         return {p: counts.get(p, 0) for p in partitions}
 
+    @staticmethod
+    def _partition_counters(layer: Layer, partitions: list[tuple]) -> list:
+        """One conditional count per requested partition plus the total, evaluated while
+        the rows are written (after any rebalance, so in the writing stage itself)."""
+        counters = [F.count(F.lit(1)).alias("all_rows")]
+        for i, values in enumerate(partitions):
+            match = None
+            for c, v in zip(layer.partition_cols, values):
+                cond = F.col(c) == F.lit(v)
+                match = cond if match is None else match & cond
+            counters.append(F.count_if(match).alias(f"p{i}"))
+        return counters
+
+    @staticmethod
+    def _observed_counts(layer: Layer, partitions: list[tuple], metrics: dict) -> dict[tuple, int]:
+        counts = {values: int(metrics[f"p{i}"]) for i, values in enumerate(partitions)}
+        if sum(counts.values()) != int(metrics["all_rows"]):
+            raise ValueError(f"rows fall outside the requested {layer.name} partitions")
+        return counts
+
     def _count(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> dict[tuple, int]:
         """Rows per partition, from a column-pruned aggregate of the input; the result has
         at most one row per requested partition."""
