@@ -18,19 +18,22 @@ ARREARS_COLUMNS = ("mob", "installments_missed", "first_missed_date", "dpd")
 
 
 def derive_arrears(typed: DataFrame) -> DataFrame:
-    """Add ``mob``, ``installments_missed``, ``first_missed_date`` and ``dpd``; no row is dropped."""
-    measured = typed.withColumns(
-        {
-            "mob": F.col("installment_num"),
-            "installments_missed": A.installments_missed(F.col("overdue_amt"), F.col("due_amt")),
-        }
-    )
-    filled = measured.withColumns(numeric_fill(measured))
-    with_first = filled.withColumn(
-        "first_missed_date", A.first_missed_date(F.col("snapshot_date"), F.col("installments_missed"))
-    )
-    return with_first.withColumn(
-        "dpd", A.days_past_due(F.col("overdue_amt"), F.col("snapshot_date"), F.col("first_missed_date"))
+    """Add ``mob``, ``installments_missed``, ``first_missed_date`` and ``dpd``; no row is dropped.
+
+    All measures are built from the typed columns in one projection; the filled amounts and
+    the missed count appear in several expressions and are evaluated once by code
+    generation's common-subexpression elimination.
+    """
+    fills = numeric_fill(typed)
+    missed = F.coalesce(A.installments_missed(F.col("overdue_amt"), F.col("due_amt")), F.lit(0))
+    first = A.first_missed_date(F.col("snapshot_date"), missed)
+    dpd = A.days_past_due(fills["overdue_amt"], F.col("snapshot_date"), first)
+    return typed.select(
+        *[fills.get(c, F.col(c)).alias(c) for c in typed.columns],
+        F.coalesce(F.col("installment_num"), F.lit(0)).alias("mob"),
+        missed.alias("installments_missed"),
+        first.alias("first_missed_date"),
+        dpd.alias("dpd"),
     )
 
 
