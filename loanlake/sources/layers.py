@@ -101,7 +101,7 @@ GOLD = Layer("gold", GOLD_COLUMNS, GOLD_SCHEMA, ("label_def", "snapshot_date"))
 _EMPTY_WRITERS = 8
 # Up to this many partitions, rows per partition are counted while they are written; longer
 # partition lists are counted by a separate aggregation first.
-MAX_OBSERVED_PARTITIONS = 1000
+MAX_OBSERVED_PARTITIONS = 100
 
 
 def _part_value(v) -> str:
@@ -206,7 +206,7 @@ class LayerStore:
         """Write the listed partitions with no rows, replacing whatever they held."""
         if not partitions:
             return
-        empty = self.spark.createDataFrame([], layer.file_schema())
+        empty = self.spark.createDataFrame([], layer.file_schema()).coalesce(1)
 
         def clear(values: tuple) -> None:
             empty.write.mode("overwrite").parquet(self.partition_path(layer, values))
