@@ -5,6 +5,7 @@ of the layers when new batches arrive."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from loanlake.operators.snapshots import snapshot_key
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition
 from loanlake.plans.medallion import run_backfill
 from loanlake.plans.silver_sql import GOLD_RANGE_SQL, SILVER_RANGE_SQL
-from loanlake.session import new_workspace
+from loanlake.session import new_workspace, path_exists
 from loanlake.sources.feed import read_feed, read_manifest
 from loanlake.sources.layers import LayerStore
 
@@ -56,10 +57,7 @@ def upsert_batches(spark: SparkSession, table: str, feed_rows: DataFrame, manife
     Applying the same batches again, or in another order, gives the same table.
     """
     new = batches.keyed_versions(feed_rows, manifest)
-    try:
-        stored = spark.read.schema(UPSERT_SCHEMA).parquet(table)
-    except Exception:
-        stored = None
+    stored = spark.read.schema(UPSERT_SCHEMA).parquet(table) if path_exists(spark, table) else None
     if stored is None:
         merged = batches.latest_versions(new)
     else:
@@ -128,16 +126,14 @@ def _state_path(store: LayerStore) -> str:
 
 
 def processed_through(spark: SparkSession, store: LayerStore):
-    try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(_state_path(store)).orderBy(F.col("recorded_ns").desc()).limit(1).collect()
-    except Exception:
+    """The latest extraction time the store's layers include, or None before any build."""
+    if not path_exists(spark, _state_path(store)):
         return None
+    rows = spark.read.schema(STATE_SCHEMA).parquet(_state_path(store)).orderBy(F.col("recorded_ns").desc()).limit(1).collect()
     return rows[0]["processed_through"] if rows else None
 
 
 def _remember(spark: SparkSession, store: LayerStore, through) -> None:
-    import time
-
     spark.createDataFrame([(through, time.time_ns())], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(_state_path(store))
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.operators.labels import GOLD_COLUMNS
+from loanlake.session import path_exists
 from loanlake.sources.feed import FEED_SCHEMA
 
 SILVER_SCHEMA = T.StructType(
@@ -272,8 +273,4 @@ class LayerStore:
         return {(r["layer"], r["label_def"], r["snapshot_date"]) for r in rows}
 
     def has_counts(self) -> bool:
-        try:
-            self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root).limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.counts_root)
