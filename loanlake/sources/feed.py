@@ -87,13 +87,27 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, FEED_TABLE, FEED_SCHEMA)
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, infer_types: bool = False) -> DataFrame:
+    """A CSV file or folder with a header row.
+
+    With ``schema`` the columns are read by position with those types; with ``infer_types``
+    Spark samples the data to guess types (an extra pass, and all-digit identifiers such as
+    ``007`` become numbers); otherwise every column is text. The feed itself is always read
+    as text by name (``read_feed_csv``).
+    """
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", infer_types).csv(path)
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """A feed exported as CSV with a header, read by column name as text.
 
     Columns are bound by header name rather than by position, so a reordered export is
     matched correctly; ``batch_id`` is cast to ``bigint`` and absent extra columns are NULL.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = read_csv_table(spark, path)
     present = set(raw.columns)
     cols = []
     for field in FEED_SCHEMA.fields:

@@ -72,3 +72,16 @@ def test_spine_of_the_backfill_range():
 def test_bad_date_argument_raises():
     with pytest.raises(ValueError):
         month_spine("2023-13-01", "2024-01-01")
+
+
+def test_csv_table_reader_modes(spark, tmp_path):
+    # A made-up CSV with an all-digit identifier.
+    from loanlake.sources.feed import read_csv_table
+    from pyspark.sql import types as T
+
+    path = tmp_path / "t.csv"
+    path.write_text("loan_id,tenure\n007,10\n")
+    assert read_csv_table(spark, str(path)).collect()[0]["loan_id"] == "007"
+    assert read_csv_table(spark, str(path), infer_types=True).collect()[0]["loan_id"] == 7
+    typed = read_csv_table(spark, str(path), schema=T.StructType([T.StructField("loan_id", T.StringType()), T.StructField("tenure", T.IntegerType())]))
+    assert typed.collect()[0]["tenure"] == 10
