@@ -14,6 +14,19 @@ from loanlake.functions.parsing import parse_date
 from loanlake.sources.feed import FEED_COLUMNS
 
 SECONDS_PER_DAY = 86400
+# Largest manifest broadcast to every task; the manifest has one row per extract file.
+MAX_BROADCAST_BATCHES = 1_000_000
+
+
+def small_side(manifest: DataFrame, max_rows: int = MAX_BROADCAST_BATCHES) -> DataFrame:
+    """The manifest marked for broadcast when its row count is within ``max_rows``.
+
+    A feed-to-manifest join keyed by batch would otherwise put a whole extract (a month of
+    the feed) into one task; past the bound the join is left to the planner, whose adaptive
+    skew handling splits oversized batches.
+    """
+    rows = manifest.limit(max_rows + 1).count()
+    return F.broadcast(manifest) if rows <= max_rows else manifest
 
 
 def delivered_per_batch(feed: DataFrame) -> DataFrame:
@@ -59,13 +72,13 @@ def rows_extracted_by(feed: DataFrame, manifest: DataFrame, as_of) -> DataFrame:
     """Feed rows of batches extracted at or before ``as_of``; rows of batches missing from
     the manifest are excluded."""
     batches = manifest.where(F.col("extracted_at") <= F.lit(as_of)).select("batch_id")
-    return feed.join(batches, "batch_id", "left_semi").select(*FEED_COLUMNS)
+    return feed.join(small_side(batches), "batch_id", "left_semi").select(*FEED_COLUMNS)
 
 
 def rows_extracted_after(feed: DataFrame, manifest: DataFrame, after) -> DataFrame:
     """Feed rows of batches extracted after ``after`` or missing from the manifest."""
     old = manifest.where(F.col("extracted_at") <= F.lit(after)).select("batch_id")
-    return feed.join(old, "batch_id", "left_anti").select(*FEED_COLUMNS)
+    return feed.join(small_side(old), "batch_id", "left_anti").select(*FEED_COLUMNS)
 
 
 UPSERT_COLUMNS = FEED_COLUMNS[:10] + ("snapshot_date", "remarks", "batch_id", "extracted_at")
@@ -78,7 +91,7 @@ def keyed_versions(feed: DataFrame, manifest: DataFrame) -> DataFrame:
         feed.where(F.col("loan_id").isNotNull())
         .withColumn("snapshot_key", parse_date(F.col("snapshot_date")))
         .where(F.col("snapshot_key").isNotNull())
-        .join(manifest.select("batch_id", "extracted_at"), "batch_id")
+        .join(small_side(manifest.select("batch_id", "extracted_at")), "batch_id")
     )
 
 
