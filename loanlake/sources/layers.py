@@ -98,6 +98,8 @@ BRONZE = Layer("bronze", tuple(FEED_SCHEMA.fieldNames()), FEED_SCHEMA, ("snapsho
 SILVER = Layer("silver", tuple(SILVER_SCHEMA.fieldNames()), SILVER_SCHEMA, ("snapshot_date",))
 GOLD = Layer("gold", GOLD_COLUMNS, GOLD_SCHEMA, ("label_def", "snapshot_date"))
 
+# Marker of NULL in CSV exports, distinct from an empty value.
+CSV_NULL = "\\N"
 # Concurrent Spark jobs used to write empty partitions; each is a tiny job.
 _EMPTY_WRITERS = 8
 # Up to this many partitions, rows per partition are counted while they are written; longer
@@ -256,6 +258,35 @@ class LayerStore:
         df = self.spark.read.schema(layer.read_schema()).parquet(self.layer_root(layer))
         return df.select(*layer.columns)
 
+    def export_csv(self, layer: Layer, partitions: list[tuple], target: str) -> None:
+        """Write the listed partitions as CSV files with a header, partitioned as stored.
+
+        Text is written exactly: surrounding spaces are kept and NULL is written as ``\\N``
+        so it stays apart from an empty value. ``read_csv_export`` reads it back.
+        """
+        (
+            self.read(layer, partitions)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL)
+            .partitionBy(*layer.partition_cols)
+            .csv(target)
+        )
+
+    def read_csv_export(self, layer: Layer, target: str) -> DataFrame:
+        df = (
+            self.spark.read.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL)
+            .schema(layer.read_schema())
+            .csv(target)
+        )
+        return df.select(*layer.columns)
+
     def row_counts(self) -> DataFrame:
         """Latest recorded row count per layer, definition and month."""
         log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root)

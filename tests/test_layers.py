@@ -106,3 +106,17 @@ def test_resume_rebuilds_only_unfinished_months(spark, small_dir):
     medallion.run_backfill(expected, feed, months)
     assert _rows(store.read_gold(months, ["30dpd_6mob"])) == _rows(expected.read_gold(months, ["30dpd_6mob"]))
     assert medallion.resume_backfill(store, feed, months) == {"bronze": [], "silver": [], "gold": []}
+
+
+def test_bronze_csv_export_round_trips(spark, data_dir):
+    import os
+
+    from loanlake.sources.layers import BRONZE
+
+    tables = os.path.join(data_dir, "odd")
+    store = _store(spark)
+    months = month_spine("2023-01-01", "2023-04-01")
+    medallion.build_bronze(store, read_feed(spark, tables), months)
+    target = store.root + "/bronze_csv"
+    store.export_csv(BRONZE, [(m,) for m in months], target)
+    assert _rows(store.read_csv_export(BRONZE, target)) == _rows(store.read_bronze(months))

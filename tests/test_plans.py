@@ -37,3 +37,16 @@ def test_layer_reads_prune_partitions_and_push_filters(spark, small_dir):
 def test_top_k_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(portfolio.top_overdue_loans(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_borrower_aggregates_combine_before_shuffling(spark, small_dir):
+    plan = _plan(portfolio.customer_exposure_by_snapshot(spark, small_dir))
+    # Every exchange on the borrower key is fed by a partial aggregate.
+    assert plan.count("partial_") >= 2
+    assert "Expand" not in plan
+
+
+def test_loan_history_shuffles_once_before_the_window(spark, small_dir):
+    plan = _plan(portfolio.dpd_roll_rate_matrix(spark, small_dir))
+    window_part = plan.split("Window [")[1]
+    assert window_part.count("Exchange hashpartitioning(loan_id") == 1
