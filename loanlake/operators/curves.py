@@ -41,15 +41,13 @@ def bad_rate_threshold_grid(rows: DataFrame, thresholds: tuple[int, ...]) -> Dat
 def ever_bad_curve(flagged: DataFrame) -> DataFrame:
     """Per month on book: loans observed there, and those bad at or before it.
 
-    Rows are reduced to one per loan and month on book, then a running maximum over each
-    loan's months marks the loan bad from its first bad month onward. Rows are partitioned
-    by loan once, which serves both the reduction and the per-loan window; no window
-    partition grows with the portfolio.
+    Rows are reduced to one per loan and month on book (combining repeated copies inside
+    every task before the shuffle), then a running maximum over each loan's months marks the
+    loan bad from its first bad month onward. No window partition grows with the portfolio
+    or with the number of copies of a row.
     """
     per_mob = (
-        flagged.select("loan_id", "mob", "dpd_flag")
-        .where(F.col("loan_id").isNotNull())
-        .repartition("loan_id")
+        flagged.where(F.col("loan_id").isNotNull())
         .groupBy("loan_id", "mob")
         .agg(F.max("dpd_flag").alias("bad"))
     )

@@ -33,7 +33,6 @@ def definition_agreement(labels: DataFrame, names: list[str]) -> DataFrame:
         labels.where(F.col("loan_id").isNotNull())
         .select("loan_id", index[F.col("label_def")].alias("i"), "label")
         .where(F.col("i").isNotNull())
-        .repartition("loan_id")
         .groupBy("loan_id", "i")
         .agg((F.max("label") + 1).alias("state"))
     )

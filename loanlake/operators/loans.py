@@ -1,9 +1,11 @@
 """Loan-history reports: month-over-month movement, roll rates between days-past-due buckets
 and gaps in a loan's monthly history.
 
-Each report first reduces silver to one row per loan and month, then looks at a loan's
-neighbouring months with ``lag``/``lead`` over a window partitioned by loan. A loan has at
-most one row per month, so window partitions stay small however large the portfolio is.
+Each report first reduces silver to one row per loan and month, aggregating partially in
+every task so that repeated copies are combined before any shuffle, then looks at a loan's
+neighbouring months with ``lag``/``lead`` over a window partitioned by loan. After the
+reduction a loan has at most one row per month, so window partitions stay small however
+large the portfolio is or however often a row was delivered.
 """
 
 from __future__ import annotations
@@ -21,19 +23,14 @@ def _by_loan() -> Window:
     return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
-def clustered_by_loan(rows: DataFrame) -> DataFrame:
-    """Rows with a loan id, hash-partitioned by loan.
+def loan_months(silver: DataFrame) -> DataFrame:
+    """Distinct (loan, month) pairs of rows with a loan id.
 
-    One shuffle then serves both the per-(loan, month) reduction and the per-loan window,
-    since partitioning by loan satisfies both groupings; a loan holds at most a few dozen
-    rows, so no partition is hot.
+    The reduction combines repeated copies inside every task before its shuffle, so even a
+    loan delivered in a very large number of copies reaches the per-loan window as at most
+    one row per month.
     """
-    return rows.where(F.col("loan_id").isNotNull()).repartition("loan_id")
-
-
-def loan_months(silver: DataFrame) -> DataFrame:
-    """Distinct (loan, month) pairs of rows with a loan id, partitioned by loan."""
-    return clustered_by_loan(silver.select("loan_id", "snapshot_date")).distinct()
+    return silver.where(F.col("loan_id").isNotNull()).select("loan_id", "snapshot_date").distinct()
 
 
 def snapshot_month_over_month(spark: SparkSession, silver: DataFrame, months: list[dt.date]) -> DataFrame:
@@ -72,7 +69,7 @@ def snapshot_month_over_month(spark: SparkSession, silver: DataFrame, months: li
 def dpd_roll_rate_matrix(silver: DataFrame) -> DataFrame:
     """Loans moving between buckets from the previous month to each month."""
     per_month = (
-        clustered_by_loan(silver.select("loan_id", "snapshot_date", "dpd"))
+        silver.where(F.col("loan_id").isNotNull())
         .groupBy("loan_id", "snapshot_date")
         .agg(F.max("dpd").alias("dpd"))
         .withColumn("bucket", dpd_bucket(F.col("dpd")))

@@ -46,7 +46,10 @@ def test_borrower_aggregates_combine_before_shuffling(spark, small_dir):
     assert "Expand" not in plan
 
 
-def test_loan_history_shuffles_once_before_the_window(spark, small_dir):
+def test_loan_history_combines_copies_before_any_shuffle(spark, small_dir):
     plan = _plan(portfolio.dpd_roll_rate_matrix(spark, small_dir))
-    window_part = plan.split("Window [")[1]
-    assert window_part.count("Exchange hashpartitioning(loan_id") == 1
+    # The first shuffle of raw rows is fed by a partial aggregate, so repeated copies of a
+    # loan's rows are combined in each task before they move.
+    below_window = plan.split("Window [")[1]
+    first_exchange = below_window.index("Exchange hashpartitioning(loan_id#")
+    assert "partial_max" in below_window[first_exchange:]
