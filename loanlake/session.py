@@ -41,9 +41,18 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/loanlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents) on the file system that serves it."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.mkdirs(hadoop_path)

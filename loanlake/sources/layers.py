@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.operators.labels import GOLD_COLUMNS
-from loanlake.session import path_exists
+from loanlake.session import make_folder, path_exists
 from loanlake.sources.feed import FEED_SCHEMA
 
 SILVER_SCHEMA = T.StructType(
@@ -206,16 +206,28 @@ class LayerStore:
         return found
 
     def _write_empty(self, layer: Layer, partitions: list[tuple]) -> None:
-        """Write the listed partitions with no rows, replacing whatever they held."""
-        if not partitions:
+        """Leave the listed partitions with no rows.
+
+        A partition that does not exist yet is created as an empty folder, which reads as
+        zero rows; one that exists (a rerun) is overwritten by Spark with an empty file, so
+        rows from an earlier run do not survive.
+        """
+        existing = []
+        for values in partitions:
+            path = self.partition_path(layer, values)
+            if path_exists(self.spark, path):
+                existing.append(values)
+            else:
+                make_folder(self.spark, path)
+        if not existing:
             return
         empty = self.spark.createDataFrame([], layer.file_schema()).coalesce(1)
 
         def clear(values: tuple) -> None:
             empty.write.mode("overwrite").parquet(self.partition_path(layer, values))
 
-        with ThreadPoolExecutor(max_workers=min(_EMPTY_WRITERS, len(partitions))) as pool:
-            list(pool.map(clear, partitions))
+        with ThreadPoolExecutor(max_workers=min(_EMPTY_WRITERS, len(existing))) as pool:
+            list(pool.map(clear, existing))
 
     def _record_counts(self, layer: Layer, partitions: list[tuple], counts: dict[tuple, int]) -> DataFrame:
         run_id = uuid.uuid4().hex
