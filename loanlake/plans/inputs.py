@@ -17,6 +17,7 @@ from loanlake.operators.labels import label_rows_many
 from loanlake.operators.snapshots import select_snapshots
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition
 from loanlake.sources.feed import read_definitions, read_feed
+from loanlake.sources.layers import LayerStore
 
 # Largest definition list expanded into a literal map; longer lists raise, since a
 # definition list is configuration and not data.
@@ -31,6 +32,12 @@ def silver_range(spark: SparkSession, tables_dir: str, start: str = BACKFILL_STA
     return to_silver(bronze_range(spark, tables_dir, start, end))
 
 
+def stored_silver_range(spark: SparkSession, store_root: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Silver rows of a range read from a built layer store (typed columns, pruned to the
+    months' partitions); every report operator accepts it in place of ``silver_range``."""
+    return LayerStore(spark, store_root).read_silver(month_spine(start, end))
+
+
 def gold_range(
     spark: SparkSession,
     tables_dir: str,

@@ -120,3 +120,14 @@ def test_bronze_csv_export_round_trips(spark, data_dir):
     target = store.root + "/bronze_csv"
     store.export_csv(BRONZE, [(m,) for m in months], target)
     assert _rows(store.read_csv_export(BRONZE, target)) == _rows(store.read_bronze(months))
+
+
+def test_reports_run_over_the_stored_silver(spark, small_dir):
+    from loanlake.operators import portfolio
+    from loanlake.plans.inputs import silver_range, stored_silver_range
+
+    store = _store(spark)
+    medallion.run_backfill(store, read_feed(spark, small_dir), month_spine("2023-01-01", "2024-12-01"))
+    stored = portfolio.portfolio_arrears_summary(stored_silver_range(spark, store.root))
+    planned = portfolio.portfolio_arrears_summary(silver_range(spark, small_dir))
+    assert _rows(stored) == _rows(planned)
