@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.functions.parsing import parse_date, parse_float, parse_int
-from loanlake.sources.feed import TYPED_COLUMNS
 
 # Silver types of the typed source columns, in feed order.
 SILVER_TYPES: dict[str, T.DataType] = {
@@ -56,10 +55,6 @@ def enforce_schema(df: DataFrame, types: dict[str, T.DataType] | None = None) ->
     return df.withColumns({name: _typed(name, t).alias(name) for name, t in types.items()})
 
 
-def typed_feed_columns() -> tuple[str, ...]:
-    return TYPED_COLUMNS
-
-
 def numeric_fill(df: DataFrame) -> dict:
     """Expressions that replace NULL and NaN by 0 in every numeric column of ``df``."""
     fills = {}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.functions.calendar import month_spine
 from loanlake.operators import loans, portfolio

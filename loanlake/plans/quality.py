@@ -10,13 +10,10 @@ from loanlake.operators import quality
 from loanlake.operators.arrears import derive_arrears, to_silver
 from loanlake.operators.schema import enforce_schema
 from loanlake.plans.inputs import bronze_range
-from loanlake.plans.silver_sql import ARREARS_MEASURES_SQL, ENFORCE_SCHEMA_SQL, _date, _float, with_silver
+from loanlake.plans.silver_sql import date_sql, float_sql, with_silver
 from loanlake.session import new_workspace
 from loanlake.sources.feed import TYPED_COLUMNS, read_feed, read_feed_csv
 
-__all__ = ["ARREARS_MEASURES_SQL", "ENFORCE_SCHEMA_SQL"]
-
-
 def enforce_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row typed with the silver types, unparseable values NULL."""
     return enforce_schema(read_feed(spark, tables_dir))
@@ -83,13 +80,13 @@ def _problem_sql() -> str:
             num = f"trunc(try_cast(trim({c}) AS DECIMAL(38,8)))"
             bad = f"NOT ({num} BETWEEN -2147483648 AND 2147483647) OR {num} IS NULL"
         elif c in float_cols:
-            bad = f"{_float(c)} IS NULL"
+            bad = f"{float_sql(c)} IS NULL"
         elif c in ("loan_start_date", "snapshot_date"):
-            bad = f"{_date(c)} IS NULL"
+            bad = f"{date_sql(c)} IS NULL"
         else:
             continue
         parts.append(f"CASE WHEN NOT ({c} IS NULL OR trim({c}) = '') AND ({bad}) THEN 'unparseable:{c}' END")
-    parts.append(f"CASE WHEN {_date('snapshot_date')} IS NOT NULL AND day({_date('snapshot_date')}) <> 1 THEN 'off_calendar' END")
+    parts.append(f"CASE WHEN {date_sql('snapshot_date')} IS NOT NULL AND day({date_sql('snapshot_date')}) <> 1 THEN 'off_calendar' END")
     return "list_sort(list_distinct(list_filter([" + ", ".join(parts) + "], lambda x: x IS NOT NULL)))"
 
 
@@ -111,9 +108,9 @@ DUPLICATE_ROW_REPORT_SQL = "SELECT *, count(*) AS copies FROM lms_loan_daily GRO
 
 # Loan snapshots of the range delivered in two or more differing versions.
 CONFLICTING_SNAPSHOT_ROWS_SQL = f"""
-WITH b AS (SELECT *, {_date('snapshot_date')} AS k FROM lms_loan_daily
-           WHERE loan_id IS NOT NULL AND {_date('snapshot_date')} BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
-             AND day({_date('snapshot_date')}) = 1),
+WITH b AS (SELECT *, {date_sql('snapshot_date')} AS k FROM lms_loan_daily
+           WHERE loan_id IS NOT NULL AND {date_sql('snapshot_date')} BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+             AND day({date_sql('snapshot_date')}) = 1),
 v AS (SELECT loan_id, k, Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt,
              overdue_amt, balance, snapshot_date, count(*) AS c FROM b GROUP BY ALL)
 SELECT loan_id, k AS snapshot_date, count(*) AS versions, CAST(sum(c) AS BIGINT) AS copies

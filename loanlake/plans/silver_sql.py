@@ -14,37 +14,37 @@ arithmetic is cast back to dates, and NaN is tested with ``isnan``.
 from __future__ import annotations
 
 
-def _date(col: str) -> str:
+def date_sql(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
         f"THEN try_cast(trim({col}) AS DATE) END"
     )
 
 
-def _int(col: str) -> str:
+def int_sql(col: str) -> str:
     num = f"trunc(try_cast(trim({col}) AS DECIMAL(38,8)))"
     return f"CASE WHEN {num} BETWEEN -2147483648 AND 2147483647 THEN CAST({num} AS INTEGER) END"
 
 
-def _float(col: str) -> str:
+def float_sql(col: str) -> str:
     return f"try_cast(trim({col}) AS FLOAT)"
 
 
-def _fill(col: str) -> str:
+def fill_sql(col: str) -> str:
     return f"CAST(CASE WHEN {col} IS NULL OR isnan({col}) THEN 0 ELSE {col} END AS FLOAT)"
 
 
 TYPED_SELECT = f"""
     SELECT loan_id, Customer_ID,
-           {_date('loan_start_date')} AS loan_start_date,
-           {_int('tenure')} AS tenure,
-           {_int('installment_num')} AS installment_num,
-           {_float('loan_amt')} AS loan_amt,
-           {_float('due_amt')} AS due_amt,
-           {_float('paid_amt')} AS paid_amt,
-           {_float('overdue_amt')} AS overdue_amt,
-           {_float('balance')} AS balance,
-           {_date('snapshot_date')} AS snapshot_date,
+           {date_sql('loan_start_date')} AS loan_start_date,
+           {int_sql('tenure')} AS tenure,
+           {int_sql('installment_num')} AS installment_num,
+           {float_sql('loan_amt')} AS loan_amt,
+           {float_sql('due_amt')} AS due_amt,
+           {float_sql('paid_amt')} AS paid_amt,
+           {float_sql('overdue_amt')} AS overdue_amt,
+           {float_sql('balance')} AS balance,
+           {date_sql('snapshot_date')} AS snapshot_date,
            remarks, batch_id
     FROM lms_loan_daily
 """
@@ -58,11 +58,11 @@ filled AS (
     SELECT loan_id, Customer_ID, loan_start_date,
            coalesce(tenure, 0) AS tenure,
            coalesce(installment_num, 0) AS installment_num,
-           {_fill('loan_amt')} AS loan_amt,
-           {_fill('due_amt')} AS due_amt,
-           {_fill('paid_amt')} AS paid_amt,
-           {_fill('overdue_amt')} AS overdue_amt,
-           {_fill('balance')} AS balance,
+           {fill_sql('loan_amt')} AS loan_amt,
+           {fill_sql('due_amt')} AS due_amt,
+           {fill_sql('paid_amt')} AS paid_amt,
+           {fill_sql('overdue_amt')} AS overdue_amt,
+           {fill_sql('balance')} AS balance,
            snapshot_date, remarks, batch_id,
            due_amt AS raw_due_amt,
            coalesce(installment_num, 0) AS mob,
@@ -120,12 +120,12 @@ ENFORCE_SCHEMA_SQL = f"WITH typed AS ({TYPED_SELECT}) SELECT * FROM typed"
 # Bronze rows of the range: source text of rows whose trimmed date parses to a month of the range.
 BRONZE_RANGE_SQL = f"""
 SELECT * FROM lms_loan_daily
-WHERE {_date('snapshot_date')} BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
-  AND day({_date('snapshot_date')}) = 1
+WHERE {date_sql('snapshot_date')} BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+  AND day({date_sql('snapshot_date')}) = 1
 """
 
 # Bronze rows of one month (2024-12-01).
-BRONZE_MONTH_SQL = f"SELECT * FROM lms_loan_daily WHERE {_date('snapshot_date')} = DATE '2024-12-01'"
+BRONZE_MONTH_SQL = f"SELECT * FROM lms_loan_daily WHERE {date_sql('snapshot_date')} = DATE '2024-12-01'"
 
 # Label store of the range for threshold 30 at month on book 6.
 GOLD_RANGE_SQL = with_silver(
