@@ -36,6 +36,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its rows."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="loanlake", description="Run a loanlake job over a tables folder.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -22,15 +22,18 @@ MAX_MONTH_OFFSET = 12000
 
 
 def installments_missed(overdue_amt: Column, due_amt: Column) -> Column:
+    """Ceiling of arrears over the amount due as doubles; NULL when undefined or beyond 32 bits."""
     ratio = F.try_divide(overdue_amt.cast("double"), due_amt.cast("double"))
     in_range = (ratio > F.lit(INT_MIN - 1.0)) & (ratio <= F.lit(float(INT_MAX)))
     return F.when(in_range, F.ceil(ratio).cast("int"))
 
 
 def first_missed_date(snapshot_date: Column, missed: Column) -> Column:
+    """Snapshot date moved back by the missed count in months (capped); NULL unless positive."""
     offset = F.least(missed, F.lit(MAX_MONTH_OFFSET))
     return F.when(missed > 0, F.add_months(snapshot_date, -offset))
 
 
 def days_past_due(overdue_amt: Column, snapshot_date: Column, first_missed: Column) -> Column:
+    """Days from the first missed date to the snapshot when in arrears, else 0."""
     return F.when(overdue_amt > 0, F.datediff(snapshot_date, first_missed)).otherwise(F.lit(0))

@@ -56,4 +56,5 @@ def parse_float(text: Column | str) -> Column:
 
 
 def is_first_of_month(day: Column | str) -> Column:
+    """True when the date is the first day of its month."""
     return F.dayofmonth(_col(day)) == 1

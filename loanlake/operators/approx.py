@@ -20,12 +20,14 @@ SAMPLE_BUCKETS = 1_000_000
 
 
 def approx_distinct_customers(silver: DataFrame) -> DataFrame:
+    """Per month: distinct non-NULL borrower texts estimated with a Theta sketch."""
     return silver.groupBy("snapshot_date").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("Customer_ID", THETA_LG_ENTRIES)).cast("long").alias("customers")
     )
 
 
 def approx_dpd_quantiles(silver: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Per month: delinquent rows and approximate days-past-due quantiles."""
     q = F.percentile_approx("dpd", list(probabilities), QUANTILE_ACCURACY)
     names = ["p50", "p90", "p99"]
     return (
@@ -37,6 +39,7 @@ def approx_dpd_quantiles(silver: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> D
 
 
 def balance_by_customer(silver: DataFrame) -> DataFrame:
+    """Summed balance per non-NULL borrower."""
     return (
         silver.where(F.col("Customer_ID").isNotNull())
         .groupBy("Customer_ID")

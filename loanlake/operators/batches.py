@@ -30,6 +30,7 @@ def small_side(manifest: DataFrame, max_rows: int = MAX_BROADCAST_BATCHES) -> Da
 
 
 def delivered_per_batch(feed: DataFrame) -> DataFrame:
+    """Feed rows per batch id."""
     return feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("delivered"))
 
 

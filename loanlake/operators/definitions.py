@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def label_rate_by_snapshot(labels: DataFrame) -> DataFrame:
+    """Labels, bad labels and bad rate per definition and month."""
     return (
         labels.groupBy("label_def", "snapshot_date")
         .agg(F.count(F.lit(1)).alias("labels"), F.sum("label").cast("long").alias("bad"))

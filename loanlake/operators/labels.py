@@ -16,6 +16,7 @@ GOLD_COLUMNS = ("loan_id", "Customer_ID", "label", "label_def", "snapshot_date")
 
 
 def bad_flag(dpd: Column, threshold: int | Column) -> Column:
+    """1 when days past due reach the threshold, else 0 (NULL days past due give 0)."""
     return F.when(dpd >= threshold, F.lit(1)).otherwise(F.lit(0))
 
 

@@ -26,6 +26,7 @@ def _double(c: str):
 
 
 def portfolio_arrears_summary(silver: DataFrame) -> DataFrame:
+    """Per month: rows, distinct loans, balance, rows in arrears and arrears amount."""
     arrears = F.col("overdue_amt") > 0
     per_loan = silver.groupBy("snapshot_date", "loan_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -43,6 +44,7 @@ def portfolio_arrears_summary(silver: DataFrame) -> DataFrame:
 
 
 def dpd_bucket_distribution(silver: DataFrame) -> DataFrame:
+    """Per month and bucket: rows and summed arrears."""
     return (
         silver.withColumn("dpd_bucket", dpd_bucket(F.col("dpd")))
         .groupBy("snapshot_date", "dpd_bucket")
@@ -51,6 +53,7 @@ def dpd_bucket_distribution(silver: DataFrame) -> DataFrame:
 
 
 def customer_exposure_by_snapshot(silver: DataFrame) -> DataFrame:
+    """Per borrower (NULL its own group) and month: distinct loans, balance and worst dpd."""
     per_loan = silver.groupBy("Customer_ID", "snapshot_date", "loan_id").agg(
         F.sum(_double("balance")).alias("balance"), F.max("dpd").alias("dpd")
     )
@@ -62,6 +65,7 @@ def customer_exposure_by_snapshot(silver: DataFrame) -> DataFrame:
 
 
 def top_overdue_loans(silver: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per month, the k loans with the largest arrears (each loan at its largest), ties by loan id."""
     per_loan = (
         silver.where(F.col("loan_id").isNotNull())
         .groupBy("snapshot_date", "loan_id")
@@ -76,6 +80,7 @@ def top_overdue_loans(silver: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_exposure_customers(silver: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per month, the k borrowers with the largest summed balance, ties by borrower id."""
     per_customer = (
         silver.where(F.col("Customer_ID").isNotNull())
         .groupBy("snapshot_date", "Customer_ID")
@@ -90,6 +95,7 @@ def top_exposure_customers(silver: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def vintage_balance_runoff(silver: DataFrame) -> DataFrame:
+    """Per vintage and month on book: rows, balance, principal and their ratio."""
     return (
         silver.where(F.col("loan_start_date").isNotNull())
         .withColumn("vintage", F.trunc("loan_start_date", "month"))
@@ -107,6 +113,7 @@ def vintage_balance_runoff(silver: DataFrame) -> DataFrame:
 
 
 def loan_lifecycle_summary(silver: DataFrame, threshold: int) -> DataFrame:
+    """One summary row per loan id."""
     return (
         silver.where(F.col("loan_id").isNotNull())
         .groupBy("loan_id")

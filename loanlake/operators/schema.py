@@ -68,4 +68,5 @@ def numeric_fill(df: DataFrame) -> dict:
 
 
 def fill_numeric_nulls(df: DataFrame) -> DataFrame:
+    """The rows with NULL and NaN replaced by 0 in every numeric column."""
     return df.withColumns(numeric_fill(df))

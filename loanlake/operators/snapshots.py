@@ -18,6 +18,7 @@ SNAPSHOT_KEY = "snapshot_month"
 
 
 def snapshot_key() -> Column:
+    """The feed row's snapshot date parsed from its trimmed text."""
     return parse_date(F.col("snapshot_date"))
 
 

@@ -38,18 +38,22 @@ def credit_label_analysis(spark: SparkSession, tables_dir: str, cutoff: str = CO
 
 
 def bad_rate_by_vintage_mob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort bad rate per start-month vintage and month on book, with the rows behind each rate."""
     return curves.bad_rate_by_vintage_mob(flagged_cohort(spark, tables_dir))
 
 
 def bad_rate_threshold_grid(spark: SparkSession, tables_dir: str, thresholds: tuple[int, ...] = THRESHOLD_GRID) -> DataFrame:
+    """Cohort bad rate per month on book for each days-past-due threshold of the grid, in one pass."""
     return curves.bad_rate_threshold_grid(cohort(silver_range(spark, tables_dir), COHORT_CUTOFF), thresholds)
 
 
 def ever_bad_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month on book: cohort loans observed there and the share already bad at or before it."""
     return curves.ever_bad_curve(flagged_cohort(spark, tables_dir))
 
 
 def first_bad_mob_per_loan(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_DPD) -> DataFrame:
+    """For every loan that reaches the threshold: the first month on book (and date) at which it does."""
     return curves.first_bad_mob(silver_range(spark, tables_dir), threshold)
 
 
@@ -71,6 +75,7 @@ def calendar_sensitive_labels(spark: SparkSession, tables_dir: str, threshold: i
 
 
 def label_store_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows in the standard label store of the backfill range."""
     return gold_range(spark, tables_dir).agg(F.count(F.lit(1)).alias("row_count"))
 
 

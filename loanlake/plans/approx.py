@@ -16,10 +16,12 @@ MIN_BALANCE_SHARE = 0.01
 
 
 def approx_distinct_customers_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct borrowers (exact text) per snapshot month of the range."""
     return approx.approx_distinct_customers(silver_range(spark, tables_dir))
 
 
 def approx_dpd_quantiles_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delinquent rows per month with the estimated median, 90th and 99th percentile of days past due."""
     return approx.approx_dpd_quantiles(silver_range(spark, tables_dir))
 
 

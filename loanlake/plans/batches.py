@@ -37,10 +37,12 @@ UPSERT_SCHEMA = T.StructType(
 
 
 def extract_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered per extract batch against the count the source declared, with a status per batch."""
     return batches.reconcile_batches(read_feed(spark, tables_dir), read_manifest(spark, tables_dir))
 
 
 def late_row_report(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per batch snapshot month: rows delivered, rows in batches extracted more than the allowed days late, and the largest lag."""
     return batches.late_rows_by_snapshot(read_feed(spark, tables_dir), read_manifest(spark, tables_dir), late_after_days)
 
 
@@ -85,6 +87,7 @@ def upsert_batches(spark: SparkSession, table: str, feed_rows: DataFrame, manife
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed current table in feed column order."""
     df = spark.read.schema(UPSERT_SCHEMA).parquet(table)
     return df.select(*batches.FEED_COLUMNS[:10], "snapshot_date", "remarks", "batch_id", "extracted_at")
 

@@ -25,10 +25,12 @@ MAX_DEFINITIONS = 10_000
 
 
 def bronze_range(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Feed rows of the range's snapshot months, as exact text."""
     return select_snapshots(read_feed(spark, tables_dir), month_spine(start, end))
 
 
 def silver_range(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Silver rows of the range's snapshot months, planned straight from the feed."""
     return to_silver(bronze_range(spark, tables_dir, start, end))
 
 
@@ -45,6 +47,7 @@ def gold_range(
     start: str = BACKFILL_START,
     end: str = BACKFILL_END,
 ) -> DataFrame:
+    """Label rows of the range for the given definitions (the standard one by default)."""
     return label_rows_many(silver_range(spark, tables_dir, start, end), definitions or [STANDARD_LABEL])
 
 

@@ -12,46 +12,57 @@ from loanlake.plans.silver_sql import with_silver
 
 
 def portfolio_arrears_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: rows, distinct loans, balance, and rows and amount in arrears."""
     return portfolio.portfolio_arrears_summary(silver_range(spark, tables_dir))
 
 
 def dpd_bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and days-past-due bucket: rows and arrears amount."""
     return portfolio.dpd_bucket_distribution(silver_range(spark, tables_dir))
 
 
 def customer_exposure_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per borrower and month: distinct loans, summed balance and worst days past due."""
     return portfolio.customer_exposure_by_snapshot(silver_range(spark, tables_dir))
 
 
 def top_overdue_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten loans with the largest arrears in each month."""
     return portfolio.top_overdue_loans(silver_range(spark, tables_dir))
 
 
 def top_exposure_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten borrowers with the largest summed balance in each month."""
     return portfolio.top_exposure_customers(silver_range(spark, tables_dir))
 
 
 def vintage_balance_runoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per start-month vintage and month on book: balance as a share of principal."""
     return portfolio.vintage_balance_runoff(silver_range(spark, tables_dir))
 
 
 def loan_lifecycle_summary(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_DPD) -> DataFrame:
+    """One row per loan: first and last month, rows, oldest month on book, worst days past due, ever bad."""
     return portfolio.loan_lifecycle_summary(silver_range(spark, tables_dir), threshold)
 
 
 def installment_sequence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose installment number differs from the whole months since the loan started."""
     return portfolio.installment_sequence_check(silver_range(spark, tables_dir))
 
 
 def snapshot_month_over_month(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
+    """Per month: loans present, loans new since the previous month and loans gone since it."""
     return loans.snapshot_month_over_month(spark, silver_range(spark, tables_dir, start, end), month_spine(start, end))
 
 
 def dpd_roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans moving between days-past-due buckets from each month to the next."""
     return loans.dpd_roll_rate_matrix(silver_range(spark, tables_dir))
 
 
 def loan_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from each loan's history between its first and last observed month."""
     return loans.loan_history_gaps(silver_range(spark, tables_dir))
 
 

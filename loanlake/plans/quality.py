@@ -28,6 +28,7 @@ def arrears_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed feed column: rows, missing values and values that fail the silver cast."""
     return quality.cast_failure_profile(read_feed(spark, tables_dir))
 
 
@@ -40,10 +41,12 @@ def source_validation_quarantine(spark: SparkSession, tables_dir: str, workspace
 
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows delivered more than once with identical values, with their number of copies."""
     return quality.duplicate_rows(read_feed(spark, tables_dir))
 
 
 def conflicting_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan snapshots of the range delivered in two or more differing versions."""
     return quality.conflicting_versions(bronze_range(spark, tables_dir))
 
 

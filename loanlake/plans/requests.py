@@ -133,10 +133,12 @@ def run_requests(spark: SparkSession, store: LayerStore, feed: DataFrame, work:
 
 
 def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-of-month dates each backfill request covers."""
     return request_months(read_requests(spark, tables_dir))
 
 
 def backfill_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill requests that cannot run as asked, with the reasons."""
     return validate_requests(read_requests(spark, tables_dir), read_definitions(spark, tables_dir))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 
 def date_sql(col: str) -> str:
+    """SQL for a trimmed year-month-day text as a date, NULL otherwise."""
     return (
         f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
         f"THEN try_cast(trim({col}) AS DATE) END"
@@ -22,15 +23,18 @@ def date_sql(col: str) -> str:
 
 
 def int_sql(col: str) -> str:
+    """SQL for a decimal text truncated to a 32-bit integer, NULL when unparseable or out of range."""
     num = f"trunc(try_cast(trim({col}) AS DECIMAL(38,8)))"
     return f"CASE WHEN {num} BETWEEN -2147483648 AND 2147483647 THEN CAST({num} AS INTEGER) END"
 
 
 def float_sql(col: str) -> str:
+    """SQL for a trimmed text as a 32-bit float."""
     return f"try_cast(trim({col}) AS FLOAT)"
 
 
 def fill_sql(col: str) -> str:
+    """SQL replacing NULL and NaN by 0 in a float column."""
     return f"CAST(CASE WHEN {col} IS NULL OR isnan({col}) THEN 0 ELSE {col} END AS FLOAT)"
 
 

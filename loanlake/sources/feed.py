@@ -75,6 +75,7 @@ REQUESTS_TABLE = "backfill_requests"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a named table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -121,12 +122,15 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract-batch manifest."""
     return _read(spark, tables_dir, MANIFEST_TABLE, MANIFEST_SCHEMA)
 
 
 def read_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The label definitions."""
     return _read(spark, tables_dir, DEFINITIONS_TABLE, DEFINITIONS_SCHEMA)
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backfill requests."""
     return _read(spark, tables_dir, REQUESTS_TABLE, REQUESTS_SCHEMA)

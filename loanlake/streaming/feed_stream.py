@@ -47,6 +47,7 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def start_bronze_stream(stream: DataFrame, bronze_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append landed rows to their month's bronze partition through the exactly-once file sink."""
     writer = (
         landed_rows(stream)
         .writeStream.format("parquet")
@@ -95,11 +96,13 @@ def _file_schema(schema: T.StructType, partition: str) -> T.StructType:
 
 
 def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Silver rows written by the label stream, all micro-batches together."""
     df = spark.read.schema(_batch_schema(SILVER_SCHEMA, "snapshot_date")).parquet(silver_root)
     return df.select(*SILVER_SCHEMA.fieldNames())
 
 
 def read_stream_gold(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Label rows written by the label stream, all micro-batches together."""
     df = spark.read.schema(_batch_schema(GOLD_SCHEMA, "snapshot_date")).parquet(gold_root)
     return df.select(*GOLD_SCHEMA.fieldNames())
 
@@ -150,4 +153,5 @@ ALERT_SCHEMA = T.StructType([f for f in SILVER_SCHEMA.fields if f.name in ALERT_
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
+    """Alerts written by the alert stream."""
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts_root).select(*ALERT_COLUMNS)
