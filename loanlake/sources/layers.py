@@ -159,7 +159,7 @@ class LayerStore:
             out = out.hint("rebalance", *layer.partition_cols)
         observation = None
         if counts is None:
-            observation = Observation(f"{layer.name}_rows")
+            observation = Observation(f"{layer.name}_rows_{uuid.uuid4().hex}")
             out = out.observe(observation, *self._partition_counters(layer, partitions))
         (
             out

@@ -72,3 +72,17 @@ def test_job_matches_statement(spark, data_dir, folder, name, job, sql):
 def test_curve_is_sorted_by_mob(spark, small_dir):
     mobs = [r["mob"] for r in analysis.credit_label_analysis(spark, small_dir).collect()]
     assert mobs == sorted(mobs)
+
+
+LENIENT_CASES = [c for c in CASES if c[0] in {"silver_backfill", "cast_failure_profile", "undefined_dpd_report", "loan_snapshot_upsert", "backfill_request_validation"}]
+
+
+@pytest.mark.parametrize("name,job,sql", LENIENT_CASES, ids=[c[0] for c in LENIENT_CASES])
+def test_same_rows_with_ansi_mode_off(spark, data_dir, name, job, sql):
+    tables = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(job(spark, tables), tables, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
