@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from loanlake.operators import quality
 from loanlake.operators.arrears import derive_arrears, to_silver
-from loanlake.operators.schema import enforce_schema
+from loanlake.operators.schema import enforce_schema as type_feed_rows
 from loanlake.plans.inputs import bronze_range
 from loanlake.plans.silver_sql import date_sql, float_sql, with_silver
 from loanlake.session import new_workspace
 from loanlake.sources.feed import TYPED_COLUMNS, read_feed, read_feed_csv
 
-def enforce_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row typed with the silver types, unparseable values NULL."""
-    return enforce_schema(read_feed(spark, tables_dir))
+    return type_feed_rows(read_feed(spark, tables_dir))
 
 
 def arrears_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def conflicting_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def undefined_dpd_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in arrears whose days past due are undefined, by snapshot and cause."""
-    typed = enforce_schema(bronze_range(spark, tables_dir))
+    typed = type_feed_rows(bronze_range(spark, tables_dir))
     due = F.col("due_amt")
     cause = (
         F.when(due.isNull() | F.isnan(due), "due_missing")

@@ -18,7 +18,7 @@ CASES = [
     ("silver_backfill", medallion.silver_backfill, silver_sql.SILVER_RANGE_SQL),
     ("monthly_backfill", medallion.monthly_backfill, silver_sql.GOLD_RANGE_SQL),
     ("snapshot_rerun_replace", medallion.snapshot_rerun_replace, silver_sql.SILVER_RANGE_SQL),
-    ("enforce_schema", quality.enforce_schema_job, silver_sql.ENFORCE_SCHEMA_SQL),
+    ("enforce_schema", quality.enforce_schema, silver_sql.ENFORCE_SCHEMA_SQL),
     ("arrears_measures", quality.arrears_measures, silver_sql.ARREARS_MEASURES_SQL),
     ("cast_failure_profile", quality.cast_failure_profile, quality.CAST_FAILURE_PROFILE_SQL),
     ("source_validation_quarantine", quality.source_validation_quarantine, quality.SOURCE_VALIDATION_QUARANTINE_SQL),
@@ -48,7 +48,7 @@ CASES = [
     ("dpd_roll_rate_matrix", portfolio.dpd_roll_rate_matrix, portfolio.DPD_ROLL_RATE_MATRIX_SQL),
     ("loan_history_gaps", portfolio.loan_history_gaps, portfolio.LOAN_HISTORY_GAPS_SQL),
     ("multi_definition_label_store", definitions.multi_definition_label_store, definitions.MULTI_DEFINITION_LABEL_STORE_SQL),
-    ("label_rate_by_snapshot", definitions.label_rate_by_snapshot_job, definitions.LABEL_RATE_BY_SNAPSHOT_SQL),
+    ("label_rate_by_snapshot", definitions.label_rate_by_snapshot, definitions.LABEL_RATE_BY_SNAPSHOT_SQL),
     ("label_definition_agreement", definitions.label_definition_agreement, definitions.LABEL_DEFINITION_AGREEMENT_SQL),
     ("month_spine", requests.month_spine, requests.MONTH_SPINE_SQL),
     ("backfill_request_validation", requests.backfill_request_validation, requests.BACKFILL_REQUEST_VALIDATION_SQL),
