@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from loanlake.operators import curves
 from loanlake.operators.approx import sample_loans
 from loanlake.operators.labels import cohort, flag_rows
-from loanlake.params import COHORT_CUTOFF, DEFAULT_DPD, DEFAULT_MOB, FINAL_INSTALLMENT, THRESHOLD_GRID
+from loanlake.functions.calendar import month_spine
+from loanlake.params import BACKFILL_END, BACKFILL_START, COHORT_CUTOFF, DEFAULT_DPD, DEFAULT_MOB, FINAL_INSTALLMENT, THRESHOLD_GRID
 from loanlake.plans.inputs import gold_range, silver_range
+from loanlake.plans.medallion import run_backfill
+from loanlake.session import new_workspace
+from loanlake.sources.feed import read_feed
+from loanlake.sources.layers import SILVER, LayerStore
 from loanlake.plans.silver_sql import SILVER_COLUMNS_SQL, with_silver
 
 PREVIEW_ROWS = 20
@@ -32,9 +37,27 @@ def final_installment(spark: SparkSession, tables_dir: str, installment: int = F
     return flagged_cohort(spark, tables_dir).where(F.col("installment_num") == installment)
 
 
-def credit_label_analysis(spark: SparkSession, tables_dir: str, cutoff: str = COHORT_CUTOFF, threshold: int = DEFAULT_DPD) -> DataFrame:
-    """Point-in-time bad rate by month on book over the cohort, sorted by month on book."""
-    return curves.bad_rate_by_mob(flagged_cohort(spark, tables_dir, cutoff, threshold)).orderBy("mob")
+def credit_label_curve(silver_history: DataFrame, cutoff: str = COHORT_CUTOFF, threshold: int = DEFAULT_DPD) -> DataFrame:
+    """Point-in-time bad rate by month on book over the cohort of a silver history, sorted
+    by month on book; every row weighs the same and installment 10 is included."""
+    return curves.bad_rate_by_mob(flag_rows(cohort(silver_history, cutoff), threshold)).orderBy("mob")
+
+
+def credit_label_analysis(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: str = COHORT_CUTOFF,
+    threshold: int = DEFAULT_DPD,
+    start: str = BACKFILL_START,
+    end: str = BACKFILL_END,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Build bronze and silver for the range, read the whole silver history back as one
+    table and return the cohort's bad-rate curve by month on book, sorted by month on book.
+    This is the curve the label's month on book is chosen from."""
+    store = LayerStore(spark, workspace or new_workspace(spark, "credit_label_analysis"))
+    run_backfill(store, read_feed(spark, tables_dir), month_spine(start, end), layers=("bronze", "silver"))
+    return credit_label_curve(store.read_layer_all(SILVER), cutoff, threshold)
 
 
 def bad_rate_by_vintage_mob(spark: SparkSession, tables_dir: str) -> DataFrame:
