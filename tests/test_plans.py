@@ -53,3 +53,13 @@ def test_loan_history_combines_copies_before_any_shuffle(spark, small_dir):
     below_window = plan.split("Window [")[1]
     first_exchange = below_window.index("Exchange hashpartitioning(loan_id#")
     assert "partial_max" in below_window[first_exchange:]
+
+
+def test_bronze_and_silver_builds_do_not_shuffle(spark, small_dir):
+    from loanlake.operators.arrears import to_silver
+    from loanlake.operators.snapshots import select_snapshots
+
+    months = [dt.date(2023, 6, 1), dt.date(2023, 7, 1)]
+    bronze = select_snapshots(read_feed(spark, small_dir), months, key="snapshot_month")
+    assert "Exchange" not in _plan(bronze)
+    assert "Exchange" not in _plan(to_silver(bronze))
