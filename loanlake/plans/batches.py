@@ -124,10 +124,18 @@ def as_of_label_store(
 STATE_SCHEMA = T.StructType([T.StructField("processed_through", T.TimestampType(), False), T.StructField("recorded_ns", T.LongType(), False)])
 
 
+UNLISTED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), True)])
+
+
 def _state_path(store: LayerStore) -> str:
     return f"{store.root}/refresh_state"
 
 
+def _unlisted_path(store: LayerStore) -> str:
+    """Ids of processed batches that the manifest does not list (one row per batch)."""
+    return f"{store.root}/refresh_unlisted_batches"
+
+
 def processed_through(spark: SparkSession, store: LayerStore):
     """The latest extraction time the store's layers include, or None before any build."""
     if not path_exists(spark, _state_path(store)):
@@ -149,9 +157,13 @@ def refresh_layers(
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> list[dt.date]:
     """Rebuild bronze, silver and gold for the months touched by batches extracted after the
-    last processed time (or missing from the manifest); returns the rebuilt months."""
+    last processed time, or by batches missing from the manifest that no earlier refresh
+    processed; returns the rebuilt months. A refresh with nothing new rebuilds nothing."""
     last = processed_through(spark, store)
     fresh = feed if last is None else batches.rows_extracted_after(feed, manifest, last)
+    seen = _unlisted_path(store)
+    if path_exists(spark, seen):
+        fresh = fresh.join(batches.small_side(spark.read.schema(UNLISTED_SCHEMA).parquet(seen)), "batch_id", "left_anti")
     touched = {
         r["month"]
         for r in fresh.select(snapshot_key().alias("month")).where(F.col("month").isin(months)).distinct().collect()
@@ -159,6 +171,8 @@ def refresh_layers(
     rebuilt = [m for m in months if m in touched]
     if rebuilt:
         run_backfill(store, feed, rebuilt, [definition])
+    unlisted = feed.select("batch_id").distinct().join(batches.small_side(manifest.select("batch_id")), "batch_id", "left_anti")
+    unlisted.coalesce(1).write.mode("append").parquet(seen)
     latest = manifest.agg(F.max("extracted_at").alias("m")).collect()[0]["m"]
     if latest is not None:
         _remember(spark, store, latest)

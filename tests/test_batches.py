@@ -39,3 +39,24 @@ def test_one_row_per_key(spark, small_dir):
     upsert_batches(spark, t, read_feed(spark, small_dir), read_manifest(spark, small_dir))
     df = read_upserted(spark, t)
     assert df.count() == df.select("loan_id", "snapshot_date").distinct().count()
+
+
+def test_refresh_rebuilds_only_new_months_then_nothing(spark, small_dir):
+    import datetime as dt
+
+    from loanlake.functions.calendar import month_spine
+    from loanlake.plans.batches import build_as_of, refresh_layers
+    from loanlake.sources.layers import LayerStore
+
+    feed, manifest = read_feed(spark, small_dir), read_manifest(spark, small_dir)
+    months = month_spine("2024-03-01", "2024-09-01")
+    store = LayerStore(spark, _table(spark).rsplit("/", 1)[0])
+    build_as_of(spark, store, feed, manifest, months, dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc))
+    first = refresh_layers(spark, store, feed, manifest, months)
+    assert first and set(first) <= set(months)
+    assert refresh_layers(spark, store, feed, manifest, months) == []
+    full = LayerStore(spark, _table(spark).rsplit("/", 1)[0])
+    from loanlake.plans.medallion import run_backfill
+
+    run_backfill(full, feed, months)
+    assert _rows(store.read_silver(months)) == _rows(full.read_silver(months))
