@@ -303,6 +303,20 @@ class LayerStore:
         )
         return df.select(*layer.columns)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every built layer (and the row-count log) as a temporary view named
+        ``<prefix>bronze``, ``<prefix>silver``, ``<prefix>gold`` and ``<prefix>row_counts``,
+        so the store can be queried with ``spark.sql``; returns the registered names."""
+        names = []
+        for layer in (BRONZE, SILVER, GOLD):
+            if path_exists(self.spark, self.layer_root(layer)):
+                self.read_layer_all(layer).createOrReplaceTempView(f"{prefix}{layer.name}")
+                names.append(f"{prefix}{layer.name}")
+        if self.has_counts():
+            self.row_counts().createOrReplaceTempView(f"{prefix}row_counts")
+            names.append(f"{prefix}row_counts")
+        return names
+
     def row_counts(self) -> DataFrame:
         """Latest recorded row count per layer, definition and month."""
         log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root)

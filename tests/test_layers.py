@@ -131,3 +131,14 @@ def test_reports_run_over_the_stored_silver(spark, small_dir):
     stored = portfolio.portfolio_arrears_summary(stored_silver_range(spark, store.root))
     planned = portfolio.portfolio_arrears_summary(silver_range(spark, small_dir))
     assert _rows(stored) == _rows(planned)
+
+
+def test_layers_are_queryable_with_sql(spark, small_dir):
+    store = _store(spark)
+    months = month_spine("2023-06-01", "2023-08-01")
+    medallion.run_backfill(store, read_feed(spark, small_dir), months)
+    assert set(store.register_views("t_")) == {"t_bronze", "t_silver", "t_gold", "t_row_counts"}
+    got = spark.sql("SELECT count(*) AS n FROM t_gold WHERE label_def = '30dpd_6mob'").collect()[0]["n"]
+    assert got == store.read_gold(months, ["30dpd_6mob"]).count()
+    logged = spark.sql("SELECT sum(row_count) AS n FROM t_row_counts WHERE layer = 'silver'").collect()[0]["n"]
+    assert logged == store.read_silver(months).count()
