@@ -7,7 +7,7 @@
   named after its batch id, overwriting it, so a micro-batch replayed after a failure
   replaces its own output instead of doubling it.
 * running counts per snapshot date: a stateful aggregation without a watermark, so late
-  batches still update earlier dates; each trigger writes the complete, date-sized result.
+  batches still update earlier dates; each trigger writes only the dates it changed.
 * alerts: rows 30 or more days past due, appended through the file sink.
 """
 
@@ -117,21 +117,25 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def start_snapshot_count_stream(stream: DataFrame, counts_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running row counts per parsed snapshot date (NULL for missing or unparseable dates)."""
+    """Running row counts per parsed snapshot date (NULL for missing or unparseable dates).
+
+    The aggregation runs in update mode: each trigger writes only the dates whose counts
+    changed, to a folder named after its batch id (replaced if the batch is replayed). No
+    watermark is set, so late batches keep updating earlier dates.
+    """
     counts = stream.groupBy(parse_date(F.col("snapshot_date")).alias("snapshot_date")).agg(F.count(F.lit(1)).alias("row_count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/epoch={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
 def read_snapshot_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    """The counts of the latest committed trigger."""
+    """The current count of every snapshot date: its value in the latest batch that changed it."""
     df = spark.read.schema(COUNTS_SCHEMA).parquet(counts_root)
-    latest = df.agg(F.max("epoch").alias("epoch")).collect()[0]["epoch"]
-    return df.where(F.col("epoch") == latest).select("snapshot_date", "row_count")
+    return df.groupBy("snapshot_date").agg(F.max_by("row_count", "epoch").alias("row_count"))
 
 
 def start_alert_stream(

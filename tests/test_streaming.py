@@ -52,3 +52,15 @@ def test_labels_counts_and_alerts(spark):
     ws = _replay(spark, lambda s, w: S.start_alert_stream(s, f"{w}/alerts", f"{w}/ck"))
     alerts = sorted(r["loan_id"] for r in S.read_alerts(spark, f"{ws}/alerts").collect())
     assert alerts == ["L1", "L5", "L5"]
+
+
+def test_late_batch_updates_an_earlier_date(spark):
+    ws = tempfile.mkdtemp(prefix="stream-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    # Made-up arrivals: the third file resends rows for a month counted two files earlier.
+    waves = [[_row(1, "2023-07-01"), _row(2, "2023-08-01")], [_row(3, "2023-08-01")], [_row(4, "2023-07-01"), _row(5, "2023-07-01")]]
+    for wave in waves:
+        spark.createDataFrame(wave, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{ws}/landing")
+        q = S.start_snapshot_count_stream(S.feed_stream(spark, f"{ws}/landing"), f"{ws}/counts", f"{ws}/ck")
+        q.awaitTermination()
+    counts = {r["snapshot_date"].isoformat(): r["row_count"] for r in S.read_snapshot_counts(spark, f"{ws}/counts").collect()}
+    assert counts == {"2023-07-01": 3, "2023-08-01": 2}
