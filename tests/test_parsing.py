@@ -60,3 +60,61 @@ def test_parsing_matches_the_rules(spark, rows):
     for r in got:
         assert r["i"] == expected_int(r["n"]), r["n"]
         assert r["day"] == expected_date(r["d"]), r["d"]
+
+
+def _add_months(day: dt.date, months: int) -> dt.date:
+    index = day.year * 12 + (day.month - 1) + months
+    year, month = divmod(index, 12)
+    month += 1
+    last = (dt.date(year + (month // 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(year, month, min(day.day, last))
+
+
+def expected_arrears(due_text, overdue_text, snapshot: dt.date):
+    import math
+
+    import numpy as np
+
+    def amount(text):
+        if text is None:
+            return None
+        try:
+            return float(np.float32(float(text.strip(" "))))
+        except ValueError:
+            return None
+
+    due, overdue = amount(due_text), amount(overdue_text)
+    missed = None
+    if due is not None and overdue is not None and due != 0 and not math.isnan(due) and not math.isnan(overdue):
+        ratio = overdue / due
+        if -2147483649.0 < ratio <= 2147483647.0:
+            missed = math.ceil(ratio)
+    missed = missed or 0
+    overdue_filled = 0.0 if overdue is None or math.isnan(overdue) else overdue
+    first = _add_months(snapshot, -min(missed, 12000)) if missed > 0 else None
+    if overdue_filled > 0:
+        dpd = (snapshot - first).days if first is not None else None
+    else:
+        dpd = 0
+    return missed, first, dpd
+
+
+amounts = st.one_of(
+    st.none(),
+    st.sampled_from(["", "NaN", "n/a", "0", " 0.1 ", "0.3", "-1000", "1e-3", "1000000"]),
+    st.decimals(min_value=-5000, max_value=50000, allow_nan=False, allow_infinity=False, places=2).map(str),
+)
+snapshots = st.dates(min_value=dt.date(2022, 1, 1), max_value=dt.date(2025, 12, 31))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(amounts, amounts, snapshots), min_size=1, max_size=40))
+def test_arrears_match_the_rules(spark, rows):
+    from loanlake.operators.arrears import to_silver
+    from loanlake.sources.feed import FEED_SCHEMA
+
+    data = [(f"L{i}", "C", None, "10", "3", "0", due, "0", over, "0", snap.isoformat(), None, 1) for i, (due, over, snap) in enumerate(rows)]
+    got = {r["loan_id"]: r for r in to_silver(spark.createDataFrame(data, FEED_SCHEMA)).collect()}
+    for i, (due, over, snap) in enumerate(rows):
+        r = got[f"L{i}"]
+        assert (r["installments_missed"], r["first_missed_date"], r["dpd"]) == expected_arrears(due, over, snap), (due, over, snap)
