@@ -142,15 +142,3 @@ GOLD_MONTH_SQL = with_silver(
     "SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, "
     "'30dpd_6mob' AS label_def, snapshot_date FROM silver WHERE mob = 6 AND snapshot_date = DATE '2024-12-01'"
 )
-
-# Label store over every first-of-month snapshot in the feed, threshold 30 at month on book 6.
-GOLD_ALL_MONTHS_SQL = with_silver(
-    "SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, "
-    "'30dpd_6mob' AS label_def, snapshot_date FROM silver WHERE mob = 6 AND day(snapshot_date) = 1"
-)
-
-# Rows of first-of-month snapshots 30 or more days past due.
-ALERTS_SQL = with_silver(
-    "SELECT loan_id, Customer_ID, snapshot_date, dpd, overdue_amt, batch_id FROM silver "
-    "WHERE dpd >= 30 AND day(snapshot_date) = 1"
-)
