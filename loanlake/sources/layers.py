@@ -157,23 +157,23 @@ class LayerStore:
         out = rows.select(*layer.read_schema().fieldNames())
         if rebalance:
             out = out.hint("rebalance", *layer.partition_cols)
-        self.spark.sparkContext.setJobDescription(
-            f"loanlake: write {layer.name} ({len(partitions)} partitions) under {self.root}"
-        )
         observation = None
         if counts is None:
             observation = Observation(f"{layer.name}_rows_{uuid.uuid4().hex}")
             out = out.observe(observation, *self._partition_counters(layer, partitions))
-        (
-            out
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*layer.partition_cols)
-            .parquet(self.layer_root(layer))
-        )
+        sc = self.spark.sparkContext
+        sc.setJobDescription(f"loanlake: write {layer.name} ({len(partitions)} partitions) under {self.root}")
+        try:
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*layer.partition_cols)
+                .parquet(self.layer_root(layer))
+            )
+        finally:
+            sc.setJobDescription(None)
         if observation is not None:
             counts = self._observed_counts(layer, partitions, observation.get)
-        self.spark.sparkContext.setJobDescription(None)
         self._write_empty(layer, [p for p in partitions if counts.get(p, 0) == 0])
         self._record_counts(layer, partitions, counts)
         return {p: counts.get(p, 0) for p in partitions}
