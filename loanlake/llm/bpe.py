@@ -11,6 +11,7 @@ import heapq
 import json
 import os
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from loanlake.llm.shared import read_table
 from loanlake.llm.words import lists, texts
 
-#: Encoded words remembered by a task; the memory starts afresh when full.
-REMEMBERED_WORDS = 200_000
+#: Encoded words, and pieces of text between spaces, that a task remembers.
+REMEMBERED_WORDS = 400_000
+
+#: Bytes of text encoded at a time: each distinct piece among them is looked up once.
+CHUNK_BYTES = 8 << 20
 
 
 def byte_characters() -> list[str]:
@@ -54,8 +58,9 @@ class Encoder:
         strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
         self.known: dict[str, tuple[int, ...]] = {}
+        self.word = lru_cache(REMEMBERED_WORDS)(self.merge)
 
-    def word(self, word: str) -> list[int]:
+    def merge(self, word: str) -> tuple[int, ...]:
         """Merge one word's symbols, the lowest rank first and the leftmost of equals."""
         data = word.encode()
         symbols = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
@@ -76,10 +81,15 @@ class Encoder:
                     heapq.heappush(queue, (m[0], i, m[1], merged, symbols[after]))
             if (before := left[i]) >= 0 and (m := merges.get((symbols[before], merged))):
                 heapq.heappush(queue, (m[0], before, m[1], symbols[before], merged))
-        return [s for s in symbols if s >= 0]
+        return tuple([s for s in symbols if s >= 0])
 
     def piece(self, text: str) -> tuple[int, ...]:
         """Encode any text: special tokens first, then its normalised words."""
+        if text.isascii():  # a plain word, also before a comma or full stop, needs no further rules
+            if text.isalpha():
+                return self.word(text.lower())
+            if text[-1:] in (",", ".") and text[:-1].isalpha():
+                return self.word(text[:-1].lower()) + self.word(text[-1])
         if self.special_pattern and "<|" in text:
             parts = self.special_pattern.split(text)
         else:
@@ -99,7 +109,7 @@ class Encoder:
         """Token ids of every text. Words never cross spaces or line ends, so texts are cut there
         and each distinct piece of a run of texts is encoded once."""
         values, counts = [], []
-        for t in texts(column):
+        for t in texts(column, CHUNK_BYTES):
             part = column.slice(t.rows.start, len(t.starts)).fill_null("")
             cut = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
             pieces = cut.flatten().dictionary_encode()
@@ -143,7 +153,7 @@ def encode(documents: DataFrame, tokenizer_file: str, decoded: bool = False) ->
     def run(batches):
         encoder = Encoder(rules.value)
         for batch in batches:
-            for t in texts(batch.column("text")):
+            for t in texts(batch.column("text"), CHUNK_BYTES):
                 ids = encoder.encode(batch.column("text").slice(t.rows.start, len(t.starts)))
                 row = [batch.column("doc_id").slice(t.rows.start, len(t.starts)), ids]
                 yield pa.RecordBatch.from_arrays([*row, encoder.decode(ids)] if decoded else row, ["doc_id", "ids", "decoded"][: 2 + decoded])
