@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import bpe, decontamination, quality_rules, secrets, similarity_join
-from loanlake.llm.shared import keep, read_table
+from loanlake.llm.shared import read_table
+from loanlake.session import new_workspace
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs, folder = read_table(spark, tables_dir, "documents"), new_workspace(spark, "corpus")
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, tables_dir), name)
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

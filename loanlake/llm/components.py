@@ -28,9 +28,9 @@ def _point_to_least(edges: DataFrame, only_smaller: bool) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """The least node reachable from every node that has an edge (a, b): columns node and component."""
-    now, state = keep(edges.select("a", "b").where("a != b").distinct(), "edges"), None
+    now, state = keep(edges.select("a", "b").where("a != b").distinct()), None
     while True:
-        now = keep(_point_to_least(_point_to_least(now, False), True), "edges")
+        now = keep(_point_to_least(_point_to_least(now, False), True))
         # Edges come in no order: their number and the sum of their hashes tell whether any moved.
         reached = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if reached == state:

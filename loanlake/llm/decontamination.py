@@ -102,7 +102,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     lengths = items.mapInArrow(_marks((SPAN,), None), item).where(f"n_words BETWEEN 1 AND {SPAN - 1}").select("n_words").distinct()
     short = sorted(r.n_words for r in lengths.collect())  # nine lengths at most
     spans = (SPAN, *short)
-    marked = keep(items.mapInArrow(_marks(spans, None), item), "item-marks")
+    marked = keep(items.mapInArrow(_marks(spans, None), item))
     # Only an item shorter than SPAN is matched over a shorter span, and only over its own length.
     item_marks = marked.select(F.col("id").alias("item_id"), "n_words", F.inline("marks")).where(f"span = least(n_words, {SPAN})")
 
@@ -114,7 +114,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     def document_marks(batches):
         yield from _marks(spans, np.unpackbits(packed.value).view(bool))(batches)
 
-    found = keep(documents.select("doc_id", "text").mapInArrow(document_marks, doc), "document-marks")
+    found = keep(documents.select("doc_id", "text").mapInArrow(document_marks, doc))
     pairs = found.select(F.col("id").alias("doc_id"), F.inline("marks")).join(
         item_marks.select("item_id", "span", "mark", F.col("windows").alias("item_windows")), ["span", "mark"]
     )

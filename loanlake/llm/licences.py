@@ -91,7 +91,7 @@ def scan(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     runs = documents.select("doc_id", "text").mapInArrow(_matching_grams, f"doc_id {kind}, n_words long, runs array<struct<gram: long, pos: long>>")
-    runs = keep(runs, "licence-runs")
+    runs = keep(runs)
     votes = (
         runs.select("doc_id", F.inline("runs")).join(F.broadcast(templates(documents.sparkSession)), "gram")
         .withColumn("diagonal", F.col("pos") - F.col("at"))

@@ -91,7 +91,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
 def judge(documents: DataFrame) -> DataFrame:
     """Measures of every document with ``base_failed`` (too few words, or too many repeated) and
     ``kept``: neither that nor any measure beyond the threshold of its language and source."""
-    measured = keep(measure(documents), "quality-measures")
+    measured = keep(measure(documents))
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     within = F.lit(True)
     for c in SLACK:

@@ -143,7 +143,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         .withColumn("mixed", F.col("loops") | (F.min("content").over(alike) != F.max("content").over(alike)))
         .where("again OR mixed").select("doc_id", "start", "end", "again")
     )
-    marked = keep(marked, "repeated-runs")
+    marked = keep(marked)
     slots = marked.where("NOT again").select("doc_id", "start").mapInArrow(_slots_of, "slot long").distinct().toPandas()
     wanted = np.zeros(FILTER_SLOTS, bool)
     wanted[slots["slot"].to_numpy(np.int64)] = True

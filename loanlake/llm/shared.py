@@ -1,27 +1,26 @@
-"""Helpers the text operators share: tables kept between stages, and the hold-out rule."""
+"""Helpers the text operators share: results kept between stages, and the hold-out rule."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.session import new_workspace
+from loanlake.session import shared_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the cluster's shared checkpoint folder and read it back.
+def keep(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
 
-    Cuts the lineage: what follows reads these files, so an expensive pass over the texts runs
-    once however often its result is used, and a lost executor repeats only its own later work.
+    What follows reads these files: an expensive pass over the texts runs once however often its
+    result is used, and a lost executor repeats only its own later work. Spark deletes them when
+    nothing refers to them any more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    path = f"{new_workspace(spark, 'llm')}/{name}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def held_out(doc_id: Column) -> Column:

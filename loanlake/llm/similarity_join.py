@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.components import components
@@ -79,10 +79,10 @@ def _add_up(rows):
 
 
 def _keys(t: Texts, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Index keys of each text's prefix, and its set size. ``at`` is the number of rare shingles before
+    """Index keys of each text's prefix, and its set size. ``at`` is the number of shingles before
     the key's first. Sets of fewer than ten shingles link with equal ones only and need no keys."""
     limit = counts.mean() + 6 * counts.mean() ** 0.5 + FREQUENT
-    found, places, single, sizes, numbers = [], [], [], [], []
+    found, places, sizes, numbers = [], [], [], []
     for s in shingle_sets(t):
         sizes.append(len(s))
         if len(s) < 10:
@@ -96,19 +96,18 @@ def _keys(t: Texts, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         rare, often = ranked[~frequent], ranked[frequent]
         i, j = np.triu_indices(len(often), 1)
         found += mix(rare), mix(mix(often[i]) + often[j])
-        places += np.arange(len(rare)), np.full(len(i), len(rare))
-        single += np.ones(len(rare), bool), np.zeros(len(i), bool)
+        places += np.arange(len(rare)), len(rare) + i
         numbers.append(len(rare) + len(i))
     if not found:
-        found, places, single = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    columns = [pa.array(signed(np.concatenate(found))), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(single))]
-    return lists(pa.StructArray.from_arrays(columns, ["key", "at", "single"]), np.array(numbers)), np.array(sizes)
+        found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    columns = [pa.array(signed(np.concatenate(found))), pa.array(np.concatenate(places).astype(np.int32))]
+    return lists(pa.StructArray.from_arrays(columns, ["key", "at"]), np.array(numbers)), np.array(sizes)
 
 
-def _may_link(size: str, own: str, other_size: str, other_own: str) -> Column:
-    """Whether two sets with a common key can be alike enough. ``own`` counts the shingles before that key
-    which no other document has as a key: were one in both sets, it would be a key of both."""
-    most = F.least(F.col(size) - F.col(own), F.col(other_size) - F.col(other_own))
+def _may_link(size: str, at: str, other_size: str, other_at: str) -> Column:
+    """Whether two sets whose first common key has these places can be alike enough: what stands before
+    it is in one of them only. Linked sets pass at their first common key, which is all they need."""
+    most = F.least(F.col(size) - F.col(at), F.col(other_size) - F.col(other_at))
     return (100 + PERCENT) * most >= PERCENT * (F.col(size) + F.col(other_size))
 
 
@@ -136,10 +135,10 @@ def _verify(documents: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(t.rows.start, len(sets)), shingles], ["doc_id", "shingles"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = keep(documents.select("doc_id", "text", _slot("doc_id").alias("slot")).mapInArrow(run, f"doc_id {kind}, shingles array<long>"), "shingle-sets")
+    sets = keep(documents.select("doc_id", "text", _slot("doc_id").alias("slot")).mapInArrow(run, f"doc_id {kind}, shingles array<long>"))
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return keep(both.where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+    return keep(both.where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
-    described = keep(documents.mapInArrow(_describe, f"doc_id {kind}, size long, sum long, mixed long, counts binary"), "shingle-counts")
+    described = keep(documents.mapInArrow(_describe, f"doc_id {kind}, size long, sum long, mixed long, counts binary"))
     counters = described.where("counts IS NOT NULL").select("counts")
     partial = counters.repartition(8).mapInArrow(_add_up, "counts binary").collect()
     counts = spark.sparkContext.broadcast(sum((np.frombuffer(r.counts, np.int64) for r in partial), np.zeros(COUNTERS, np.int64)))
@@ -168,29 +167,28 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(t.rows.start, len(keys)), pa.array(sizes), keys], ["doc_id", "size", "keys"])
 
     firsts = classes.where("size >= 10").select(F.col("first").alias("doc_id"))
-    prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int, single: boolean>>").where("size >= 10").join(firsts, "doc_id", "left_semi")
+    prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int>>").where("size >= 10").join(firsts, "doc_id", "left_semi")
     postings = prefixes.select("doc_id", "size", F.inline("keys"))
     several = postings.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail").drop("tail")
-    before = Window.partitionBy("doc_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    shared = keep(postings.join(several, "key").withColumn("own", F.col("at") - F.count_if("single").over(before)).drop("at", "single"), "shared-keys")
+    shared = keep(postings.join(several, "key"))
     # Each document with the least one of each of its keys.
-    heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("own").alias("head_own"))
-    stars = shared.where("doc_id > head").join(heads, "key").where(_may_link("size", "own", "head_size", "head_own"))
-    stars = keep(stars.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "heads")
+    heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("at").alias("head_at"))
+    stars = shared.where("doc_id > head").join(heads, "key").where(_may_link("size", "at", "head_size", "head_at"))
+    stars = keep(stars.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = _verify(documents, stars)
     joined = components(links)
 
     # What is left: pairs with a common key in different components. All but one of a pair's documents
     # lie outside the key's largest component, so those few are compared with all others.
-    placed = shared.select("key", "doc_id", "size", "own").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = shared.select("key", "doc_id", "size", "at").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_keys = keep(placed.join(largest, "key"), "open-keys")
-    few = open_keys.where("component != main").select("key", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("own").alias("x_own"), F.col("component").alias("x_component"))
+    open_keys = keep(placed.join(largest, "key"))
+    few = open_keys.where("component != main").select("key", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("at").alias("x_at"), F.col("component").alias("x_component"))
     across = (
-        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link("size", "own", "x_size", "x_own"))
+        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link("size", "at", "x_size", "x_at"))
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     )
-    joined = components(links.union(_verify(documents, keep(across, "across"))))
+    joined = components(links.union(_verify(documents, keep(across))))
 
     members = sized.join(classes, ["size", "sum", "mixed"], "left").join(joined, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
