@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import keep, read_table
+from loanlake.llm.shared import keep, read_table, slot_filter
 from loanlake.llm.words import ALNUM, Words, grams, lists, mix, signed, texts, words
 
 SPAN = 10
@@ -106,10 +106,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     # Only an item shorter than SPAN is matched over a shorter span, and only over its own length.
     item_marks = marked.select(F.col("id").alias("item_id"), "n_words", F.inline("marks")).where(f"span = least(n_words, {SPAN})")
 
-    bits = item_marks.select(F.col("mark").bitwiseAND((1 << FILTER_BITS) - 1).alias("bit")).distinct().toPandas()
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[bits["bit"].to_numpy(np.int64)] = True
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    bits = item_marks.select(F.col("mark").bitwiseAND((1 << FILTER_BITS) - 1).alias("bit"))
+    packed = documents.sparkSession.sparkContext.broadcast(slot_filter(bits, 1 << FILTER_BITS))
 
     def document_marks(batches):
         yield from _marks(spans, np.unpackbits(packed.value).view(bool))(batches)

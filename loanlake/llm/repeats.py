@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.shared import keep, read_table
+from loanlake.llm.shared import keep, read_table, slot_filter
 from loanlake.llm.words import Texts, mix, prefix_sums, signed, span_hash, texts
 
 SPAN, GRAM = 100, 20
@@ -144,10 +144,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         .where("again OR mixed").select("doc_id", "start", "end", "again")
     )
     marked = keep(marked)
-    slots = marked.where("NOT again").select("doc_id", "start").mapInArrow(_slots_of, "slot long").distinct().toPandas()
-    wanted = np.zeros(FILTER_SLOTS, bool)
-    wanted[slots["slot"].to_numpy(np.int64)] = True
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    slots = marked.where("NOT again").select("doc_id", "start").mapInArrow(_slots_of, "slot long")
+    packed = documents.sparkSession.sparkContext.broadcast(slot_filter(slots, FILTER_SLOTS))
 
     def partly_alike(batches):
         flags = np.unpackbits(packed.value).view(bool)

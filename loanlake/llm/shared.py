@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,23 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def slot_filter(slots: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits with those set that the only column of ``slots`` names.
+
+    Tasks set the bits, and a few bitmaps reach the driver, whatever the number of rows."""
+
+    def pack(batches):
+        bits = np.zeros(size, bool)
+        for batch in batches:
+            bits[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
+
+    total = np.zeros(size // 8, np.uint8)
+    for row in slots.distinct().repartition(4).mapInArrow(pack, "bits binary").toLocalIterator():
+        total |= np.frombuffer(row.bits, np.uint8)
+    return total
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: one in five, by a checksum of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.components import components
-from loanlake.llm.shared import keep, read_table
+from loanlake.llm.shared import keep, read_table, slot_filter
 from loanlake.llm.words import NON_SPACE, Texts, grams, lists, mix, signed, texts, words
 
 SHINGLE = 3
@@ -29,8 +29,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Counters of shingles' frequencies, shared by shingles of equal hash: a table of fixed size.
 COUNTERS = 1 << 18
-#: Documents beyond a counter's average from which its shingles are frequent.
-FREQUENT = 500
+#: Shingles are frequent when their counter is beyond the average by one in so many documents.
+FREQUENT_SHARE = 200
 #: Slots of the filter that picks the documents whose sets are needed for verification.
 FILTER_SLOTS = 1 << 22
 
@@ -78,10 +78,9 @@ def _add_up(rows):
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
 
-def _keys(t: Texts, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _keys(t: Texts, counts: np.ndarray, limit: float) -> tuple[pa.Array, np.ndarray]:
     """Index keys of each text's prefix, and its set size. ``at`` is the number of shingles before
     the key's first. Sets of fewer than ten shingles link with equal ones only and need no keys."""
-    limit = counts.mean() + 6 * counts.mean() ** 0.5 + FREQUENT
     found, places, sizes, numbers = [], [], [], []
     for s in shingle_sets(t):
         sizes.append(len(s))
@@ -120,10 +119,8 @@ def _verify(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Sets are worked out again for the documents in question alone. A filter of fixed size picks them
     where the texts are read, so no text is shuffled; the joins drop what it lets through too much."""
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot")).distinct().toPandas()
-    wanted = np.zeros(FILTER_SLOTS, bool)
-    wanted[slots["slot"].to_numpy(np.int64)] = True
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot"))
+    packed = documents.sparkSession.sparkContext.broadcast(slot_filter(slots, FILTER_SLOTS))
 
     def run(batches):
         flags = np.unpackbits(packed.value).view(bool)
@@ -160,17 +157,21 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     sized = described.where("counts IS NULL").select("doc_id", "size", "sum", "mixed")
     classes = sized.where("size > 0").groupBy("size", "sum", "mixed").agg(F.min("doc_id").alias("first"))
 
+    usual = counts.value.mean()  # with its chance fluctuations
+    limit = usual + 6 * usual**0.5 + max(100, sized.count() / FREQUENT_SHARE)
+
     def index(batches):
         for batch in batches:
             for t in texts(batch.column("text")):
-                keys, sizes = _keys(t, counts.value)
+                keys, sizes = _keys(t, counts.value, limit)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(t.rows.start, len(keys)), pa.array(sizes), keys], ["doc_id", "size", "keys"])
 
     firsts = classes.where("size >= 10").select(F.col("first").alias("doc_id"))
     prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int>>").where("size >= 10").join(firsts, "doc_id", "left_semi")
     postings = prefixes.select("doc_id", "size", F.inline("keys"))
-    several = postings.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail").drop("tail")
-    shared = keep(postings.join(several, "key"))
+    same = Window.partitionBy("key")
+    several = postings.withColumn("head", F.min("doc_id").over(same)).withColumn("tail", F.max("doc_id").over(same)).where("head < tail").drop("tail")
+    shared = keep(several)
     # Each document with the least one of each of its keys.
     heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("at").alias("head_at"))
     stars = shared.where("doc_id > head").join(heads, "key").where(_may_link("size", "at", "head_size", "head_at"))
