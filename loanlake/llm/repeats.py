@@ -80,7 +80,7 @@ def _find_runs(batches):
             joined = np.zeros(len(order), bool)
             joined[1:] = again[1:] & again[:-1] & (owner[1:] == owner[:-1])
             row = np.flatnonzero(~joined)
-            last = np.append(row[1:], len(order)) - 1
+            last = np.append(row[1:], len(order))[: len(row)] - 1
             start = first[row] - t.starts[owner[row]]
             gram = np.where(again[row], mix(first[row].astype(np.uint64)), gram[row])
             yield pa.RecordBatch.from_arrays(
