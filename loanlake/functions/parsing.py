@@ -41,13 +41,14 @@ def parse_int(text: Column | str) -> Column:
     """A decimal number truncated toward zero, as a 32-bit integer; NULL when unparseable
     or outside the 32-bit range.
 
-    Plain integer text takes the direct cast; only text that it rejects (fractions,
-    exponents, out-of-range values, junk) goes through the slower decimal parse.
+    Plain decimals lose their fraction as text, so no digit of it can round the number up;
+    only other text (exponents, junk) goes through the slower decimal parse.
     """
     t = F.trim(_col(text))
+    plain = t.rlike(r"^[+-]?[0-9]+\.?[0-9]*$")
     number = t.try_cast("decimal(38,8)")
     whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
-    return F.coalesce(t.try_cast("int"), F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.try_cast("int")))
+    return F.when(plain, F.substring_index(t, ".", 1).try_cast("int")).otherwise(F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.try_cast("int")))
 
 
 def parse_float(text: Column | str) -> Column:

@@ -20,9 +20,11 @@ SAMPLE_BUCKETS = 1_000_000
 
 
 def approx_distinct_customers(silver: DataFrame) -> DataFrame:
-    """Per month: distinct non-NULL borrower texts estimated with a Theta sketch."""
+    """Per month: distinct non-NULL borrower texts estimated with a Theta sketch.
+
+    Sketches skip empty text, so every text gets a character in front."""
     return silver.groupBy("snapshot_date").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("Customer_ID", THETA_LG_ENTRIES)).cast("long").alias("customers")
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "Customer_ID"), THETA_LG_ENTRIES)).cast("long").alias("customers")
     )
 
 

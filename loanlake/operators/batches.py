@@ -13,20 +13,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.parsing import parse_date
 from loanlake.sources.feed import FEED_COLUMNS
 
-SECONDS_PER_DAY = 86400
-# Largest manifest broadcast to every task; the manifest has one row per extract file.
-MAX_BROADCAST_BATCHES = 1_000_000
-
-
-def small_side(manifest: DataFrame, max_rows: int = MAX_BROADCAST_BATCHES) -> DataFrame:
-    """The manifest marked for broadcast when its row count is within ``max_rows``.
-
-    A feed-to-manifest join keyed by batch would otherwise put a whole extract (a month of
-    the feed) into one task; past the bound the join is left to the planner, whose adaptive
-    skew handling splits oversized batches.
-    """
-    rows = manifest.limit(max_rows + 1).count()
-    return F.broadcast(manifest) if rows <= max_rows else manifest
+MICROS_PER_DAY = 86_400_000_000
 
 
 def delivered_per_batch(feed: DataFrame) -> DataFrame:
@@ -51,21 +38,21 @@ def reconcile_batches(feed: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select("batch_id", "snapshot_date", "declared", delivered_n.alias("delivered"), status.alias("status"))
 
 
-def lag_seconds(extracted_at, snapshot_date):
-    """Seconds from midnight UTC of ``snapshot_date`` to ``extracted_at``, time-zone free."""
-    return F.unix_seconds(extracted_at) - F.unix_date(snapshot_date).cast("long") * SECONDS_PER_DAY
+def lag_micros(extracted_at, snapshot_date):
+    """Microseconds from midnight UTC of ``snapshot_date`` to ``extracted_at``, time-zone free."""
+    return F.unix_micros(extracted_at) - F.unix_date(snapshot_date).cast("long") * MICROS_PER_DAY
 
 
 def late_rows_by_snapshot(feed: DataFrame, manifest: DataFrame, late_after_days: int) -> DataFrame:
     """Rows, late rows, batches with late rows and the largest lag per batch snapshot date."""
     per_batch = delivered_per_batch(feed).join(manifest.select("batch_id", "snapshot_date", "extracted_at"), "batch_id")
-    lag = lag_seconds(F.col("extracted_at"), F.col("snapshot_date"))
-    late = lag > late_after_days * SECONDS_PER_DAY
+    lag = lag_micros(F.col("extracted_at"), F.col("snapshot_date"))
+    late = lag > late_after_days * MICROS_PER_DAY
     return per_batch.groupBy("snapshot_date").agg(
         F.sum("delivered").alias("row_count"),
         F.coalesce(F.sum(F.when(late, F.col("delivered"))), F.lit(0)).cast("long").alias("late_rows"),
         F.count(F.when(late, 1)).alias("late_batches"),
-        F.max(F.floor(lag / SECONDS_PER_DAY)).cast("int").alias("max_lag_days"),
+        F.max(F.floor(lag / MICROS_PER_DAY)).cast("int").alias("max_lag_days"),
     )
 
 
@@ -73,13 +60,13 @@ def rows_extracted_by(feed: DataFrame, manifest: DataFrame, as_of) -> DataFrame:
     """Feed rows of batches extracted at or before ``as_of``; rows of batches missing from
     the manifest are excluded."""
     batches = manifest.where(F.col("extracted_at") <= F.lit(as_of)).select("batch_id")
-    return feed.join(small_side(batches), "batch_id", "left_semi").select(*FEED_COLUMNS)
+    return feed.join(batches, "batch_id", "left_semi").select(*FEED_COLUMNS)
 
 
 def rows_extracted_after(feed: DataFrame, manifest: DataFrame, after) -> DataFrame:
     """Feed rows of batches extracted after ``after`` or missing from the manifest."""
     old = manifest.where(F.col("extracted_at") <= F.lit(after)).select("batch_id")
-    return feed.join(small_side(old), "batch_id", "left_anti").select(*FEED_COLUMNS)
+    return feed.join(old, "batch_id", "left_anti").select(*FEED_COLUMNS)
 
 
 UPSERT_COLUMNS = FEED_COLUMNS[:10] + ("snapshot_date", "remarks", "batch_id", "extracted_at")
@@ -92,7 +79,7 @@ def keyed_versions(feed: DataFrame, manifest: DataFrame) -> DataFrame:
         feed.where(F.col("loan_id").isNotNull())
         .withColumn("snapshot_key", parse_date(F.col("snapshot_date")))
         .where(F.col("snapshot_key").isNotNull())
-        .join(small_side(manifest.select("batch_id", "extracted_at")), "batch_id")
+        .join(manifest.select("batch_id", "extracted_at"), "batch_id")
     )
 
 
@@ -111,6 +98,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     best = versions.groupBy("loan_id", "snapshot_key").agg(F.max(order).alias("best"))
     return best.select(
         *[F.col(f"best.{c}").alias(c) for c in FEED_COLUMNS[:10]],
+        F.col("best.snapshot_date").alias("snapshot_text"),
         F.col("snapshot_key").alias("snapshot_date"),
         F.col("best.remarks").alias("remarks"),
         F.col("best.batch_id").cast("long").alias("batch_id"),

@@ -44,6 +44,12 @@ class LabelDefinition:
         """The text stored in ``label_def``, for example ``30dpd_6mob``."""
         return f"{self.dpd}dpd_{self.mob}mob"
 
+    @classmethod
+    def named(cls, name: str) -> LabelDefinition:
+        """The definition whose ``label_def`` text is ``name``."""
+        dpd, mob = name.removesuffix("mob").split("dpd_")
+        return cls(int(dpd), int(mob))
+
 
 STANDARD_LABEL = LabelDefinition(DEFAULT_DPD, DEFAULT_MOB)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlake.operators import approx
 from loanlake.plans.inputs import silver_range
 from loanlake.plans.silver_sql import with_silver
+from loanlake.session import shared_root
 
 # Borrowers holding at least this share of all outstanding balance are reported.
 MIN_BALANCE_SHARE = 0.01
@@ -31,7 +32,9 @@ def approx_top_customers_by_balance(spark: SparkSession, tables_dir: str, min_sh
     Per-borrower sums are computed once and checkpointed; the grand total is a single
     number taken from them, and the filter runs over the checkpointed sums.
     """
-    per_customer = approx.balance_by_customer(silver_range(spark, tables_dir)).checkpoint()
+    per_customer = approx.balance_by_customer(silver_range(spark, tables_dir))
+    shared_root(spark)
+    per_customer = per_customer.checkpoint()
     total = per_customer.agg(F.sum("balance_sum").alias("t")).collect()[0]["t"]
     if not total:
         return per_customer.select("Customer_ID", F.lit(None).cast("double").alias("balance_share")).limit(0)

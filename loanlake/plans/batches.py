@@ -5,7 +5,6 @@ of the layers when new batches arrive."""
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from loanlake.operators.snapshots import snapshot_key
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition
 from loanlake.plans.medallion import run_backfill
 from loanlake.plans.silver_sql import GOLD_RANGE_SQL, SILVER_RANGE_SQL
-from loanlake.session import new_workspace, path_exists
+from loanlake.session import new_workspace, path_exists, shared_root
 from loanlake.sources.feed import read_feed, read_manifest
 from loanlake.sources.layers import LayerStore
 
@@ -28,6 +27,7 @@ AS_OF = dt.datetime(2024, 6, 30, 0, 0, tzinfo=dt.timezone.utc)
 UPSERT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in batches.UPSERT_COLUMNS[:10]]
     + [
+        T.StructField("snapshot_text", T.StringType(), True),
         T.StructField("remarks", T.StringType(), True),
         T.StructField("batch_id", T.LongType(), True),
         T.StructField("extracted_at", T.TimestampType(), True),
@@ -66,16 +66,16 @@ def upsert_batches(spark: SparkSession, table: str, feed_rows: DataFrame, manife
         dates = [r["snapshot_key"] for r in new.select("snapshot_key").distinct().collect()]
         if not dates:
             return
-        # Stored rows re-enter the merge with their date as the key; the date's text is
-        # rebuilt from the key, which is what the stored row was keyed by.
+        # Stored rows re-enter the merge with the date text of their source, which decides ties.
         current = stored.where(F.col("snapshot_date").isin(dates)).select(
             *[F.col(c) for c in batches.FEED_COLUMNS[:10]],
-            F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date"),
+            F.col("snapshot_text").alias("snapshot_date"),
             "remarks",
             "batch_id",
             "extracted_at",
             F.col("snapshot_date").alias("snapshot_key"),
         )
+        shared_root(spark)
         merged = batches.latest_versions(new.unionByName(current, allowMissingColumns=True)).checkpoint()
     (
         merged.hint("rebalance", "snapshot_date")
@@ -121,31 +121,24 @@ def as_of_label_store(
     return store.read_gold(months, [definition.name])
 
 
-STATE_SCHEMA = T.StructType([T.StructField("processed_through", T.TimestampType(), False), T.StructField("recorded_ns", T.LongType(), False)])
+STATE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), True), T.StructField("extracted_at", T.TimestampType(), True)])
 
 
-UNLISTED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), True)])
-
-
-def _state_path(store: LayerStore) -> str:
-    return f"{store.root}/refresh_state"
-
-
-def _unlisted_path(store: LayerStore) -> str:
-    """Ids of processed batches that the manifest does not list (one row per batch)."""
-    return f"{store.root}/refresh_unlisted_batches"
+def processed_batches(spark: SparkSession, store: LayerStore) -> DataFrame:
+    """Batches whose rows the store's layers include, with their extraction times."""
+    path = f"{store.root}/refreshed_batches"
+    return spark.read.schema(STATE_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def processed_through(spark: SparkSession, store: LayerStore):
-    """The latest extraction time the store's layers include, or None before any build."""
-    if not path_exists(spark, _state_path(store)):
-        return None
-    rows = spark.read.schema(STATE_SCHEMA).parquet(_state_path(store)).orderBy(F.col("recorded_ns").desc()).limit(1).collect()
-    return rows[0]["processed_through"] if rows else None
+    """The latest extraction time among the processed batches, or None before any build."""
+    return processed_batches(spark, store).agg(F.max("extracted_at").alias("m")).first()["m"]
 
 
-def _remember(spark: SparkSession, store: LayerStore, through) -> None:
-    spark.createDataFrame([(through, time.time_ns())], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(_state_path(store))
+def _remember(store: LayerStore, found: DataFrame, manifest: DataFrame) -> None:
+    """Add batches found in the feed to the processed ones; unlisted batches have no time."""
+    listed = found.join(manifest.select("batch_id", "extracted_at"), "batch_id", "left")
+    listed.select("batch_id", "extracted_at").coalesce(1).write.mode("append").parquet(f"{store.root}/refreshed_batches")
 
 
 def refresh_layers(
@@ -156,26 +149,22 @@ def refresh_layers(
     months: list[dt.date],
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> list[dt.date]:
-    """Rebuild bronze, silver and gold for the months touched by batches extracted after the
-    last processed time, or by batches missing from the manifest that no earlier refresh
-    processed; returns the rebuilt months. A refresh with nothing new rebuilds nothing."""
-    last = processed_through(spark, store)
-    fresh = feed if last is None else batches.rows_extracted_after(feed, manifest, last)
-    seen = _unlisted_path(store)
-    if path_exists(spark, seen):
-        fresh = fresh.join(batches.small_side(spark.read.schema(UNLISTED_SCHEMA).parquet(seen)), "batch_id", "left_anti")
-    touched = {
-        r["month"]
-        for r in fresh.select(snapshot_key().alias("month")).where(F.col("month").isin(months)).distinct().collect()
-    }
-    rebuilt = [m for m in months if m in touched]
+    """Rebuild all layers for the months that batches not yet processed touch, and build those
+    never built; returns these months. Gold is rebuilt for every definition the store holds.
+
+    A batch counts as processed once its rows were found in the feed, whatever the manifest says,
+    so rows that land after their manifest entry are picked up. A further refresh changes nothing."""
+    shared_root(spark)
+    seen = processed_batches(spark, store).select("batch_id")
+    batch_months = feed.select("batch_id", snapshot_key().alias("month")).distinct().join(seen, "batch_id", "left_anti").checkpoint()
+    touched = {r["month"] for r in batch_months.where(F.col("month").isin(months)).select("month").distinct().collect()}
+    built = {m for layer, _, m in store.completed() if layer == "gold"}
+    rebuilt = [m for m in months if m in touched or m not in built]
     if rebuilt:
-        run_backfill(store, feed, rebuilt, [definition])
-    unlisted = feed.select("batch_id").distinct().join(batches.small_side(manifest.select("batch_id")), "batch_id", "left_anti")
-    unlisted.coalesce(1).write.mode("append").parquet(seen)
-    latest = manifest.agg(F.max("extracted_at").alias("m")).collect()[0]["m"]
-    if latest is not None:
-        _remember(spark, store, latest)
+        run_backfill(store, feed, rebuilt, list(dict.fromkeys([definition, *store.definitions()])))
+    found = batch_months.select("batch_id").distinct()
+    if not found.isEmpty():
+        _remember(store, found, manifest)
     return rebuilt
 
 
@@ -188,9 +177,10 @@ def build_as_of(
     as_of: dt.datetime,
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> None:
-    """Build the layers from batches extracted by ``as_of`` and remember that time."""
-    run_backfill(store, batches.rows_extracted_by(feed, manifest, as_of), months, [definition])
-    _remember(spark, store, as_of)
+    """Build the layers from batches extracted by ``as_of`` and remember those batches."""
+    known = batches.rows_extracted_by(feed, manifest, as_of)
+    run_backfill(store, known, months, [definition])
+    _remember(store, known.select("batch_id").distinct(), manifest)
 
 
 def incremental_batch_refresh(

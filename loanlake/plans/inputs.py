@@ -19,10 +19,6 @@ from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelD
 from loanlake.sources.feed import read_definitions, read_feed
 from loanlake.sources.layers import LayerStore
 
-# Largest definition list expanded into a literal map; longer lists raise, since a
-# definition list is configuration and not data.
-MAX_DEFINITIONS = 10_000
-
 
 def bronze_range(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
     """Feed rows of the range's snapshot months, as exact text."""
@@ -58,17 +54,6 @@ def label_definitions(spark: SparkSession, tables_dir: str) -> list[LabelDefinit
         .select("dpd", "mob")
         .distinct()
         .orderBy("mob", "dpd")
-        .limit(MAX_DEFINITIONS + 1)
         .collect()
     )
-    if len(pairs) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} label definitions")
     return [LabelDefinition(int(r["dpd"]), int(r["mob"])) for r in pairs]
-
-
-def definition_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``def_id`` with its ``label_def`` text."""
-    d = read_definitions(spark, tables_dir)
-    return d.select(
-        "def_id", F.concat(F.col("dpd").cast("string"), F.lit("dpd_"), F.col("mob").cast("string"), F.lit("mob")).alias("label_def")
-    )

@@ -28,7 +28,8 @@ from loanlake.operators.snapshots import SNAPSHOT_KEY, select_snapshots
 from loanlake.params import BACKFILL_END, BACKFILL_START, STANDARD_LABEL, LabelDefinition, parse_day
 from loanlake.plans.silver_sql import with_silver
 from loanlake.session import new_workspace
-from loanlake.sources.feed import read_feed
+from loanlake.sources.csv_text import read_csv, write_csv
+from loanlake.sources.feed import FEED_SCHEMA, read_feed
 from loanlake.sources.layers import BRONZE, GOLD, SILVER, LayerStore
 
 LAYERS = ("bronze", "silver", "gold")
@@ -40,15 +41,9 @@ def build_bronze(store: LayerStore, feed: DataFrame, months: list[dt.date]) -> d
     return store.write(BRONZE, rows, [(m,) for m in months])
 
 
-def build_silver(store: LayerStore, months: list[dt.date], bronze_counts: dict[tuple, int] | None = None) -> dict[tuple, int]:
-    """Type the bronze partitions of ``months``; fails if one was never built.
-
-    Silver keeps every bronze row, so rows per month just written to bronze may be passed
-    in as ``bronze_counts`` instead of being counted again.
-    """
-    silver = to_silver(store.read_bronze(months))
-    known = bronze_counts if bronze_counts is not None and all((m,) in bronze_counts for m in months) else None
-    return store.write(SILVER, silver, [(m,) for m in months], counts=known)
+def build_silver(store: LayerStore, months: list[dt.date]) -> dict[tuple, int]:
+    """Type the bronze partitions of ``months``; fails if one was never built."""
+    return store.write(SILVER, to_silver(store.read_bronze(months)), [(m,) for m in months])
 
 
 def build_gold(store: LayerStore, months: list[dt.date], definitions: list[LabelDefinition]) -> dict[tuple, int]:
@@ -79,49 +74,63 @@ def run_backfill(
 ) -> None:
     """Build the requested layers for ``months`` in order: bronze, then silver, then gold."""
     definitions = definitions or [STANDARD_LABEL]
-    bronze_counts = None
     if "bronze" in layers:
-        bronze_counts = build_bronze(store, feed, months)
+        build_bronze(store, feed, months)
     if "silver" in layers:
-        build_silver(store, months, bronze_counts)
+        build_silver(store, months)
     if "gold" in layers:
         build_gold(store, months, definitions)
 
 
-def completed_months(store: LayerStore, layer: str, label_def: str | None = None) -> set[dt.date]:
-    """Months of a layer with a row-count record, i.e. written to the end."""
-    return {m for (lay, d, m) in store.completed() if lay == layer and d == label_def}
-
-
 def resume_backfill(
     store: LayerStore,
     feed: DataFrame,
     months: list[dt.date],
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> dict[str, list[dt.date]]:
-    """Finish a stopped backfill: rebuild only the months each layer has not completed.
+    """Finish a stopped backfill or rerun: rebuild only the months each layer has not completed.
 
-    A month counts as complete once its row-count record exists; a partition written in
-    part (a stop inside the write) has no record, so it is rebuilt and replaced whole.
-    A month rebuilt in one layer is rebuilt in the layers after it as well.
+    A month is complete in a layer when its latest write there has ended, and later than the
+    layer before it was written; otherwise its rows are missing, partial or stale. Gold is
+    rebuilt for every definition that the store holds. Returns the months rebuilt per layer.
     """
-    todo: dict[str, list[dt.date]] = {}
-    redo: set[dt.date] = set()
     done = store.completed()
-    for layer, label_def in (("bronze", None), ("silver", None), ("gold", definition.name)):
-        redo |= {m for m in months if (layer, label_def, m) not in done}
-        todo[layer] = [m for m in months if m in redo]
-    bronze_counts = build_bronze(store, feed, todo["bronze"]) if todo["bronze"] else None
-    if todo["silver"]:
-        build_silver(store, todo["silver"], bronze_counts)
-    if todo["gold"]:
-        build_gold(store, todo["gold"], [definition])
-    return todo
+    definitions = list(dict.fromkeys([definition, *store.definitions()]))
+
+    def fresh(layer: str, label_def: str | None, month: dt.date, source: str | None) -> bool:
+        written = done.get((layer, label_def, month))
+        return written is not None and (source is None or written > done.get((source, None, month), written))
+
+    bronze = [m for m in months if not fresh("bronze", None, m, None)]
+    silver = [m for m in months if m in bronze or not fresh("silver", None, m, "bronze")]
+    pairs = [(d, m) for d in definitions for m in months if m in silver or not fresh("gold", d.name, m, "silver")]
+    if bronze:
+        build_bronze(store, feed, bronze)
+    if silver:
+        build_silver(store, silver)
+    if pairs:
+        build_gold_pairs(store, pairs)
+    stale = {m for _, m in pairs}
+    return {"bronze": bronze, "silver": silver, "gold": [m for m in months if m in stale]}
 
 
 def rerun_month(store: LayerStore, feed: DataFrame, month: dt.date, definition: LabelDefinition = STANDARD_LABEL) -> None:
-    """Rebuild bronze, silver and gold of one month from the current feed."""
-    run_backfill(store, feed, [month], [definition])
+    """Rebuild bronze, silver and gold of one month from the current feed, for ``definition`` and
+    every other that the store holds."""
+    run_backfill(store, feed, [month], list(dict.fromkeys([definition, *store.definitions()])))
+
+
+def land_csv(spark: SparkSession, source: str, months: list[dt.date], target: str) -> DataFrame:
+    """Land the feed rows of ``months`` from a CSV source as bronze CSV, one folder per month, and return
+    what reads back. Only these months are replaced; one without rows holds a header alone."""
+    feed = read_csv(spark, source, FEED_SCHEMA)
+    rows = select_snapshots(feed, months, key=SNAPSHOT_KEY)
+    write_csv(rows, target, (SNAPSHOT_KEY,))
+    filled = {r[SNAPSHOT_KEY] for r in rows.select(SNAPSHOT_KEY).distinct().collect()}
+    for month in months:
+        if month not in filled:
+            write_csv(spark.createDataFrame([], FEED_SCHEMA).coalesce(1), f"{target}/{SNAPSHOT_KEY}={month}")
+    return read_csv(spark, target, FEED_SCHEMA)
 
 
 # -- jobs over a tables folder ------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.calendar import month_sequence
@@ -23,20 +23,12 @@ from loanlake.session import new_workspace
 from loanlake.sources.feed import read_definitions, read_feed, read_requests
 from loanlake.sources.layers import LayerStore
 
-STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 LAYER_ORDER = ("bronze", "silver", "gold")
-# Largest number of distinct months and definitions executed in one run; both come from
-# a calendar and a definition list, not from the size of the feed.
-MAX_PARTITIONS = 100_000
-
-
-def _request_date(text: Column) -> Column:
-    return F.when(F.trim(text).rlike(STRICT_DATE), parse_date(text))
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates().withColumns(
-        {"start": _request_date(F.col("start_date")), "end": _request_date(F.col("end_date"))}
+        {"start": parse_date("start_date"), "end": parse_date("end_date")}
     )
 
 
@@ -109,9 +101,7 @@ def run_requests(spark: SparkSession, store: LayerStore, feed: DataFrame, work:
     """Write every requested layer and month. Bronze is written for all months any layer
     needs and silver for all months silver or gold need, since each layer is built from the
     one before it."""
-    plan = work.select("layer", "snapshot_date", "dpd", "mob").distinct().limit(MAX_PARTITIONS + 1).collect()
-    if len(plan) > MAX_PARTITIONS:
-        raise ValueError(f"more than {MAX_PARTITIONS} requested partitions")
+    plan = work.select("layer", "snapshot_date", "dpd", "mob").distinct().collect()  # months of a calendar by definitions
     need: dict[str, set[dt.date]] = {x: set() for x in LAYER_ORDER}
     gold: dict[LabelDefinition, set[dt.date]] = {}
     for r in plan:
@@ -121,9 +111,10 @@ def run_requests(spark: SparkSession, store: LayerStore, feed: DataFrame, work:
             need["silver"].add(month)
         if layer == "gold":
             gold.setdefault(LabelDefinition(int(r["dpd"]), int(r["mob"])), set()).add(month)
-    bronze_counts = build_bronze(store, feed, sorted(need["bronze"])) if need["bronze"] else None
+    if need["bronze"]:
+        build_bronze(store, feed, sorted(need["bronze"]))
     if need["silver"]:
-        build_silver(store, sorted(need["silver"]), bronze_counts)
+        build_silver(store, sorted(need["silver"]))
     pairs = [(d, m) for d, months in gold.items() for m in sorted(months)]
     if pairs:
         build_gold_pairs(store, pairs)
@@ -164,7 +155,7 @@ def backfill_request_runs(spark: SparkSession, tables_dir: str, workspace: str |
     )
 
 
-_DASH_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({c} AS DATE) END"
+_DASH_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_cast({c} AS DATE) END"
 
 # First-of-month dates covered by each request.
 MONTH_SPINE_SQL = f"""

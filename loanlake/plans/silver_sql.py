@@ -24,7 +24,8 @@ def date_sql(col: str) -> str:
 
 def int_sql(col: str) -> str:
     """SQL for a decimal text truncated to a 32-bit integer, NULL when unparseable or out of range."""
-    num = f"trunc(try_cast(trim({col}) AS DECIMAL(38,8)))"
+    whole = f"regexp_replace(trim({col}), '^([+-]?[0-9]+)[.][0-9]*$', '\\1')"
+    num = f"trunc(try_cast({whole} AS DECIMAL(38,8)))"
     return f"CASE WHEN {num} BETWEEN -2147483648 AND 2147483647 THEN CAST({num} AS INTEGER) END"
 
 

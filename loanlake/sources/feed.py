@@ -84,7 +84,11 @@ def _read(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType)
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw snapshot feed with its declared all-text schema."""
+    """The raw snapshot feed with its declared all-text schema; a file without a required column
+    raises, since reading it by that schema would pass the column off as NULL."""
+    present = set(spark.read.parquet(table_path(tables_dir, FEED_TABLE)).columns)
+    if missing := [c for c in TYPED_COLUMNS if c not in present]:
+        raise ValueError(f"feed file lacks required columns {missing}")
     return _read(spark, tables_dir, FEED_TABLE, FEED_SCHEMA)
 
 

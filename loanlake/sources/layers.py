@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 
 from loanlake.operators.labels import GOLD_COLUMNS
 from loanlake.session import make_folder, path_exists
+from loanlake.params import LabelDefinition
+from loanlake.sources.csv_text import read_csv, write_csv
 from loanlake.sources.feed import FEED_SCHEMA
 
 SILVER_SCHEMA = T.StructType(
@@ -98,13 +100,10 @@ BRONZE = Layer("bronze", tuple(FEED_SCHEMA.fieldNames()), FEED_SCHEMA, ("snapsho
 SILVER = Layer("silver", tuple(SILVER_SCHEMA.fieldNames()), SILVER_SCHEMA, ("snapshot_date",))
 GOLD = Layer("gold", GOLD_COLUMNS, GOLD_SCHEMA, ("label_def", "snapshot_date"))
 
-# Marker of NULL in CSV exports, distinct from an empty value.
-CSV_NULL = "\\N"
 # Concurrent Spark jobs used to write empty partitions; each is a tiny job.
 _EMPTY_WRITERS = 8
-# Up to this many partitions, rows per partition are counted while they are written; longer
-# partition lists are counted by a separate aggregation first.
-MAX_OBSERVED_PARTITIONS = 100
+# Row count of a record made when a write starts; its end record holds the rows.
+STARTED = -1
 
 
 def _part_value(v) -> str:
@@ -131,36 +130,27 @@ class LayerStore:
         return f"{self.layer_root(layer)}/{parts}"
 
     # -- writing -----------------------------------------------------------------------
-    def write(
-        self,
-        layer: Layer,
-        rows: DataFrame,
-        partitions: list[tuple],
-        rebalance: bool = False,
-        counts: dict[tuple, int] | None = None,
-    ) -> dict[tuple, int]:
-        """Replace exactly ``partitions`` of ``layer`` with ``rows``.
+    def write(self, layer: Layer, rows: DataFrame, partitions: list[tuple], rebalance: bool = False) -> dict[tuple, int]:
+        """Replace exactly ``partitions`` of ``layer`` with ``rows``; returns the rows of each.
 
         ``rows`` must carry the layer's columns including its partition columns, and may
         only hold rows of the listed partitions. With ``rebalance`` the rows are first
         redistributed by partition value into tasks of the advisory size (adaptive execution
         splits large partitions and merges small ones), so a small or shuffled result is
-        not written as one file per task and partition. ``counts`` may give the rows per
-        partition when the caller already knows them (silver has exactly the rows of its
-        bronze partitions), which saves the counting pass. Returns the recorded counts.
+        not written as one file per task and partition. Which partitions received rows is
+        observed while they are written; those are then counted from the written files'
+        metadata. The log has a record from the start of the write and one from its end.
         """
         partitions = list(dict.fromkeys(partitions))
         if not partitions:
             return {}
-        if counts is None and len(partitions) > MAX_OBSERVED_PARTITIONS:
-            counts = self._count(layer, rows, partitions)
+        self._record_counts(layer, partitions, dict.fromkeys(partitions, STARTED))
         out = rows.select(*layer.read_schema().fieldNames())
         if rebalance:
             out = out.hint("rebalance", *layer.partition_cols)
-        observation = None
-        if counts is None:
-            observation = Observation(f"{layer.name}_rows_{uuid.uuid4().hex}")
-            out = out.observe(observation, *self._partition_counters(layer, partitions))
+        observation = Observation(f"{layer.name}_partitions_{uuid.uuid4().hex}")
+        key = F.concat_ws("/", *[F.col(c).cast("string") for c in layer.partition_cols])
+        out = out.observe(observation, F.collect_set(key).alias("written"))
         sc = self.spark.sparkContext
         sc.setJobDescription(f"loanlake: write {layer.name} ({len(partitions)} partitions) under {self.root}")
         try:
@@ -172,43 +162,17 @@ class LayerStore:
             )
         finally:
             sc.setJobDescription(None)
-        if observation is not None:
-            counts = self._observed_counts(layer, partitions, observation.get)
-        self._write_empty(layer, [p for p in partitions if counts.get(p, 0) == 0])
+        written = set(observation.get["written"])
+        by_key = {"/".join(_part_value(v) for v in values): values for values in partitions}
+        if stray := sorted(written - set(by_key)):
+            raise ValueError(f"rows fall outside the requested {layer.name} partitions: {stray[:5]}")
+        self._write_empty(layer, [values for k, values in by_key.items() if k not in written])
+        filled = [by_key[k] for k in written]
+        counted = self.read(layer, filled).groupBy(*layer.partition_cols).count().collect() if filled else []
+        counts = dict.fromkeys(partitions, 0) | {tuple(r[c] for c in layer.partition_cols): int(r["count"]) for r in counted}
         self._record_counts(layer, partitions, counts)
-        return {p: counts.get(p, 0) for p in partitions}
-
-    @staticmethod
-    def _partition_counters(layer: Layer, partitions: list[tuple]) -> list:
-        """One conditional count per requested partition plus the total, evaluated while
-        the rows are written (after any rebalance, so in the writing stage itself)."""
-        counters = [F.count(F.lit(1)).alias("all_rows")]
-        for i, values in enumerate(partitions):
-            match = None
-            for c, v in zip(layer.partition_cols, values):
-                cond = F.col(c) == F.lit(v)
-                match = cond if match is None else match & cond
-            counters.append(F.count_if(match).alias(f"p{i}"))
-        return counters
-
-    @staticmethod
-    def _observed_counts(layer: Layer, partitions: list[tuple], metrics: dict) -> dict[tuple, int]:
-        counts = {values: int(metrics[f"p{i}"]) for i, values in enumerate(partitions)}
-        if sum(counts.values()) != int(metrics["all_rows"]):
-            raise ValueError(f"rows fall outside the requested {layer.name} partitions")
         return counts
 
-    def _count(self, layer: Layer, rows: DataFrame, partitions: list[tuple]) -> dict[tuple, int]:
-        """Rows per partition, from a column-pruned aggregate of the input; the result has
-        at most one row per requested partition."""
-        counted = rows.groupBy(*layer.partition_cols).count().collect()
-        wanted = set(partitions)
-        found = {tuple(r[c] for c in layer.partition_cols): int(r["count"]) for r in counted}
-        stray = [k for k in found if k not in wanted]
-        if stray:
-            raise ValueError(f"rows fall outside the requested {layer.name} partitions: {stray[:5]}")
-        return found
-
     def _write_empty(self, layer: Layer, partitions: list[tuple]) -> None:
         """Leave the listed partitions with no rows.
 
@@ -277,31 +241,14 @@ class LayerStore:
     def export_csv(self, layer: Layer, partitions: list[tuple], target: str) -> None:
         """Write the listed partitions as CSV files with a header, partitioned as stored.
 
-        Text is written exactly: surrounding spaces are kept and NULL is written as ``\\N``
-        so it stays apart from an empty value. ``read_csv_export`` reads it back.
+        Text is written exactly, with its spaces, quotes and line breaks, and NULL stays apart
+        from an empty value and from the text that marks it. ``read_csv_export`` reads it back.
         """
-        (
-            self.read(layer, partitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", CSV_NULL)
-            .partitionBy(*layer.partition_cols)
-            .csv(target)
-        )
+        write_csv(self.read(layer, partitions), target, layer.partition_cols)
 
     def read_csv_export(self, layer: Layer, target: str) -> DataFrame:
-        df = (
-            self.spark.read.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", CSV_NULL)
-            .schema(layer.read_schema())
-            .csv(target)
-        )
-        return df.select(*layer.columns)
+        """The rows of a CSV export, equal to those exported."""
+        return read_csv(self.spark, target, layer.read_schema()).select(*layer.columns)
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every built layer (and the row-count log) as a temporary view named
@@ -319,19 +266,24 @@ class LayerStore:
 
     def row_counts(self) -> DataFrame:
         """Latest recorded row count per layer, definition and month."""
-        log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root)
+        log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root).where(F.col("row_count") != STARTED)
         latest = log.groupBy("layer", "label_def", "snapshot_date").agg(
             F.max_by(F.struct("row_count", "run_id"), F.struct("recorded_ns", "run_id")).alias("last")
         )
         return latest.select("layer", "label_def", "snapshot_date", F.col("last.row_count").alias("row_count"))
 
-    def completed(self) -> set[tuple]:
-        """(layer, label_def, month) of every partition with a row-count record."""
+    def completed(self) -> dict[tuple, int]:
+        """When each (layer, label_def, month) was last written to the end, in nanoseconds, leaving
+        out those whose latest write has only started."""
         if not self.has_counts():
-            return set()
+            return {}
         log = self.spark.read.schema(ROW_COUNT_SCHEMA).parquet(self.counts_root)
-        rows = log.select("layer", "label_def", "snapshot_date").distinct().collect()
-        return {(r["layer"], r["label_def"], r["snapshot_date"]) for r in rows}
+        last = log.groupBy("layer", "label_def", "snapshot_date").agg(F.max(F.struct("recorded_ns", "row_count")).alias("last")).collect()
+        return {(r["layer"], r["label_def"], r["snapshot_date"]): r["last"]["recorded_ns"] for r in last if r["last"]["row_count"] != STARTED}
+
+    def definitions(self) -> list[LabelDefinition]:
+        """The label definitions that the gold layer holds."""
+        return [LabelDefinition.named(d) for d in sorted({d for layer, d, _ in self.completed() if layer == GOLD.name})]
 
     def has_counts(self) -> bool:
         return path_exists(self.spark, self.counts_root)
