@@ -21,7 +21,7 @@ from loanlake.llm.words import Texts, mix, prefix_sums, signed, span_hash, texts
 
 SPAN, GRAM = 100, 20
 #: Slots of the filter that picks the runs whose strings are compared one by one.
-FILTER_SLOTS = 1 << 22
+FILTER_SLOTS = 1 << 25
 
 
 def _over(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
