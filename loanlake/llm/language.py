@@ -75,7 +75,8 @@ def fit(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, table_
     usable = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
-    sample = usable.select("doc_id", "text", "lang").join(chosen.select("doc_id"), "doc_id", "left_semi")
+    # A fixed number of ids for each language is small enough to broadcast, so no text is shuffled.
+    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     counts = (
         sample.select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
