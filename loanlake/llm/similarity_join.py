@@ -49,10 +49,17 @@ def shingle_sets(t: Texts) -> list[np.ndarray]:
     return found
 
 
+def _outlines(sets: list[np.ndarray]) -> np.ndarray:
+    """256 bits for each set, as four integers: whether the number of shingles in each slot is odd."""
+    slot = (np.concatenate(sets) >> np.uint64(56)).astype(np.int64) + 256 * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    odd = np.bincount(slot, minlength=256 * len(sets)).reshape(-1, 256) & 1
+    return np.packbits(odd.astype(bool), axis=1).view(np.int64)
+
+
 def _describe(batches):
-    """Set size and two checksums per document; at a task's end its counts of shingles."""
+    """Set size, two checksums and an outline per document; at a task's end its counts of shingles."""
     counts = np.zeros(COUNTERS, np.int64)
-    names = ["doc_id", "size", "sum", "mixed", "counts"]
+    names = ["doc_id", "size", "sum", "mixed", "outline", "counts"]
     kind = pa.int64()
     for batch in batches:
         kind = batch.schema.field("doc_id").type
@@ -62,11 +69,11 @@ def _describe(batches):
             size = np.array([len(s) for s in sets])
             sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (lambda s: s, lambda s: mix(s + np.uint64(1)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), pa.nulls(len(sets), pa.binary())], names
+                [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(_outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
             )
     if counts.any():
         row = pa.array([counts.astype(np.int32).tobytes()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, pa.int64()) for _ in range(3)), row], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.list_(pa.int64())), row], names)
 
 
 def _add_up(rows):
@@ -110,15 +117,37 @@ def _may_link(size: str, at: str, other_size: str, other_at: str) -> Column:
     return (100 + PERCENT) * most >= PERCENT * (F.col(size) + F.col(other_size))
 
 
+def _split_keys(postings: DataFrame) -> DataFrame:
+    """Postings (key, size, at) with the ``part`` of their key, without those alone in theirs.
+
+    By ``_may_link`` a document's place under a key bounds the size of its partners there. In order of
+    size a new part begins where no earlier document reaches that far, so no link crosses parts."""
+    by_size = Window.partitionBy("key").orderBy("size", "doc_id")
+    reach = (100 + PERCENT) * (F.col("size") - F.col("at")) - PERCENT * F.col("size")
+    earlier = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    marked = postings.withColumn("begins", F.coalesce(earlier < PERCENT * F.col("size"), F.lit(True)))
+    part = F.sum(F.col("begins").cast("int")).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("part", part).withColumn("ends", F.lead("begins", 1, True).over(by_size)).where("NOT (begins AND ends)").drop("begins", "ends")
+
+
 def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_SLOTS))
 
 
-def _verify(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar_outlines(pairs: DataFrame, sized: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose outlines allow a link: each bit in which two outlines differ stands for
+    at least one shingle that only one of the sets has, and linked sets have few of these."""
+    a, b = (sized.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("outline").alias(f"{x}_outline")) for x in "ab")
+    differing = sum((F.bit_count(F.col("a_outline")[i].bitwiseXOR(F.col("b_outline")[i])) for i in range(4)), F.lit(0))
+    return pairs.join(a, "a").join(b, "b").where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+
+
+def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are alike enough.
 
     Sets are worked out again for the documents in question alone. A filter of fixed size picks them
     where the texts are read, so no text is shuffled; the joins drop what it lets through too much."""
+    pairs = keep(_similar_outlines(pairs, sized))
     slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot"))
     packed = documents.sparkSession.sparkContext.broadcast(slot_filter(slots, FILTER_SLOTS))
 
@@ -148,13 +177,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
-    described = keep(documents.mapInArrow(_describe, f"doc_id {kind}, size long, sum long, mixed long, counts binary"))
+    described = keep(documents.mapInArrow(_describe, f"doc_id {kind}, size long, sum long, mixed long, outline array<long>, counts binary"))
     counters = described.where("counts IS NOT NULL").select("counts")
     partial = counters.repartition(8).mapInArrow(_add_up, "counts binary").collect()
     counts = spark.sparkContext.broadcast(sum((np.frombuffer(r.counts, np.int64) for r in partial), np.zeros(COUNTERS, np.int64)))
 
     # Documents with equal sets are one class, named after its least document.
-    sized = described.where("counts IS NULL").select("doc_id", "size", "sum", "mixed")
+    sized = described.where("counts IS NULL").select("doc_id", "size", "sum", "mixed", "outline")
     classes = sized.where("size > 0").groupBy("size", "sum", "mixed").agg(F.min("doc_id").alias("first"))
 
     usual = counts.value.mean()  # with its chance fluctuations
@@ -169,14 +198,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     firsts = classes.where("size >= 10").select(F.col("first").alias("doc_id"))
     prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int>>").where("size >= 10").join(firsts, "doc_id", "left_semi")
     postings = prefixes.select("doc_id", "size", F.inline("keys"))
-    same = Window.partitionBy("key")
-    several = postings.withColumn("head", F.min("doc_id").over(same)).withColumn("tail", F.max("doc_id").over(same)).where("head < tail").drop("tail")
-    shared = keep(several)
+    shared = keep(_split_keys(postings).withColumn("head", F.min("doc_id").over(Window.partitionBy("key", "part"))).withColumn("key", F.xxhash64("key", "part")).drop("part"))
     # Each document with the least one of each of its keys.
     heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("at").alias("head_at"))
     stars = shared.where("doc_id > head").join(heads, "key").where(_may_link("size", "at", "head_size", "head_at"))
     stars = keep(stars.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = _verify(documents, stars)
+    links = _verify(documents, stars, sized)
     joined = components(links)
 
     # What is left: pairs with a common key in different components. All but one of a pair's documents
@@ -189,7 +216,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link("size", "at", "x_size", "x_at"))
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     )
-    joined = components(links.union(_verify(documents, keep(across))))
+    joined = components(links.union(_verify(documents, across, sized)))
 
     members = sized.join(classes, ["size", "sum", "mixed"], "left").join(joined, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
