@@ -17,9 +17,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from loanlake.params import LabelDefinition
-from loanlake.plans import analysis, approx, batches, definitions, medallion, portfolio, quality, requests
+from loanlake.plans import analysis, approx, batches, definitions, history, medallion, portfolio, quality, requests
 
-MODULES = (medallion, analysis, portfolio, quality, definitions, batches, requests, approx)
+MODULES = (medallion, analysis, portfolio, quality, definitions, batches, requests, approx, history)
 
 
 def available_jobs() -> dict:

@@ -247,6 +247,16 @@ SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num, loan_amt,
 FROM ranked WHERE rn = 1
 """
 
+# Latest versions whose arrears are not last month's plus the amount due less the amount paid.
+ARREARS_CONTINUITY_CHECK_SQL = _KEYED + """
+, a AS (SELECT loan_id, k, try_cast(trim(due_amt) AS DOUBLE) AS due, try_cast(trim(paid_amt) AS DOUBLE) AS paid, try_cast(trim(overdue_amt) AS DOUBLE) AS overdue
+        FROM ranked WHERE rn = 1 AND day(k) = 1 AND k BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'),
+c AS (SELECT a.loan_id, a.k AS snapshot_date, p.overdue + a.due - a.paid AS expected_overdue, a.overdue AS overdue_amt
+      FROM a JOIN a p ON p.loan_id = a.loan_id AND p.k = a.k - INTERVAL 1 MONTH)
+SELECT *, overdue_amt - expected_overdue AS difference FROM c
+WHERE isfinite(expected_overdue) AND isfinite(overdue_amt) AND abs(overdue_amt - expected_overdue) > 0.005
+"""
+
 
 def _as_of_statement(statement: str, as_of: str = "2024-06-30 00:00:00+00") -> str:
     """A silver-based statement evaluated over the feed rows extracted by ``as_of``."""

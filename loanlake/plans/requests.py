@@ -65,7 +65,8 @@ def validate_requests(requests: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def runnable_work(requests: DataFrame, definitions: DataFrame) -> DataFrame:
     """(request_id, layer, snapshot_date, label_def) for every layer and month of every
-    request that can run: dates parse, bounds are in order and gold has a known definition.
+    request that can run: dates parse and bounds are in order. Without a known definition only
+    gold is skipped.
     A repeated request runs once."""
     defs = definitions.select(
         F.col("def_id").alias("known_def"),
@@ -79,7 +80,6 @@ def runnable_work(requests: DataFrame, definitions: DataFrame) -> DataFrame:
         & F.col("end").isNotNull()
         & (F.trunc("start", "month") <= F.col("end"))
         & F.col("layer").isin("bronze", "silver", "gold", "all")
-        & ~(F.col("layer").isin("gold", "all") & F.col("known_def").isNull())
     )
     layers = F.when(F.col("layer") == "all", F.array(*[F.lit(x) for x in LAYER_ORDER])).otherwise(F.array(F.col("layer")))
     return (
@@ -93,6 +93,7 @@ def runnable_work(requests: DataFrame, definitions: DataFrame) -> DataFrame:
             F.when(F.col("layer") == "gold", F.col("dpd")).alias("dpd"),
             F.when(F.col("layer") == "gold", F.col("mob")).alias("mob"),
         )
+        .where("layer != 'gold' OR label_def IS NOT NULL")
         .distinct()
     )
 
@@ -188,13 +189,14 @@ BACKFILL_REQUEST_RUNS_SQL = with_silver(
     p AS (SELECT r.request_id, r.layer, d.dpd, d.mob,
                  {_DASH_DATE.format(c='trim(r.start_date)')} AS s, {_DASH_DATE.format(c='trim(r.end_date)')} AS e
           FROM r LEFT JOIN label_definitions d ON d.def_id = r.def_id
-          WHERE r.layer IN ('bronze', 'silver', 'gold', 'all') AND NOT (r.layer IN ('gold', 'all') AND d.def_id IS NULL)),
+          WHERE r.layer IN ('bronze', 'silver', 'gold', 'all')),
     ok AS (SELECT * FROM p WHERE s IS NOT NULL AND e IS NOT NULL AND date_trunc('month', s) <= e),
     lm AS (SELECT request_id, l.layer, dpd, mob, CAST(m AS DATE) AS snapshot_date
            FROM ok, LATERAL (SELECT unnest(range(date_trunc('month', s), e + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS m),
                 LATERAL (SELECT unnest(CASE WHEN ok.layer = 'all' THEN ['bronze', 'silver', 'gold'] ELSE [ok.layer] END) AS layer) l),
     work AS (SELECT DISTINCT request_id, layer, snapshot_date,
-                    CASE WHEN layer = 'gold' THEN dpd END AS dpd, CASE WHEN layer = 'gold' THEN mob END AS mob FROM lm),
+                    CASE WHEN layer = 'gold' THEN dpd END AS dpd, CASE WHEN layer = 'gold' THEN mob END AS mob FROM lm
+             WHERE layer != 'gold' OR dpd IS NOT NULL),
     months AS (SELECT snapshot_date, count(*) AS n FROM silver GROUP BY snapshot_date)
     SELECT w.request_id, w.layer, w.snapshot_date,
            CASE WHEN w.layer = 'gold' THEN w.dpd || 'dpd_' || w.mob || 'mob' END AS label_def,
