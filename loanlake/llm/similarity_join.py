@@ -1,8 +1,8 @@
-"""Documents with nearly the same word 3-grams, by token-combination prefixes.
+"""Documents with nearly the same word n-grams, by token-combination prefixes.
 
 A document is the set of its distinct shingles. Documents with equal sets are one class and compared
-once. For the others shingles are put in one global order, rare ones first. Two sets that are at least
-90 % alike share two shingles or more near the front of that order, in prefixes two longer than the
+once. For the others shingles are put in one global order, rare ones first. Two sets that are alike
+enough share two shingles or more near the front of that order, in prefixes two longer than the
 number a set may lack. So each rare shingle of a prefix is an index key by itself, while frequent
 ones, whose lists would be long, are keys only in pairs. Documents with a common key are candidates,
 verified on their whole sets.
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.components import components
 from loanlake.llm.shared import keep, read_table, slot_filter
-from loanlake.llm.words import NON_SPACE, Texts, grams, lists, mix, signed, texts, words
+from loanlake.llm.words import NON_SPACE, Texts, Words, grams, lists, mix, signed, texts, words
 
+#: Words in a shingle, unless asked otherwise.
 SHINGLE = 3
-#: Two sets link when their intersection is at least this percentage of their union.
+#: Two sets link when their intersection is at least this percentage of their union, unless asked otherwise.
 PERCENT = 90
 #: Counters of shingles' frequencies, shared by shingles of equal hash: a table of fixed size.
 COUNTERS = 1 << 18
@@ -35,20 +36,25 @@ FREQUENT_SHARE = 200
 FILTER_SLOTS = 1 << 22
 
 
-def shingle_sets(t: Texts) -> list[np.ndarray]:
-    """The distinct shingle hashes of each text, sorted; all its words as one if they are fewer than three."""
+def shingle_sets(t: Texts, shingle: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text, sorted; all its words as one if they are too few for a shingle."""
     w = words(t, NON_SPACE)
-    gram, _ = grams(w, SHINGLE)
+    gram, _ = grams(w, shingle)
     found = []
     for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist()):
-        if b - a >= SHINGLE:
-            s = np.sort(gram[a : b - SHINGLE + 1])
+        if b - a >= shingle:
+            s = np.sort(gram[a : b - shingle + 1])
             found.append(s[np.append(True, s[1:] != s[:-1])])
         else:
-            found.append(mix(w.hashes[a:b].sum(keepdims=True) * np.uint64(3) + w.hashes[a : a + 1]) if b > a else w.hashes[:0])
+            found.append(grams(Words(w.hashes[a:b], np.array([0, b - a])), b - a)[0] if b > a else w.hashes[:0])
     return found
 
 
+def least_size(percent: int) -> int:
+    """The size from which a set can link with another than its equal: with itself and one shingle more."""
+    return -(-percent // (100 - percent))
+
+
 def _outlines(sets: list[np.ndarray]) -> np.ndarray:
     """256 bits for each set, as four integers: whether the number of shingles in each slot is odd."""
     slot = (np.concatenate(sets) >> np.uint64(56)).astype(np.int64) + 256 * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -56,24 +62,28 @@ def _outlines(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(odd.astype(bool), axis=1).view(np.int64)
 
 
-def _describe(batches):
+def _describe(shingle: int):
     """Set size, two checksums and an outline per document; at a task's end its counts of shingles."""
-    counts = np.zeros(COUNTERS, np.int64)
-    names = ["doc_id", "size", "sum", "mixed", "outline", "counts"]
-    kind = pa.int64()
-    for batch in batches:
-        kind = batch.schema.field("doc_id").type
-        for t in texts(batch.column("text")):
-            sets = shingle_sets(t)
-            counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-            size = np.array([len(s) for s in sets])
-            sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (lambda s: s, lambda s: mix(s + np.uint64(1)))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(_outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
-            )
-    if counts.any():
-        row = pa.array([counts.astype(np.int32).tobytes()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.list_(pa.int64())), row], names)
+
+    def run(batches):
+        counts = np.zeros(COUNTERS, np.int64)
+        names = ["doc_id", "size", "sum", "mixed", "outline", "counts"]
+        kind = pa.int64()
+        for batch in batches:
+            kind = batch.schema.field("doc_id").type
+            for t in texts(batch.column("text")):
+                sets = shingle_sets(t, shingle)
+                counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+                size = np.array([len(s) for s in sets])
+                sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (lambda s: s, lambda s: mix(s + np.uint64(1)))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(_outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
+                )
+        if counts.any():
+            row = pa.array([counts.astype(np.int32).tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.list_(pa.int64())), row], names)
+
+    return run
 
 
 def _add_up(rows):
@@ -85,18 +95,18 @@ def _add_up(rows):
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
 
-def _keys(t: Texts, counts: np.ndarray, limit: float) -> tuple[pa.Array, np.ndarray]:
+def _keys(t: Texts, counts: np.ndarray, limit: float, shingle: int, percent: int) -> tuple[pa.Array, np.ndarray]:
     """Index keys of each text's prefix, and its set size. ``at`` is the number of shingles before
-    the key's first. Sets of fewer than ten shingles link with equal ones only and need no keys."""
+    the key's first. Sets below the least size link with equal ones only and need no keys."""
     found, places, sizes, numbers = [], [], [], []
-    for s in shingle_sets(t):
+    for s in shingle_sets(t, shingle):
         sizes.append(len(s))
-        if len(s) < 10:
+        if len(s) < least_size(percent):
             numbers.append(0)
             continue
         count = np.minimum(counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)], (1 << 24) - 1).astype(np.uint64)
         ranked = count << np.uint64(40) | s >> np.uint64(24)  # by count, then by hash
-        length = len(s) - -(-PERCENT * len(s) // 100) + 2
+        length = len(s) - -(-percent * len(s) // 100) + 2
         ranked = np.sort(np.partition(ranked, length - 1)[:length])
         frequent = ranked >> np.uint64(40) > limit
         rare, often = ranked[~frequent], ranked[frequent]
@@ -110,22 +120,22 @@ def _keys(t: Texts, counts: np.ndarray, limit: float) -> tuple[pa.Array, np.ndar
     return lists(pa.StructArray.from_arrays(columns, ["key", "at"]), np.array(numbers)), np.array(sizes)
 
 
-def _may_link(size: str, at: str, other_size: str, other_at: str) -> Column:
+def _may_link(percent: int, size: str, at: str, other_size: str, other_at: str) -> Column:
     """Whether two sets whose first common key has these places can be alike enough: what stands before
     it is in one of them only. Linked sets pass at their first common key, which is all they need."""
     most = F.least(F.col(size) - F.col(at), F.col(other_size) - F.col(other_at))
-    return (100 + PERCENT) * most >= PERCENT * (F.col(size) + F.col(other_size))
+    return (100 + percent) * most >= percent * (F.col(size) + F.col(other_size))
 
 
-def _split_keys(postings: DataFrame) -> DataFrame:
+def _split_keys(postings: DataFrame, percent: int) -> DataFrame:
     """Postings (key, size, at) with the ``part`` of their key, without those alone in theirs.
 
     By ``_may_link`` a document's place under a key bounds the size of its partners there. In order of
     size a new part begins where no earlier document reaches that far, so no link crosses parts."""
     by_size = Window.partitionBy("key").orderBy("size", "doc_id")
-    reach = (100 + PERCENT) * (F.col("size") - F.col("at")) - PERCENT * F.col("size")
+    reach = (100 + percent) * (F.col("size") - F.col("at")) - percent * F.col("size")
     earlier = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    marked = postings.withColumn("begins", F.coalesce(earlier < PERCENT * F.col("size"), F.lit(True)))
+    marked = postings.withColumn("begins", F.coalesce(earlier < percent * F.col("size"), F.lit(True)))
     part = F.sum(F.col("begins").cast("int")).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
     return marked.withColumn("part", part).withColumn("ends", F.lead("begins", 1, True).over(by_size)).where("NOT (begins AND ends)").drop("begins", "ends")
 
@@ -134,20 +144,20 @@ def _slot(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_SLOTS))
 
 
-def _similar_outlines(pairs: DataFrame, sized: DataFrame) -> DataFrame:
+def _similar_outlines(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose outlines allow a link: each bit in which two outlines differ stands for
     at least one shingle that only one of the sets has, and linked sets have few of these."""
     a, b = (sized.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("outline").alias(f"{x}_outline")) for x in "ab")
     differing = sum((F.bit_count(F.col("a_outline")[i].bitwiseXOR(F.col("b_outline")[i])) for i in range(4)), F.lit(0))
-    return pairs.join(a, "a").join(b, "b").where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where((100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
-def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame) -> DataFrame:
+def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are alike enough.
 
     Sets are worked out again for the documents in question alone. A filter of fixed size picks them
     where the texts are read, so no text is shuffled; the joins drop what it lets through too much."""
-    pairs = keep(_similar_outlines(pairs, sized))
+    pairs = keep(_similar_outlines(pairs, sized, percent))
     slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot"))
     packed = documents.sparkSession.sparkContext.broadcast(slot_filter(slots, FILTER_SLOTS))
 
@@ -156,7 +166,7 @@ def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame) -> DataFra
         for batch in batches:
             batch = batch.filter(pa.array(flags[batch.column("slot").to_numpy()]))
             for t in texts(batch.column("text")):
-                sets = shingle_sets(t)
+                sets = shingle_sets(t, shingle)
                 shingles = lists(pa.array(signed(np.concatenate(sets))), np.array([len(s) for s in sets]))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(t.rows.start, len(sets)), shingles], ["doc_id", "shingles"])
 
@@ -164,20 +174,23 @@ def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame) -> DataFra
     sets = keep(documents.select("doc_id", "text", _slot("doc_id").alias("slot")).mapInArrow(run, f"doc_id {kind}, shingles array<long>"))
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return keep(both.where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    return keep(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
-    """Groups of similar documents (doc_id, text), by links between word 3-gram sets.
+def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """Groups of similar documents (doc_id, text), by links between their sets of ``shingle`` words in a row.
 
-    Returns doc_id, n_shingles and component_id, the least doc_id that links lead to, for every
-    document. Texts without words, null ones too, have an empty set and link with nothing; a text of
-    one or two words is one shingle.
+    Two sets link when they have at least ``percent`` (51 to 99) of their union in common. Returns
+    doc_id, n_shingles and component_id, the least doc_id that links lead to, for every document.
+    Texts without words, null ones too, have an empty set and link with nothing; a text of fewer
+    words than a shingle has is one shingle.
     """
+    if not 50 < percent < 100:  # below, sets may link that have one shingle in common, and no pair
+        raise ValueError(f"percent must be from 51 to 99, not {percent}")
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
-    described = keep(documents.mapInArrow(_describe, f"doc_id {kind}, size long, sum long, mixed long, outline array<long>, counts binary"))
+    described = keep(documents.mapInArrow(_describe(shingle), f"doc_id {kind}, size long, sum long, mixed long, outline array<long>, counts binary"))
     counters = described.where("counts IS NOT NULL").select("counts")
     partial = counters.repartition(8).mapInArrow(_add_up, "counts binary").collect()
     counts = spark.sparkContext.broadcast(sum((np.frombuffer(r.counts, np.int64) for r in partial), np.zeros(COUNTERS, np.int64)))
@@ -192,18 +205,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     def index(batches):
         for batch in batches:
             for t in texts(batch.column("text")):
-                keys, sizes = _keys(t, counts.value, limit)
+                keys, sizes = _keys(t, counts.value, limit, shingle, percent)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(t.rows.start, len(keys)), pa.array(sizes), keys], ["doc_id", "size", "keys"])
 
-    firsts = classes.where("size >= 10").select(F.col("first").alias("doc_id"))
-    prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int>>").where("size >= 10").join(firsts, "doc_id", "left_semi")
+    firsts = classes.where(F.col("size") >= least_size(percent)).select(F.col("first").alias("doc_id"))
+    prefixes = documents.mapInArrow(index, f"doc_id {kind}, size long, keys array<struct<key: long, at: int>>").where(F.col("size") >= least_size(percent)).join(firsts, "doc_id", "left_semi")
     postings = prefixes.select("doc_id", "size", F.inline("keys"))
-    shared = keep(_split_keys(postings).withColumn("head", F.min("doc_id").over(Window.partitionBy("key", "part"))).withColumn("key", F.xxhash64("key", "part")).drop("part"))
+    shared = keep(_split_keys(postings, percent).withColumn("head", F.min("doc_id").over(Window.partitionBy("key", "part"))).withColumn("key", F.xxhash64("key", "part")).drop("part"))
     # Each document with the least one of each of its keys.
     heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("at").alias("head_at"))
-    stars = shared.where("doc_id > head").join(heads, "key").where(_may_link("size", "at", "head_size", "head_at"))
+    stars = shared.where("doc_id > head").join(heads, "key").where(_may_link(percent, "size", "at", "head_size", "head_at"))
     stars = keep(stars.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = _verify(documents, stars, sized)
+    links = _verify(documents, stars, sized, shingle, percent)
     joined = components(links)
 
     # What is left: pairs with a common key in different components. All but one of a pair's documents
@@ -213,10 +226,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     open_keys = keep(placed.join(largest, "key"))
     few = open_keys.where("component != main").select("key", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("at").alias("x_at"), F.col("component").alias("x_component"))
     across = (
-        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link("size", "at", "x_size", "x_at"))
+        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link(percent, "size", "at", "x_size", "x_at"))
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     )
-    joined = components(links.union(_verify(documents, across, sized)))
+    joined = components(links.union(_verify(documents, across, sized, shingle, percent)))
 
     members = sized.join(classes, ["size", "sum", "mixed"], "left").join(joined, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))

@@ -57,18 +57,25 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_similar_groups(documents, texts):
+@pytest.mark.parametrize("shingle, percent", [(3, 90), (5, 80)])
+def test_similar_groups(spark, texts, shingle, percent):
+    # Short texts with one word more or fewer, at the bounds from which unequal sets can link; the
+    # last ones have the same words in another order.
+    short = prose(4, 40).split()
+    sizes = [(20 * n + extra, " ".join(short[n : 2 * n + extra])) for n in range(3, 15) for extra in (0, 1)]
+    texts = texts | {100 + i: t for i, t in sizes} | {900: "a b c d", 901: "a c b d"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
-        sets[i] = {tuple(w[a : a + 3]) for a in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} - {()}
+        sets[i] = {tuple(w[a : a + shingle]) for a in range(len(w) - shingle + 1)} if len(w) >= shingle else {tuple(w)} - {()}
     group = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = rows(similarity_join.similar_groups(documents))
+    found = rows(similarity_join.similar_groups(documents, shingle, percent))
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
