@@ -5,6 +5,9 @@ starts are gathered into runs that end where the smallest hash of the short gram
 changes. That depends on the bytes alone, so copies of a passage are cut alike. A run with
 the same bytes as an earlier one is repeated as a whole. What is left are the runs at the edges of
 repeated passages, which agree with others in part; only of these are the single strings compared.
+
+A row that is given twice does not repeat itself: equal rows count as one document, and each comes back
+with the same bytes removed. Different texts under one id are told apart by ``copy``, a hash of the text.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from loanlake.llm.words import Texts, mix, prefix_sums, signed, span_hash, texts
 SPAN, GRAM = 100, 20
 #: Slots of the filter that picks the runs whose strings are compared one by one.
 FILTER_SLOTS = 1 << 25
+#: Slots of the filter that tells which ids may have several rows.
+ID_SLOTS = 1 << 22
 
 
 def _over(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -61,32 +66,54 @@ def runs(t: Texts) -> tuple[np.ndarray, ...]:
     return owner[first], first, end, least[first], span_hash(sums, first, end), loops
 
 
-_RUN = "gram long, content long, start long, end long, loops boolean"
+_RUN = "copy long, gram long, content long, start long, end long, loops boolean"
+
+
+def _text_hashes(t: Texts) -> np.ndarray:
+    """A hash of each whole text, never 0."""
+    return signed(span_hash(prefix_sums(t.data), t.starts, t.ends) | np.uint64(1))
+
 
+def _copies(t: Texts, ids: np.ndarray, several: np.ndarray) -> np.ndarray:
+    """``copy`` of each text: its hash where the filter ``several`` has its id, else 0, which takes little space."""
+    marked = several[_slots(ids, np.zeros(len(ids), np.int64)) & (ID_SLOTS - 1)]
+    return np.where(marked, _text_hashes(t), 0) if marked.any() else np.zeros(len(ids), np.int64)
 
-def _find_runs(batches):
+
+def _find_runs(packed):
     """Runs of every text. A run whose bytes occur earlier in the same batch is repeated already: it
     comes without ``content``, so a common passage reaches the shuffle once a batch."""
-    for batch in batches:
-        for t in texts(batch.column("text")):
-            ids = batch.column("doc_id").slice(t.rows.start, len(t.starts))
-            rank = np.argsort(np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable"))
-            owner, first, end, gram, content, loops = runs(t)
-            order = np.lexsort((first, rank[owner]))
-            _, original = np.unique(content[order], return_index=True)
-            again = np.ones(len(order), bool)
-            again[order[original]] = False
-            # Neighbouring repeated runs become one.
-            joined = np.zeros(len(order), bool)
-            joined[1:] = again[1:] & again[:-1] & (owner[1:] == owner[:-1])
-            row = np.flatnonzero(~joined)
-            last = np.append(row[1:], len(order))[: len(row)] - 1
-            start = first[row] - t.starts[owner[row]]
-            gram = np.where(again[row], mix(first[row].astype(np.uint64)), gram[row])
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner[row])), pa.array(signed(gram)), pa.array(signed(content[row]), mask=again[row]), pa.array(start), pa.array(end[last] - t.starts[owner[row]]), pa.array(loops[row])],
-                ["doc_id", "gram", "content", "start", "end", "loops"],
-            )
+
+    def run(batches):
+        several = np.unpackbits(packed.value).view(bool)
+        for batch in batches:
+            for t in texts(batch.column("text")):
+                ids = batch.column("doc_id").slice(t.rows.start, len(t.starts))
+                numbers = ids.to_numpy(zero_copy_only=False)
+                copy = _copies(t, numbers, several)
+                by_id = np.lexsort((copy, numbers))
+                rank = np.argsort(by_id)
+                equal = np.zeros(len(rank), bool)  # to a row before it
+                equal[by_id[1:]] = (numbers[by_id[1:]] == numbers[by_id[:-1]]) & (copy[by_id[1:]] == copy[by_id[:-1]])
+                found = runs(t)
+                owner, first, end, gram, content, loops = (x[~equal[found[0]]] for x in found)
+                order = np.lexsort((first, rank[owner]))
+                _, original = np.unique(content[order], return_index=True)
+                again = np.ones(len(order), bool)
+                again[order[original]] = False
+                # Neighbouring repeated runs become one.
+                joined = np.zeros(len(order), bool)
+                joined[1:] = again[1:] & again[:-1] & (owner[1:] == owner[:-1])
+                row = np.flatnonzero(~joined)
+                last = np.append(row[1:], len(order))[: len(row)] - 1
+                start = first[row] - t.starts[owner[row]]
+                gram = np.where(again[row], mix(first[row].astype(np.uint64)), gram[row])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(owner[row])), pa.array(copy[owner[row]]), pa.array(signed(gram)), pa.array(signed(content[row]), mask=again[row]), pa.array(start), pa.array(end[last] - t.starts[owner[row]]), pa.array(loops[row])],
+                    ["doc_id", "copy", "gram", "content", "start", "end", "loops"],
+                )
+
+    return run
 
 
 def _slots(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -98,13 +125,27 @@ def _slots_of(batches):
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(batch.column("doc_id").to_numpy(), batch.column("start").to_numpy())))], ["slot"])
 
 
+def _id_slots(batches):
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(_slots(ids, np.zeros(len(ids), np.int64)) & (ID_SLOTS - 1))], ["slot"])
+
+
 def _compare_strings(batches):
-    """Strings seen before in runs (doc_id, gram, start, bytes) that come ordered by gram, document
+    """Strings seen before in runs (doc_id, copy, gram, start, bytes) that come ordered by gram, document
     and start. Equal strings have equal grams, so only the current gram's strings are remembered."""
-    seen, current = np.zeros(0, np.uint64), None
+    seen, current, before = np.zeros(0, np.uint64), None, None
     for batch in batches:
         if not len(batch):
             continue
+        # Equal rows bring the same run, one after the other.
+        place = np.stack([batch.column(c).fill_null(0).to_numpy().astype(np.int64) for c in ("gram", "doc_id", "copy", "start")])
+        new = np.append(before is None or (place[:, 0] != before).any(), (place[:, 1:] != place[:, :-1]).any(0))
+        before = place[:, -1]
+        if not new.all():
+            batch = batch.filter(pa.array(new | batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)))
+            if not len(batch):
+                continue
         grams, starts = batch.column("gram").to_numpy(), batch.column("start").to_numpy()
         t = next(texts(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string()), 1 << 62))
         sums = prefix_sums(t.data)
@@ -125,57 +166,65 @@ def _compare_strings(batches):
         stops[:-1] &= ~(again[1:] & (owner[1:] == owner[:-1]))
         a, b = np.flatnonzero(begins), np.flatnonzero(stops)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(owner[a])), pa.array(starts[owner[a]] + at[a]), pa.array(starts[owner[b]] + at[b] + SPAN)], ["doc_id", "start", "end"]
+            [*(batch.column(c).take(pa.array(owner[a])) for c in ("doc_id", "copy")), pa.array(starts[owner[a]] + at[a]), pa.array(starts[owner[b]] + at[b] + SPAN)], ["doc_id", "copy", "start", "end"]
         )
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
-    """Byte ranges (doc_id, start, end) of documents (doc_id integer, text) that repeat earlier text.
+    """Byte ranges (doc_id, copy, start, end) of documents (doc_id integer, text) that repeat earlier text.
 
-    Earlier means in a document of smaller id, or before in the same one; ranges may overlap. Strings
-    lie within one text; null texts and those of fewer than SPAN bytes have none."""
+    Earlier means in a document of smaller id, or before in the same one; ranges may overlap. Different
+    texts under one id are ordered by their hash. ``copy`` is that hash, or 0 where the id has one row.
+    Strings lie within one text; null texts and those of fewer than SPAN bytes have none."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
-    found = documents.mapInArrow(_find_runs, f"doc_id {kind}, {_RUN}")
+    ids = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    several = documents.sparkSession.sparkContext.broadcast(slot_filter(ids.mapInArrow(_id_slots, "slot long"), ID_SLOTS))
+    found = documents.mapInArrow(_find_runs(several), f"doc_id {kind}, {_RUN}")
     alike = Window.partitionBy("gram")
+    as_before = lambda c: F.lag(c).over(alike.orderBy("content", "doc_id", "copy", "start")).eqNullSafe(F.col(c))
     marked = (
-        found.withColumn("again", F.col("content").isNull() | F.coalesce(F.lag("content").over(alike.orderBy("content", "doc_id", "start")) == F.col("content"), F.lit(False)))
+        # Of runs that equal rows bring alike the first one tells for all.
+        found.withColumn("again", F.col("content").isNull() | (as_before("content") & ~(as_before("doc_id") & as_before("copy") & as_before("start") & F.col("doc_id").isNotNull())))
         .withColumn("mixed", F.col("loops") | (F.min("content").over(alike) != F.max("content").over(alike)))
-        .where("again OR mixed").select("doc_id", "start", "end", "again")
+        .where("again OR mixed").select("doc_id", "copy", "start", "end", "again")
     )
     marked = keep(marked)
     slots = marked.where("NOT again").select("doc_id", "start").mapInArrow(_slots_of, "slot long")
     packed = documents.sparkSession.sparkContext.broadcast(slot_filter(slots, FILTER_SLOTS))
 
     def partly_alike(batches):
-        flags = np.unpackbits(packed.value).view(bool)
+        flags, of_several = (np.unpackbits(x.value).view(bool) for x in (packed, several))
         for batch in batches:
             for t in texts(batch.column("text")):
                 ids = batch.column("doc_id").slice(t.rows.start, len(t.starts))
+                numbers = ids.to_numpy(zero_copy_only=False)
+                copy = _copies(t, numbers, of_several)
                 owner, first, end, gram, _, _ = runs(t)
                 start = first - t.starts[owner]
-                hit = np.flatnonzero(flags[_slots(ids.to_numpy(zero_copy_only=False)[owner], start)])
+                hit = np.flatnonzero(flags[_slots(numbers[owner], start)])
                 data = memoryview(np.ascontiguousarray(t.data))
                 parts = pa.array([bytes(data[a:b]) for a, b in zip(first[hit].tolist(), end[hit].tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner[hit])), pa.array(signed(gram[hit])), pa.array(start[hit]), parts], ["doc_id", "gram", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner[hit])), pa.array(copy[owner[hit]]), pa.array(signed(gram[hit])), pa.array(start[hit]), parts], ["doc_id", "copy", "gram", "start", "bytes"])
 
-    strings = documents.mapInArrow(partly_alike, f"doc_id {kind}, gram long, start long, bytes binary")
-    edges = strings.repartition("gram").sortWithinPartitions("gram", "doc_id", "start").mapInArrow(_compare_strings, f"doc_id {kind}, start long, end long")
-    return marked.where("again").select("doc_id", "start", "end").union(edges)
+    strings = documents.mapInArrow(partly_alike, f"doc_id {kind}, copy long, gram long, start long, bytes binary")
+    edges = strings.repartition("gram").sortWithinPartitions("gram", "doc_id", "copy", "start").mapInArrow(_compare_strings, f"doc_id {kind}, copy long, start long, end long")
+    return marked.where("again").select("doc_id", "copy", "start", "end").union(edges)
 
 
 def remove_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Documents (doc_id, text) without the bytes in ``ranges`` (doc_id, start, end): n_bytes, n_removed,
+    """Documents (doc_id, text) without the bytes in ``ranges`` (doc_id, copy, start, end): n_bytes, n_removed,
     n_spans (stretches removed) and ``kept``, the remaining bytes, which may split a character."""
 
     def cut(batches):
         for batch in batches:
             rows = []
             for t in texts(batch.column("text")):
-                for i, (a, b) in enumerate(zip(t.starts.tolist(), t.ends.tolist()), t.rows.start):
+                for i, (a, b, copy) in enumerate(zip(t.starts.tolist(), t.ends.tolist(), _text_hashes(t).tolist()), t.rows.start):
                     data, spans = t.data[a:b], batch.column("ranges")[i].values
                     depth = np.zeros(b - a + 1, np.int32)
                     if spans is not None and len(spans):
+                        spans = spans.filter(pa.array(np.isin(spans.field("copy").to_numpy(), (0, copy))))
                         np.add.at(depth, spans.field("start").to_numpy(), 1)
                         np.add.at(depth, spans.field("end").to_numpy(), -1)
                     gone = np.cumsum(depth)[:-1] > 0
@@ -185,7 +234,7 @@ def remove_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    grouped = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    grouped = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("copy", "start", "end")).alias("ranges"))
     return documents.select("doc_id", "text").join(grouped, "doc_id", "left").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

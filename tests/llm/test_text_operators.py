@@ -98,6 +98,16 @@ def test_repeated_strings_are_removed(documents, texts):
         assert found[i].n_removed == sum(gone)
 
 
+def test_rows_given_twice_keep_their_text(spark):
+    one, two, three = prose(20, 60), prose(21, 60), prose(22, 60)
+    given = [(1, one), (2, two + one), (1, one), (3, three), (3, two + " and more"), (2, two + one)]
+    for parts in (1, 6):  # equal rows in one batch, and apart
+        docs = spark.createDataFrame(given, "doc_id long, text string").repartition(parts)
+        found = repeats.remove_ranges(docs, repeats.find_repeats(docs)).collect()
+        kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in found)
+        assert kept == sorted([(1, one), (1, one), (2, two), (2, two), (3, three), (3, " and more")])
+
+
 def test_benchmark_overlaps(spark, documents, texts):
     words = {i: ALNUM.findall((t or "").lower()) for i, t in texts.items()}
     items = {1: " ".join(words[1][20:45]), 2: " ".join(words[4][5:14]), 3: "one two", 4: None, 5: "", 6: "ONE", 7: prose(9, 30)}
