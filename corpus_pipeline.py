@@ -24,8 +24,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of least id from each group of similar documents."""
-    return docs.join(similarity_join.similar_groups(docs).where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """The document of least id from each group whose word 5-grams are at least 80 % alike."""
+    return docs.join(similarity_join.similar_groups(docs, shingle=5, percent=80).where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

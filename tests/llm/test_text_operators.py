@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanlake.llm import bpe, chat, decontamination, language, licences, quality_model, quality_rules, repeats, secrets, similarity_join
 from loanlake.llm.components import components
 
@@ -79,6 +80,13 @@ def test_similar_groups(spark, texts, shingle, percent):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_the_corpus_keeps_one_of_texts_with_two_words_changed(spark):
+    changed = prose(30, 100).split()
+    changed[30] = changed[70] = "other"
+    docs = spark.createDataFrame([(1, prose(30, 100)), (2, " ".join(changed)), (3, prose(31, 100))], "doc_id long, text string")
+    assert set(rows(corpus_pipeline.drop_near_copies(spark, docs, ""))) == {1, 3}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (3, 2)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
