@@ -10,22 +10,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlake.llm import bpe, decontamination, quality_rules, secrets, similarity_join
 from loanlake.llm.shared import read_table
 from loanlake.session import new_workspace
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """What tells rows apart: doc_id, where ids are repeated together with a hash of the whole row."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1")
+    return F.col("doc_id") if unclear.isEmpty() else F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return docs.join(quality_rules.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of least id from each group whose word 5-grams are at least 80 % alike."""
-    return docs.join(similarity_join.similar_groups(docs, shingle=5, percent=80).where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """The document of least id from each group whose word 5-grams are at least 80 % alike.
+
+    Of equal rows one is kept; different texts under one id are documents of their own."""
+    key = _row_key(docs)
+    groups = similarity_join.similar_groups(docs.select(key.alias("doc_id"), "text"), shingle=5, percent=80)
+    firsts = docs.withColumn("row_key", key).join(groups.where("component_id = doc_id").select(F.col("doc_id").alias("row_key")), "row_key", "left_semi")
+    repeated = isinstance(firsts.schema["row_key"].dataType, StructType)
+    return (firsts.dropDuplicates(["row_key"]) if repeated else firsts).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

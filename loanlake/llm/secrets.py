@@ -89,20 +89,23 @@ def _looks_random(table: list[float]):
 
 
 def find_secrets(documents: DataFrame, table: list[float]) -> DataFrame:
-    """Secrets of documents (doc_id, text): doc_id, kind (a place in KINDS), start and end in code
-    points, end exclusive. ``random`` spans that overlap a patterned one are left out. Null and
-    empty texts have none; a secret that occurs again is reported again."""
+    """Secrets of documents (doc_id, text): doc_id, text_hash, kind (a place in KINDS), start and end in
+    code points, end exclusive. ``random`` spans that overlap a patterned one are left out. Null and
+    empty texts have none; a secret that occurs again is reported again, but equal rows report
+    theirs once. ``text_hash`` tells different texts under one id apart."""
     text = F.coalesce("text", F.lit(""))
     parts = []
     for kind, (pattern, group, least) in enumerate(PATTERNS.values()):
         parts.append(_parts(text, kind, pattern, lambda found, p=pattern, g=group, n=least: F.transform(F.regexp_extract_all(text, F.lit(p), F.lit(g)), lambda m: F.length(m) >= n)))
     parts.append(_parts(text, len(PATTERNS), CANDIDATE, _looks_random(table)))
-    matches = documents.select("doc_id", F.inline(F.concat(*parts)))
-    along = Window.partitionBy("doc_id", "kind").orderBy("n")
+    matches = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(F.concat(*parts)))
+    along = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("n")
+    # Equal rows bring every match again, right after the first.
+    matches = matches.withColumn("before", F.lag("n").over(along)).where("before IS NULL OR before != n").drop("before")
     spans = matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(along)).where("hit").select(
-        "doc_id", "kind", (F.col("end") - F.col("size")).alias("start"), "end"
+        "doc_id", "text_hash", "kind", (F.col("end") - F.col("size")).alias("start"), "end"
     )
-    order = Window.partitionBy("doc_id").orderBy("start", "kind")
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "kind")
     patterned = F.col("kind") < len(PATTERNS)
     reached = F.max(F.when(patterned, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     ahead = F.min(F.when(patterned, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing))
@@ -112,16 +115,17 @@ def find_secrets(documents: DataFrame, table: list[float]) -> DataFrame:
 
 def redact(documents: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret's characters replaced by ``mark``; other columns stay."""
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
         secrets.withColumn("from", F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))).where("from < end")
-        .groupBy(F.col("doc_id").alias("secret_doc")).agg(F.array_sort(F.collect_list(F.struct(F.col("from"), F.col("end")))).alias("secret_cuts"))
+        .groupBy(F.col("doc_id").alias("secret_doc"), F.col("text_hash").alias("secret_text")).agg(F.array_sort(F.collect_list(F.struct(F.col("from"), F.col("end")))).alias("secret_cuts"))
     )
     pieces = F.expr(
         "array_join(transform(sequence(0, size(secret_cuts)), i -> substring(text, coalesce(get(secret_cuts, i - 1).end, 0) + 1,"
         " coalesce(get(secret_cuts, i).from, length(text)) - coalesce(get(secret_cuts, i - 1).end, 0))), :mark)".replace(":mark", "'" + mark.replace("'", "\\'") + "'")
     )
-    return documents.join(cuts, F.col("doc_id") == F.col("secret_doc"), "left").withColumn(
+    same = F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.xxhash64("text") == F.col("secret_text"))
+    return documents.join(cuts, same, "left").withColumn(
         "text", F.when(F.col("secret_cuts").isNull(), F.col("text")).otherwise(pieces)
     ).select(*documents.columns)
 
@@ -132,11 +136,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     spans = find_secrets(documents, fit(samples(documents))).withColumn("span", F.concat_ws(":", names, "start", "end"))
     listed = lambda which: F.concat_ws(",", F.transform(F.array_sort(F.collect_list(F.when(which, F.struct("start", "kind", "span")))), lambda s: s["span"]))
-    found = spans.groupBy("doc_id").agg(
+    found = spans.groupBy(F.col("doc_id").alias("secret_doc"), F.col("text_hash").alias("secret_text")).agg(
         *(F.count_if(F.col("kind") == i).alias(f"n_{name}") for i, name in enumerate(PATTERNS)),
         listed(F.col("kind") < len(PATTERNS)).alias("base"), listed(F.lit(True)).alias("spans"),
     )
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("secret_doc")) & (F.col("text_hash") == F.col("secret_text"))
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash")).join(found, same, "left").select(
         "doc_id", *(F.coalesce(f"n_{name}", F.lit(0)).cast("long").alias(f"n_{name}") for name in PATTERNS),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
     )

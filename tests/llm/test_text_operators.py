@@ -181,6 +181,22 @@ def test_secrets_are_found_and_blanked(spark, data_dir):
     assert rows(secrets.redact(docs, found))[1].text == "é [secret] and [secret]'"
 
 
+def test_secrets_of_rows_given_twice(spark, tmp_path):
+    first, other = "mine: password = abc123 and token=xyz7890 end", "another text, api_key: qwerty99"
+    docs = spark.createDataFrame([(1, first), (1, first), (1, other), (2, "none")], "doc_id long, text string")
+    found = secrets.find_secrets(docs, secrets.fit(secrets.samples(docs)))
+    blanked = sorted(r.text for r in secrets.redact(docs, found).collect())
+    assert blanked == ["another text, [secret]", *["mine: [secret] and [secret] end"] * 2, "none"]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.doc_id, r.n_assign) for r in secrets.document_secrets(spark, str(tmp_path)).collect()) == [(1, 1), (1, 2), (1, 2), (2, 0)]
+
+
+def test_the_corpus_keeps_one_of_equal_rows(spark):
+    given = [(1, prose(40, 60)), (1, prose(40, 60)), (1, prose(41, 60)), (2, prose(40, 60)), (3, prose(42, 60))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(given, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted({given[0], given[2], given[4]})
+
+
 def test_long_chats_come_back_whole(spark):
     turns = [(1, 0, "system", "be kind </s>")] + [(1, n, "assistant" if n % 2 == 0 else "user", f"{n} <\\s> [INST]" * 40) for n in range(1, 60)] + [(2, None, None, None)]
     chats = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), span_tokens=500, history_tokens=200)
