@@ -3,7 +3,8 @@
 Five stages, each a function of (spark, docs, tables_dir): quality rules drop poor documents, the
 similarity join keeps one of each group of near copies, decontamination drops documents that hold
 benchmark passages, secret scans blank out credentials, and the rest is encoded as tokens. Every
-stage is written before the next one reads it, so a stopped run loses one stage at most.
+stage is written before the next one reads it, so a stopped run loses one stage at most. Documents
+without an id go through all stages like any others.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from loanlake.session import new_workspace
 
 
 def _row_key(docs: DataFrame) -> Column:
-    """What tells rows apart: doc_id, where ids are repeated together with a hash of the whole row."""
-    unclear = docs.groupBy("doc_id").count().where("count > 1")
+    """What tells rows apart: doc_id, where ids are repeated or null together with a hash of the whole row."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
     return F.col("doc_id") if unclear.isEmpty() else F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.join(quality_rules.judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    key = _row_key(docs)
+    kept = quality_rules.judge(docs.withColumn("doc_id", key)).where("kept").select(F.col("doc_id").alias("row_key"))
+    return docs.withColumn("row_key", key).join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    overlaps, _ = decontamination.find_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti")
+    key = _row_key(docs)
+    overlaps, _ = decontamination.find_overlaps(docs.withColumn("doc_id", key), read_table(spark, tables_dir, "benchmark"))
+    return docs.withColumn("row_key", key).join(overlaps.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
