@@ -55,7 +55,7 @@ def least_size(percent: int) -> int:
     return -(-percent // (100 - percent))
 
 
-def _outlines(sets: list[np.ndarray]) -> np.ndarray:
+def outlines(sets: list[np.ndarray]) -> np.ndarray:
     """256 bits for each set, as four integers: whether the number of shingles in each slot is odd."""
     slot = (np.concatenate(sets) >> np.uint64(56)).astype(np.int64) + 256 * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     odd = np.bincount(slot, minlength=256 * len(sets)).reshape(-1, 256) & 1
@@ -77,7 +77,7 @@ def _describe(shingle: int):
                 size = np.array([len(s) for s in sets])
                 sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (lambda s: s, lambda s: mix(s + np.uint64(1)))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(_outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
+                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
                 )
         if counts.any():
             row = pa.array([counts.astype(np.int32).tobytes()], pa.binary())
@@ -152,7 +152,7 @@ def _similar_outlines(pairs: DataFrame, sized: DataFrame, percent: int) -> DataF
     return pairs.join(a, "a").join(b, "b").where((100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
-def _verify(documents: DataFrame, pairs: DataFrame, sized: DataFrame, shingle: int, percent: int) -> DataFrame:
+def verified_links(documents: DataFrame, pairs: DataFrame, sized: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose shingle sets are alike enough.
 
     Sets are worked out again for the documents in question alone. A filter of fixed size picks them
@@ -216,7 +216,7 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     heads = shared.where("doc_id = head").select("key", F.col("size").alias("head_size"), F.col("at").alias("head_at"))
     stars = shared.where("doc_id > head").join(heads, "key").where(_may_link(percent, "size", "at", "head_size", "head_at"))
     stars = keep(stars.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = _verify(documents, stars, sized, shingle, percent)
+    links = verified_links(documents, stars, sized, shingle, percent)
     joined = components(links)
 
     # What is left: pairs with a common key in different components. All but one of a pair's documents
@@ -229,7 +229,7 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
         few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link(percent, "size", "at", "x_size", "x_at"))
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     )
-    joined = components(links.union(_verify(documents, across, sized, shingle, percent)))
+    joined = components(links.union(verified_links(documents, across, sized, shingle, percent)))
 
     members = sized.join(classes, ["size", "sum", "mixed"], "left").join(joined, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
