@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
+#: A decimal number: plain, and with an exponent or without.
+PLAIN_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
@@ -41,19 +45,33 @@ def parse_int(text: Column | str) -> Column:
     """A decimal number truncated toward zero, as a 32-bit integer; NULL when unparseable
     or outside the 32-bit range.
 
-    Plain decimals lose their fraction as text, so no digit of it can round the number up;
-    only other text (exponents, junk) goes through the slower decimal parse.
+    Fractions are cut off as text, so no digit of them can round the number up. An exponent
+    moves the point among the digits before the cut.
     """
     t = F.trim(_col(text))
-    plain = t.rlike(r"^[+-]?[0-9]+\.?[0-9]*$")
-    number = t.try_cast("decimal(38,8)")
-    whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
-    return F.when(plain, F.substring_index(t, ".", 1).try_cast("int")).otherwise(F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.try_cast("int")))
+    plain = F.substring_index(t, ".", 1)
+    whole = F.when(plain.isin("", "+", "-"), F.lit(0)).otherwise(plain.try_cast("int"))
+    return F.when(t.rlike(PLAIN_PATTERN), whole).when(t.rlike(NUMBER_PATTERN), _whole_of_exponent(t))
+
+
+def _whole_of_exponent(t: Column) -> Column:
+    """The whole part of a number text with an exponent."""
+    part = lambda i: F.regexp_extract(t, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$", i)
+    written = F.concat(part(2), part(3))
+    digits = F.ltrim(written, F.lit("0"))
+    # An exponent beyond 18 digits puts the point far outside any digits, on its sign's side.
+    exponent = F.coalesce(part(4).try_cast("long"), F.when(part(4).startswith("-"), -(1 << 60)).otherwise(1 << 60))
+    point = F.length(part(2)) - (F.length(written) - F.length(digits)) + exponent
+    shifted = F.rpad(F.substr(digits, F.lit(1), F.least(point, F.lit(10)).cast("int")), F.lit(10), F.lit("0"))
+    whole = F.concat(part(1), F.substr(shifted, F.lit(1), F.least(point, F.lit(10)).cast("int"))).try_cast("int")
+    return F.when((digits == "") | (point <= 0), F.lit(0)).when(point <= 10, whole)
 
 
 def parse_float(text: Column | str) -> Column:
-    """A 32-bit float; ``NaN`` parses as NaN, unparseable text is NULL."""
-    return F.trim(_col(text)).try_cast("float")
+    """A 32-bit float from a decimal number, exponent allowed; ``NaN`` parses as NaN, any other
+    text is NULL."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(NUMBER_PATTERN) | (t == "NaN"), t.try_cast("float"))
 
 
 def is_first_of_month(day: Column | str) -> Column:

@@ -1,5 +1,5 @@
-"""Data-quality checks of the raw feed: cast failures, validation problems, exact duplicates
-and loan snapshots delivered in several differing versions."""
+"""Data-quality checks of the raw feed: cast failures, validation problems, drifting column types,
+exact duplicates and loan snapshots delivered in several differing versions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.functions.parsing import is_blank, is_first_of_month, parse_date
+from loanlake.operators.inference import inferred_types
 from loanlake.operators.schema import SILVER_TYPES, _typed
 from loanlake.sources.feed import FEED_COLUMNS, TYPED_COLUMNS
 
@@ -82,3 +83,18 @@ def conflicting_versions(bronze: DataFrame) -> DataFrame:
         .where(F.col("versions") >= 2)
         .select("loan_id", F.col("snapshot_key").alias("snapshot_date"), "versions", "copies")
     )
+
+
+#: Types that the values of an extract file may suggest for a column of each silver type.
+EXPECTED_TYPES = {T.StringType: ["string"], T.DateType: ["date"], T.IntegerType: ["int"], T.FloatType: ["int", "bigint", "double"]}
+
+
+def schema_drift(feed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Columns of single extract files whose values suggest another type than the silver schema has.
+
+    An identifier column of digits alone is among them: a reader that infers types would drop its
+    leading zeros. Columns without values in a file suggest nothing."""
+    suggested = inferred_types(feed, TYPED_COLUMNS, ["batch_id"])
+    expected = F.create_map(*[F.lit(x) for name in TYPED_COLUMNS for x in (name, EXPECTED_TYPES[type(SILVER_TYPES[name])])])
+    departing = suggested.where(~F.array_contains(expected[F.col("column_name")], F.col("inferred_type")))
+    return departing.join(manifest.select("batch_id", "file_name"), "batch_id", "left").select("batch_id", "file_name", "column_name", "inferred_type")

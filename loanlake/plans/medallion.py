@@ -17,8 +17,9 @@ empty. Row counts per layer and month are recorded in the store's row-count log.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.calendar import month_spine
@@ -122,15 +123,15 @@ def rerun_month(store: LayerStore, feed: DataFrame, month: dt.date, definition:
 
 def land_csv(spark: SparkSession, source: str, months: list[dt.date], target: str) -> DataFrame:
     """Land the feed rows of ``months`` from a CSV source as bronze CSV, one folder per month, and return
-    what reads back. Only these months are replaced; one without rows holds a header alone."""
-    feed = read_csv(spark, source, FEED_SCHEMA)
-    rows = select_snapshots(feed, months, key=SNAPSHOT_KEY)
-    write_csv(rows, target, (SNAPSHOT_KEY,))
-    filled = {r[SNAPSHOT_KEY] for r in rows.select(SNAPSHOT_KEY).distinct().collect()}
+    these months as they read back. Only they are replaced; one without rows holds a header alone."""
+    observation = Observation(f"landed_{uuid.uuid4().hex}")
+    rows = select_snapshots(read_csv(spark, source, FEED_SCHEMA), months, key=SNAPSHOT_KEY)
+    write_csv(rows.observe(observation, F.collect_set(SNAPSHOT_KEY).alias("months")), target, (SNAPSHOT_KEY,))
+    filled = set(observation.get["months"])
     for month in months:
         if month not in filled:
             write_csv(spark.createDataFrame([], FEED_SCHEMA).coalesce(1), f"{target}/{SNAPSHOT_KEY}={month}")
-    return read_csv(spark, target, FEED_SCHEMA)
+    return read_csv(spark, target, FEED_SCHEMA, [f"{SNAPSHOT_KEY}={month}" for month in months])
 
 
 # -- jobs over a tables folder ------------------------------------------------------------

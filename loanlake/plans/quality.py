@@ -1,5 +1,5 @@
-"""Data-quality jobs over the raw feed: typing, arrears of every row, cast-failure profile,
-validation with quarantine, exact duplicates and conflicting snapshot versions."""
+"""Data-quality jobs over the raw feed: typing, arrears of every row, cast-failure profile, column
+types per extract file, validation with quarantine, exact duplicates and conflicting snapshot versions."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from loanlake.operators.schema import enforce_schema as type_feed_rows
 from loanlake.plans.inputs import bronze_range
 from loanlake.plans.silver_sql import date_sql, float_sql, with_silver
 from loanlake.session import new_workspace
-from loanlake.sources.feed import TYPED_COLUMNS, read_feed, read_feed_csv
+from loanlake.sources.feed import TYPED_COLUMNS, read_feed, read_manifest
+
 
 def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row typed with the silver types, unparseable values NULL."""
@@ -68,9 +69,10 @@ def undefined_dpd_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def feed_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export of the feed, read by header as text (see ``read_feed_csv``)."""
-    return read_feed_csv(spark, path)
+def extract_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of extract files whose values suggest another type than silver gives them: batch_id,
+    file_name (NULL for a batch that the manifest lacks), column_name and inferred_type."""
+    return quality.schema_drift(read_feed(spark, tables_dir), read_manifest(spark, tables_dir))
 
 
 def _problem_sql() -> str:
@@ -129,3 +131,26 @@ UNDEFINED_DPD_REPORT_SQL = with_silver(
     FROM silver_range WHERE overdue_amt > 0 AND dpd IS NULL
     GROUP BY ALL"""
 )
+
+
+def _inferred_sql(column: str) -> str:
+    text = f"trim({column})"
+    fits = (
+        ("int", f"regexp_full_match({text}, '[+-]?[0-9]+') AND try_cast({text} AS INTEGER) IS NOT NULL"),
+        ("bigint", f"regexp_full_match({text}, '[+-]?[0-9]+') AND try_cast({text} AS BIGINT) IS NOT NULL"),
+        ("double", f"regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN')"),
+        ("date", f"{date_sql(column)} IS NOT NULL"),
+    )
+    chosen = " ".join(f"WHEN bool_and({test}) THEN '{name}'" for name, test in fits)
+    return f"SELECT batch_id, '{column}' AS column_name, CASE {chosen} ELSE 'string' END AS inferred_type FROM lms_loan_daily WHERE {text} <> '' GROUP BY batch_id"
+
+
+# Columns of each extract file whose inferred type is none that the silver schema expects.
+EXTRACT_SCHEMA_DRIFT_SQL = f"""
+WITH i AS ({" UNION ALL ".join(_inferred_sql(c) for c in TYPED_COLUMNS)})
+SELECT i.batch_id, m.file_name, column_name, inferred_type FROM i LEFT JOIN lms_extract_batches m USING (batch_id)
+WHERE NOT CASE WHEN column_name IN ('loan_id', 'Customer_ID') THEN inferred_type = 'string'
+               WHEN column_name IN ('loan_start_date', 'snapshot_date') THEN inferred_type = 'date'
+               WHEN column_name IN ('tenure', 'installment_num') THEN inferred_type = 'int'
+               ELSE inferred_type IN ('int', 'bigint', 'double') END
+"""

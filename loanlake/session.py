@@ -56,3 +56,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` (and its parents) on the file system that serves it."""
     fs, hadoop_path = _file_system(spark, path)
     fs.mkdirs(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of the file system that serves it."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, unpacked if its name tells that it is compressed."""
+    fs, hadoop_path = _file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(hadoop_path)
+    stream = fs.open(hadoop_path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlake.operators.inference import with_inferred_types
+from loanlake.sources.csv_text import read_by_header
+
 # The eleven source columns that silver types, in feed order.
 TYPED_COLUMNS = (
     "loan_id",
@@ -93,17 +96,16 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, infer_types: bool = False) -> DataFrame:
-    """A CSV file or folder with a header row.
+    """A CSV file or folder with header rows; files may order their columns differently.
 
-    With ``schema`` the columns are read by position with those types; with ``infer_types``
-    Spark samples the data to guess types (an extra pass, and all-digit identifiers such as
-    ``007`` become numbers); otherwise every column is text. The feed itself is always read
-    as text by name (``read_feed_csv``).
+    Columns are bound by name. With ``schema`` they take its types, values that do not fit being
+    NULL; with ``infer_types`` each takes the narrowest type that all its values fit (an extra pass,
+    and all-digit identifiers such as ``007`` become numbers); otherwise every column is text.
     """
-    reader = spark.read.option("header", True)
+    raw = read_by_header(spark, path, schema.fieldNames() if schema else [])
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", infer_types).csv(path)
+        return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    return with_inferred_types(raw) if infer_types else raw
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -112,17 +114,8 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are bound by header name rather than by position, so a reordered export is
     matched correctly; ``batch_id`` is cast to ``bigint`` and absent extra columns are NULL.
     """
-    raw = read_csv_table(spark, path)
-    present = set(raw.columns)
-    cols = []
-    for field in FEED_SCHEMA.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in TYPED_COLUMNS:
-            raise ValueError(f"feed file lacks required column {field.name!r}")
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    raw = read_by_header(spark, path, list(TYPED_COLUMNS))
+    return raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
 
 
 def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ CASES = [
     ("arrears_measures", quality.arrears_measures, silver_sql.ARREARS_MEASURES_SQL),
     ("cast_failure_profile", quality.cast_failure_profile, quality.CAST_FAILURE_PROFILE_SQL),
     ("source_validation_quarantine", quality.source_validation_quarantine, quality.SOURCE_VALIDATION_QUARANTINE_SQL),
+    ("extract_schema_drift", quality.extract_schema_drift, quality.EXTRACT_SCHEMA_DRIFT_SQL),
     ("duplicate_row_report", quality.duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
     ("conflicting_snapshot_rows", quality.conflicting_snapshot_rows, quality.CONFLICTING_SNAPSHOT_ROWS_SQL),
     ("undefined_dpd_report", quality.undefined_dpd_report, quality.UNDEFINED_DPD_REPORT_SQL),
