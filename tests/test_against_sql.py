@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from loanlake.plans import analysis, batches, definitions, history, medallion, portfolio, quality, requests, silver_sql
+from loanlake.plans import analysis, batches, definitions, history, medallion, portfolio, quality, requests, silver_sql, versions
 from tests.compare import assert_same
 
 CASES = [
@@ -51,6 +51,8 @@ CASES = [
     ("multi_definition_label_store", definitions.multi_definition_label_store, definitions.MULTI_DEFINITION_LABEL_STORE_SQL),
     ("label_rate_by_snapshot", definitions.label_rate_by_snapshot, definitions.LABEL_RATE_BY_SNAPSHOT_SQL),
     ("label_definition_agreement", definitions.label_definition_agreement, definitions.LABEL_DEFINITION_AGREEMENT_SQL),
+    ("loan_version_history", versions.loan_version_history, versions.LOAN_VERSION_HISTORY_SQL),
+    ("label_restatement_audit", versions.label_restatement_audit, versions.LABEL_RESTATEMENT_AUDIT_SQL),
     ("arrears_episodes", history.arrears_episodes, history.ARREARS_EPISODES_SQL),
     ("label_month_evaluation", history.label_month_evaluation, history.LABEL_MONTH_EVALUATION_SQL),
     ("arrears_continuity_check", history.arrears_continuity_check, batches.ARREARS_CONTINUITY_CHECK_SQL),

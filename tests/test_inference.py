@@ -14,7 +14,8 @@ from loanlake.operators.inference import inferred_types, with_inferred_types
 from loanlake.operators.quality import schema_drift
 from loanlake.plans.medallion import land_csv
 from loanlake.sources.csv_text import read_csv, write_csv
-from loanlake.sources.feed import FEED_SCHEMA, MANIFEST_SCHEMA, read_csv_table, read_feed_csv
+from loanlake.sources.feed import FEED_SCHEMA, read_csv_table, read_feed_csv
+from tests.rows import feed_of, feed_row, manifest_of
 
 INTEGERS = {
     ".999999999": 0, "-.9": 0, "0.999999999": 0, "9.999999999e0": 9, "-9.999999999e0": -9, "1.5e3": 1500, "12345e-2": 123, "0.00123e4": 12, "1e10": None, "0e99": 0,
@@ -44,19 +45,11 @@ def test_narrowest_type_that_all_values_fit(spark):
     assert typed.first()["d"] == dt.date(2024, 1, 2)
 
 
-def feed_row(loan_id: str, batch_id: int, **values) -> tuple:
-    row = {
-        "loan_id": loan_id, "Customer_ID": "CUS_1", "loan_start_date": "2024-01-01", "tenure": "10", "installment_num": "2", "loan_amt": "1000", "due_amt": "100", "paid_amt": "100.5",
-        "overdue_amt": "0", "balance": "800", "snapshot_date": "2024-03-01", "remarks": None, "batch_id": batch_id,
-    }
-    return tuple((row | values).values())
-
-
 def test_drift_of_single_files(spark):
-    feed = spark.createDataFrame([
+    feed = feed_of(spark, [
         feed_row("LN1", 1), feed_row("007", 1, tenure="10.0"), feed_row("007", 2), feed_row("008", 2, snapshot_date="3/1/2024"), feed_row("LN1", 3, balance="n/a", tenure=""), feed_row("LN1", 3, tenure=None),
-    ], FEED_SCHEMA)
-    manifest = spark.createDataFrame([(b, f"file_{b}", dt.date(2024, 3, 1), dt.datetime(2024, 3, 2), None) for b in (1, 2)], MANIFEST_SCHEMA)
+    ])
+    manifest = manifest_of(spark, {1: "2024-03-02", 2: "2024-03-03"})
     found = {tuple(r) for r in schema_drift(feed.union(feed), manifest).collect()}
     assert found == {(1, "file_1", "tenure", "double"), (2, "file_2", "loan_id", "int"), (2, "file_2", "snapshot_date", "string"), (3, None, "balance", "string")}
 
@@ -74,7 +67,7 @@ def test_csv_files_that_order_their_columns_differently(spark, tmp_path):
 def test_land_csv_replaces_and_returns_only_its_months(spark, tmp_path):
     january, february, march = (dt.date(2024, m, 1) for m in (1, 2, 3))
     source, target = str(tmp_path / "source"), str(tmp_path / "bronze")
-    feed = spark.createDataFrame([feed_row("LN1", 1, snapshot_date="2024-01-01", remarks='a "b",\n\\N'), feed_row("LN2", 1, snapshot_date="2024-02-01", remarks="")], FEED_SCHEMA)
+    feed = feed_of(spark, [feed_row("LN1", 1, snapshot_date="2024-01-01", remarks='a "b",\n\\N'), feed_row("LN2", 1, snapshot_date="2024-02-01", remarks="")])
     write_csv(feed.where("loan_id = 'LN1'").coalesce(1), f"{source}/one")
     write_csv(feed.where("loan_id = 'LN2'").select(*reversed(FEED_SCHEMA.fieldNames())).coalesce(1), f"{source}/two")
     both = f"{source}/*"
