@@ -17,20 +17,20 @@ import sys
 from pyspark.sql import SparkSession
 
 from loanlake.params import LabelDefinition
-from loanlake.plans import analysis, approx, batches, definitions, history, medallion, portfolio, quality, requests
+from loanlake.plans import analysis, approx, batches, definitions, features, history, medallion, portfolio, quality, requests, risk, versions
 
-MODULES = (medallion, analysis, portfolio, quality, definitions, batches, requests, approx, history)
+MODULES = (medallion, analysis, portfolio, quality, definitions, batches, requests, approx, history, versions, features, risk)
 
 
 def available_jobs() -> dict:
-    """Public functions of the plan modules whose first parameters are (spark, tables_dir)."""
+    """Public functions of the plan modules that take (spark, tables_dir) first and return rows."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from loanlake.plans import analysis, batches, definitions, history, medallion, portfolio, quality, requests, silver_sql, versions
+from loanlake.plans import analysis, batches, definitions, features, history, medallion, portfolio, quality, requests, risk, silver_sql, versions
 from tests.compare import assert_same
 
 CASES = [
@@ -53,6 +53,11 @@ CASES = [
     ("label_definition_agreement", definitions.label_definition_agreement, definitions.LABEL_DEFINITION_AGREEMENT_SQL),
     ("loan_version_history", versions.loan_version_history, versions.LOAN_VERSION_HISTORY_SQL),
     ("label_restatement_audit", versions.label_restatement_audit, versions.LABEL_RESTATEMENT_AUDIT_SQL),
+    ("feature_store_backfill", features.feature_store_backfill, features.FEATURE_STORE_BACKFILL_SQL),
+    ("point_in_time_training_set", features.point_in_time_training_set, features.POINT_IN_TIME_TRAINING_SET_SQL),
+    ("time_to_default_curve", risk.time_to_default_curve, risk.TIME_TO_DEFAULT_CURVE_SQL),
+    ("bad_rate_cube", risk.bad_rate_cube, risk.BAD_RATE_CUBE_SQL),
+    ("monthly_drift_index", risk.monthly_drift_index, risk.MONTHLY_DRIFT_INDEX_SQL),
     ("arrears_episodes", history.arrears_episodes, history.ARREARS_EPISODES_SQL),
     ("label_month_evaluation", history.label_month_evaluation, history.LABEL_MONTH_EVALUATION_SQL),
     ("arrears_continuity_check", history.arrears_continuity_check, batches.ARREARS_CONTINUITY_CHECK_SQL),
