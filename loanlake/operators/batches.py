@@ -87,15 +87,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per (loan_id, snapshot date): the latest extraction wins, and among rows of
     that extraction the greatest comparing the source columns in table order (NULL lowest).
 
-    ``max`` over a struct is an ordinary aggregate, so it combines partially in every task
-    before the shuffle and any batch order gives the same result.
+    ``max`` over a struct gives the same result for any batch order. Rows are dealt out by ranges
+    of date and loan: that serves the aggregation and leaves each date in few tasks, so a write to
+    date partitions needs no second shuffle.
     """
     order = F.struct(
         "extracted_at",
         *[F.col(c).cast("string").alias(c) for c in FEED_COLUMNS],
         "snapshot_key",
     )
-    best = versions.groupBy("loan_id", "snapshot_key").agg(F.max(order).alias("best"))
+    best = versions.repartitionByRange("snapshot_key", "loan_id").groupBy("loan_id", "snapshot_key").agg(F.max(order).alias("best"))
     return best.select(
         *[F.col(f"best.{c}").alias(c) for c in FEED_COLUMNS[:10]],
         F.col("best.snapshot_date").alias("snapshot_text"),
