@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.components import components
 from loanlake.llm.shared import keep, read_table
-from loanlake.llm.similarity_join import least_size, outlines, shingle_sets, verified_links
+from loanlake.llm.similarity_join import OUTLINE_WORDS, least_size, outlines, outlines_allow, shingle_sets, verified_links
 from loanlake.llm.words import lists, mix, signed, texts
 
 #: Words in a shingle, and the percentage of their union that linked sets have in common at least.
@@ -57,7 +57,7 @@ def _describe(shingle: int):
                 sums = [pa.array(signed(np.array([x.sum(dtype=np.uint64) for x in xs], np.uint64))) for xs in (sets, [mix(s + np.uint64(1)) for s in sets])]
                 hashes = [lists(pa.array(signed(h.ravel())), np.full(len(sets), GROUPS)) for h in (np.ascontiguousarray(half) for half in np.hsplit(group_hashes(sets), 2))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *sums, lists(pa.array(outlines(sets).ravel()), np.full(len(sets), 4)), *hashes],
+                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *sums, lists(pa.array(outlines(sets)), np.full(len(sets), OUTLINE_WORDS)), *hashes],
                     ["doc_id", "size", "sum", "mixed", "outline", "one", "other"],
                 )
 
@@ -73,9 +73,7 @@ def _across_components(members: DataFrame, described: DataFrame, joined: DataFra
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
     still_open = keep(placed.join(largest, "key").join(described.select("doc_id", "size", "outline"), "doc_id"))
     few = still_open.where("component != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "size", "outline", "component")])
-    differing = sum((F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("x_outline")[i])) for i in range(4)), F.lit(0))
-    total = F.col("size") + F.col("x_size")
-    may_link = (100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size")) & ((100 + percent) * differing <= (100 - percent) * total)
+    may_link = (100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size")) & outlines_allow(percent, "size", "outline", "x_size", "x_outline")
     pairs = few.join(still_open, (few["key"] == still_open["key"]) & (F.col("component") != F.col("x_component")) & may_link)
     return pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")).distinct()
 

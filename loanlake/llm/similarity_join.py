@@ -32,6 +32,8 @@ PERCENT = 90
 COUNTERS = 1 << 18
 #: Shingles are frequent when their counter is beyond the average by one in so many documents.
 FREQUENT_SHARE = 200
+#: Integers of 64 bits in the outline of a set, 1,024 slots in all.
+OUTLINE_WORDS = 16
 #: Slots of the filter that picks the documents whose sets are needed for verification.
 FILTER_SLOTS = 1 << 22
 
@@ -56,10 +58,21 @@ def least_size(percent: int) -> int:
 
 
 def outlines(sets: list[np.ndarray]) -> np.ndarray:
-    """256 bits for each set, as four integers: whether the number of shingles in each slot is odd."""
-    slot = (np.concatenate(sets) >> np.uint64(56)).astype(np.int64) + 256 * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    odd = np.bincount(slot, minlength=256 * len(sets)).reshape(-1, 256) & 1
-    return np.packbits(odd.astype(bool), axis=1).view(np.int64)
+    """OUTLINE_WORDS integers for each set: for each of their bits, whether the number of shingles in that slot is odd."""
+    slot = np.concatenate(sets) >> np.uint64(54)
+    word = (slot >> np.uint64(6)).astype(np.int64) + OUTLINE_WORDS * np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    found = np.zeros(OUTLINE_WORDS * len(sets), np.uint64)
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])  # sets are sorted, and so are the words
+    if len(first):
+        found[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (slot & np.uint64(63)), first)
+    return found.view(np.int64)
+
+
+def outlines_allow(percent: int, size: str, outline: str, other_size: str, other_outline: str) -> Column:
+    """Whether two sets can be alike enough by their outlines: each bit in which these differ stands for at
+    least one shingle that only one of the sets has, and linked sets have few of these."""
+    differing = sum((F.bit_count(F.col(outline)[i].bitwiseXOR(F.col(other_outline)[i])) for i in range(OUTLINE_WORDS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(size) + F.col(other_size))
 
 
 def _describe(shingle: int):
@@ -77,7 +90,7 @@ def _describe(shingle: int):
                 size = np.array([len(s) for s in sets])
                 sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (lambda s: s, lambda s: mix(s + np.uint64(1)))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(outlines(sets).ravel()), np.full(len(sets), 4)), pa.nulls(len(sets), pa.binary())], names
+                    [batch.column("doc_id").slice(t.rows.start, len(sets)), pa.array(size), *(pa.array(signed(s)) for s in sums), lists(pa.array(outlines(sets)), np.full(len(sets), OUTLINE_WORDS)), pa.nulls(len(sets), pa.binary())], names
                 )
         if counts.any():
             row = pa.array([counts.astype(np.int32).tobytes()], pa.binary())
@@ -145,11 +158,9 @@ def _slot(doc_id: str) -> Column:
 
 
 def _similar_outlines(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose outlines allow a link: each bit in which two outlines differ stands for
-    at least one shingle that only one of the sets has, and linked sets have few of these."""
+    """The pairs (a, b) whose outlines allow a link."""
     a, b = (sized.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("outline").alias(f"{x}_outline")) for x in "ab")
-    differing = sum((F.bit_count(F.col("a_outline")[i].bitwiseXOR(F.col("b_outline")[i])) for i in range(4)), F.lit(0))
-    return pairs.join(a, "a").join(b, "b").where((100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(outlines_allow(percent, "a_size", "a_outline", "b_size", "b_outline")).select("a", "b")
 
 
 def verified_links(documents: DataFrame, pairs: DataFrame, sized: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -223,10 +234,11 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     # lie outside the key's largest component, so those few are compared with all others.
     placed = shared.select("key", "doc_id", "size", "at").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_keys = keep(placed.join(largest, "key"))
-    few = open_keys.where("component != main").select("key", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("at").alias("x_at"), F.col("component").alias("x_component"))
+    open_keys = keep(placed.join(largest, "key").join(sized.select("doc_id", "outline"), "doc_id"))
+    few = open_keys.where("component != main").select("key", F.col("doc_id").alias("x"), *[F.col(c).alias(f"x_{c}") for c in ("size", "at", "component", "outline")])
+    may_link = _may_link(percent, "size", "at", "x_size", "x_at") & outlines_allow(percent, "size", "outline", "x_size", "x_outline")
     across = (
-        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & _may_link(percent, "size", "at", "x_size", "x_at"))
+        few.join(open_keys, "key").where((F.col("component") != F.col("x_component")) & may_link)
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     )
     joined = components(links.union(verified_links(documents, across, sized, shingle, percent)))
