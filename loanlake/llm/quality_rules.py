@@ -3,13 +3,16 @@
 Fixed cutoffs suit one language or source and fail another. Here each measure of a document is
 compared with a fence drawn from quantiles of its own language and source: an upper quartile plus
 a multiple of the spread. The quantiles come from mergeable sketches, built per language and
-source in one pass; where a group has few documents, the merged sketch of its language or of all
-documents takes its place.
+source in one pass: counts of documents per range of values, which merge by addition and give the
+same thresholds on every run. The fewer documents a group has, the more its thresholds lean on those
+of its language, and these on those of all documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.shared import keep, read_table
@@ -21,8 +24,12 @@ MAX_REPEAT_PERCENT = 30
 SPREADS = 4
 SLACK = {"symbol_share": 0.05, "loud_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.3}
 
-#: Documents a group needs for thresholds of its own.
-GROUP_ROWS = 200
+#: Ranges of a sketch. They are equally wide in the square root of a share, so small shares, where
+#: most documents lie, are told apart best; no quantile is off by more than 0.002.
+RANGES = 1000
+
+#: Documents with which a group's own quantiles weigh as much as those of the level above it.
+EVEN_WEIGHT = 50
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -68,24 +75,36 @@ def _share(part: str, whole: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
 
 
+def _fences(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Documents ``n`` and the fence of every measure, for each group of ``keys``, from merged sketches."""
+    along = Window.partitionBy(*keys, "measure").orderBy("range")
+    quartile = lambda q: F.min(F.when(F.col("reached") >= q * F.col("n"), F.pow((F.col("range") + 1) / RANGES, F.lit(2))))
+    each = (
+        sketches.groupBy(*keys, "measure", "range").agg(F.sum("n").alias("n"))
+        .withColumn("reached", F.sum("n").over(along))
+        .withColumn("n", F.sum("n").over(Window.partitionBy(*keys, "measure")))
+        .groupBy(*keys, "measure").agg(F.first("n").alias("n"), quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    )
+    fence = F.col("q3") + SPREADS * (F.col("q3") - F.col("q1"))
+    return each.groupBy(*keys).agg(F.first("n").alias("n"), *(F.max(F.when(F.col("measure") == c, fence + slack)).alias(c) for c, slack in SLACK.items()))
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """One row per language and source: ``max_`` and the name of each measure."""
-    names = list(SLACK)
-    groups = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in names))
+    parts = [F.struct(F.lit(c).alias("measure"), F.floor(F.sqrt(c) * RANGES).alias("range")) for c in SLACK]
+    sketches = measured.select("lang", "source", F.inline(F.array(*parts))).groupBy("lang", "source", "measure", "range").agg(F.count("*").alias("n"))
+    own, of_lang, of_all = (_fences(sketches, *keys).alias(name) for name, keys in {"own": ("lang", "source"), "of_lang": ("lang",), "of_all": ()}.items())
+    # The second join adds the single row of all documents.
+    levels = own.join(of_lang, F.col("own.lang").eqNullSafe(F.col("of_lang.lang"))).join(F.broadcast(of_all))
 
-    def merged(*keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(F.sum("n").alias("rows"), *(F.kll_merge_agg_double(c).alias(f"{'_'.join(keys)}_{c}") for c in names))
+    def blended(measure: str) -> Column:
+        def lean(above: Column, level: str) -> Column:
+            n = F.col(f"{level}.n")
+            return (n * F.col(f"{level}.{measure}") + EVEN_WEIGHT * above) / (n + EVEN_WEIGHT)
 
-    of_lang = merged("lang").withColumnsRenamed({"lang": "of_lang", "rows": "lang_rows"})
-    of_all = merged().withColumnsRenamed({"rows": "all_rows"} | {f"_{c}": f"all_{c}" for c in names})
-    # The second join adds the single row of all documents.
-    levels = groups.join(of_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("one", F.lit(1)).join(of_all.withColumn("one", F.lit(1)), "one")
-    fences = []
-    for c in names:
-        sketch = F.when(F.col("n") >= GROUP_ROWS, F.col(c)).when(F.col("lang_rows") >= GROUP_ROWS, F.col(f"lang_{c}")).otherwise(F.col(f"all_{c}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        fences.append((q3 + SPREADS * (q3 - q1) + SLACK[c]).alias(f"max_{c}"))
-    return levels.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *fences)
+        return reduce(lean, ("of_lang", "own"), F.col(f"of_all.{measure}"))
+
+    return levels.select(F.col("own.lang").alias("in_lang"), F.col("own.source").alias("in_source"), *(blended(c).alias(f"max_{c}") for c in SLACK))
 
 
 def judge(documents: DataFrame) -> DataFrame:
