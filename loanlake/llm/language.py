@@ -23,19 +23,19 @@ from loanlake.llm.words import texts
 #: Training documents taken per language: a bounded sample, chosen by a hash of the id.
 DOCS_PER_LANGUAGE = 500
 ORDER = 3
-#: Largest table of code lengths (contexts x bytes x languages); the rarest contexts give way.
-TABLE_CELLS = 1 << 24
 UNKNOWN = "und"
 
 
 @dataclass
 class ContextModel:
-    """Code lengths in bits under every known context, for all languages side by side."""
+    """Code lengths in bits under every known context. Each language has a table of the contexts that
+    its own documents hold, so the model grows with what was learned, not with the number of languages."""
 
     languages: list[str]
     byte_class: np.ndarray  # 256 bytes -> class; 0 for bytes never seen and for text starts
-    node: np.ndarray  # the last three classes -> longest known context
-    bits: np.ndarray  # context * classes + class of the next byte -> bits per language
+    node: np.ndarray  # the last three classes -> longest context known to any language
+    rows: list[np.ndarray]  # per language: that context -> start of the longest one it knows itself
+    bits: list[np.ndarray]  # per language: start of a context + class of the next byte -> bits
 
 
 def _contexts(classes: np.ndarray, starts: np.ndarray, n_classes: int, order: int = ORDER) -> np.ndarray:
@@ -70,7 +70,7 @@ def _starts(t) -> np.ndarray:
     return t.starts[t.ends > t.starts]
 
 
-def fit(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, table_cells: int = TABLE_CELLS) -> ContextModel:
+def fit(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> ContextModel:
     """Learn context trees from documents (doc_id, text, lang); rows without text or lang are left out."""
     usable = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -81,57 +81,47 @@ def fit(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, table_
         sample.select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     )
-    return _tables(counts["lang"].to_numpy(), counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64), table_cells)
+    return _tables(counts["lang"].to_numpy(), counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64))
 
 
-def _tables(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, table_cells: int) -> ContextModel:
+def _tables(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ContextModel:
     languages = sorted(set(lang))
     if not languages:
-        return ContextModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+        return ContextModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), [], [])
     language = np.searchsorted(languages, lang)
     symbols = [gram // 257**back % 257 for back in range(ORDER, -1, -1)]  # oldest first
     seen = np.unique(symbols[-1])
     byte_class = np.zeros(257, np.int64)
     byte_class[seen] = np.arange(1, len(seen) + 1)
-    size, width = len(seen) + 1, len(languages)
+    size = len(seen) + 1
     symbols = [byte_class[s] for s in symbols]
-    follower = symbols[-1]
 
-    room = max(1, table_cells // (size * width))
     known = np.zeros(size**ORDER, np.int32)  # filled from the shortest context to the longest
-    uniform = np.full((1, size, width), 1 / 256)
-    tables, parents, total = [], np.zeros(1, np.int64), 0
+    rows = [np.zeros(1, np.int64) for _ in languages]
+    tables = [np.full((1, size), 1 / 256) for _ in languages]  # under the empty context's own escape
+    total = 0
     for order in range(ORDER + 1):
         code = np.zeros(len(gram), np.int64)
         for s in symbols[ORDER - order : ORDER]:
             code = code * size + s
-        real = np.ones(len(gram), bool) if not order else symbols[ORDER - order] > 0
+        real = np.flatnonzero(symbols[ORDER - order]) if order else np.arange(len(gram))
         contexts, at = np.unique(code[real], return_inverse=True)
-        weight = np.bincount(at, n[real], len(contexts))
-        if len(contexts) > room - total:
-            kept = np.sort(np.argsort(-weight, kind="stable")[: max(0, room - total)])
-        else:
-            kept = np.arange(len(contexts))
-        place = np.full(len(contexts), -1)
-        place[kept] = np.arange(len(kept))
-        inside = place[at] >= 0
-        cell = (place[at][inside] * size + follower[real][inside]) * width + language[real][inside]
-        count = np.bincount(cell, n[real][inside], len(kept) * size * width).reshape(len(kept), size, width)
-        events, distinct = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
-        if order:
-            shorter = contexts[kept] % size ** (order - 1)
-            parents = known.reshape(-1, size ** (order - 1))[0][shorter]
-            below = np.concatenate(tables)[parents]
-        else:
-            below = uniform
-        whole = np.maximum(events + distinct, 1)
-        escape = np.where(events > 0, distinct / whole, 1.0)  # a context new to a language costs it nothing
-        tables.append(np.where(count > 0, count / whole, escape * below))
-        view = known.reshape(-1, size**order)
-        view[:, contexts[kept]] = total + np.arange(len(kept))
-        total += len(kept)
-    bits = -np.log2(np.concatenate(tables)).astype(np.float32)
-    return ContextModel(languages, byte_class[1:], known, bits.reshape(-1, width))
+        parents = known.reshape(-1, size ** (order - 1))[0][contexts % size ** (order - 1)] if order else np.zeros(1, np.int64)
+        for i in range(len(languages)):
+            mine = language[real] == i
+            own, place = np.unique(at[mine], return_inverse=True)
+            cells = place * size + symbols[-1][real[mine]]
+            count = np.bincount(cells, n[real[mine]], len(own) * size).reshape(len(own), size)
+            distinct = (count > 0).sum(1, keepdims=True)
+            whole = count.sum(1, keepdims=True) + distinct
+            longest = rows[i][parents]  # what stands in where the language lacks the context
+            below = tables[i][longest[own]]
+            longest[own] = len(tables[i]) + np.arange(len(own))
+            rows[i] = np.append(rows[i], longest) if order else longest
+            tables[i] = np.concatenate([tables[i], np.where(count > 0, count / whole, distinct / whole * below)])
+        known.reshape(-1, size**order)[:, contexts] = total + np.arange(len(contexts))
+        total += len(contexts)
+    return ContextModel(languages, byte_class[1:], known, [(r * size).astype(np.int32) for r in rows], [-np.log2(t).astype(np.float32).ravel() for t in tables])
 
 
 def code_lengths(model: ContextModel, t) -> np.ndarray:
@@ -139,11 +129,11 @@ def code_lengths(model: ContextModel, t) -> np.ndarray:
     out = np.zeros((len(t.starts), len(model.languages)))
     full = t.ends > t.starts
     if full.any():
-        size = len(model.bits) and int(round(len(model.node) ** (1 / ORDER)))
+        size = int(round(len(model.node) ** (1 / ORDER)))
         classes = model.byte_class[t.data]
-        at = model.node[_contexts(classes, t.starts[full], size)].astype(np.int64) * size + classes
-        for i in range(len(model.languages)):
-            out[full, i] = np.add.reduceat(model.bits[:, i][at], t.starts[full], dtype=np.float64)
+        at = model.node[_contexts(classes, t.starts[full], size)]
+        for i, (rows, bits) in enumerate(zip(model.rows, model.bits)):
+            out[full, i] = np.add.reduceat(bits[rows[at] + classes], t.starts[full], dtype=np.float64)
     return out
 
 
