@@ -92,9 +92,10 @@ def _batch(batch: pa.RecordBatch, t, w: Words, found: list) -> pa.RecordBatch:
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Windows of benchmark items (item_id, text) that occur in documents (doc_id, text).
 
-    Returns the overlaps (doc_id, item_id, start, span: words from ``start`` that are also in the
-    item, some repeated) and the word count of every document. Null and empty texts have no words
-    and overlap nothing; rows with a null item_id count as one item without a name.
+    Returns the overlaps (row, doc_id, item_id, start, span: words from ``start`` that are also in the
+    item, some repeated) and the word count of every document. ``row`` numbers the rows of ``documents``,
+    so texts without an id, or several under one, are told apart. Null and empty texts have no words and
+    overlap nothing; rows with a null item_id count as one item without a name.
     """
     item = f"id {benchmark.schema['item_id'].dataType.simpleString()}, n_words long, marks {_MARKS}"
     doc = f"id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, marks {_MARKS}"
@@ -112,31 +113,31 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     def document_marks(batches):
         yield from _marks(spans, np.unpackbits(packed.value).view(bool))(batches)
 
-    found = keep(documents.select("doc_id", "text").mapInArrow(document_marks, doc))
-    pairs = found.select(F.col("id").alias("doc_id"), F.inline("marks")).join(
+    found = keep(documents.select("doc_id", "text").mapInArrow(document_marks, doc).withColumn("row", F.monotonically_increasing_id()))
+    pairs = found.select("row", F.col("id").alias("doc_id"), F.inline("marks")).join(
         item_marks.select("item_id", "span", "mark", F.col("windows").alias("item_windows")), ["span", "mark"]
     )
     # Windows equal at the same distance before the fingerprint; 0 stands where a text has none.
     same = F.zip_with("windows", "item_windows", lambda a, b: (a == b) & (a != 0))
     overlaps = (
-        pairs.select("doc_id", "item_id", "pos", "span", F.posexplode(same).alias("back", "equal")).where("equal")
-        .select("doc_id", "item_id", (F.col("pos") - F.col("back")).alias("start"), "span")
+        pairs.select("row", "doc_id", "item_id", "pos", "span", F.posexplode(same).alias("back", "equal")).where("equal")
+        .select("row", "doc_id", "item_id", (F.col("pos") - F.col("back")).alias("start"), "span")
     )
-    return overlaps, found.select(F.col("id").alias("doc_id"), "n_words")
+    return overlaps, found.select("row", F.col("id").alias("doc_id"), "n_words")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: n_words, n_hit (words inside overlaps) and item_ids (sorted as strings)."""
+    """Per row of documents: doc_id, n_words, n_hit (words inside overlaps) and item_ids (sorted as strings)."""
     overlaps, counts = find_overlaps(documents, benchmark)
-    before = Window.partitionBy("doc_id").orderBy("start", "span").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("start", "span").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("span")
     fresh = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce("reached", F.lit(0))))
     hit = (
-        overlaps.groupBy("doc_id", "start", "span").agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("items"))
+        overlaps.groupBy("row", "start", "span").agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("items"))
         .withColumn("reached", F.max(end).over(before))
-        .groupBy("doc_id").agg(F.sum(fresh).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
+        .groupBy("row").agg(F.sum(fresh).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     )
-    return counts.join(hit, "doc_id", "left").select(
+    return counts.join(hit, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
