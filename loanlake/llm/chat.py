@@ -1,9 +1,10 @@
 """Chat formatting with budgeted windows.
 
-A long conversation becomes several training texts. Running sums of turn lengths assign each turn
-to a span of about SPAN_TOKENS tokens, so spans begin and end between turns and every turn is new in
+A long conversation becomes several training texts of at most SPAN_TOKENS tokens. Running sums of turn
+lengths assign each turn to a span, so spans begin and end between turns and every turn is new in
 exactly one. A span's text opens with the conversation's system turn, repeats at most
 HISTORY_TOKENS tokens of the turns before it, and marks as loss only the assistant turns new in it.
+System turn, history and new turns all count towards the budget.
 
 Each turn is written as ``<s>role``, a line end, its text and ``</s>``. Control strings that occur in
 a text get a backslash after their first character, or one more where they have some already, so
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 SPAN_TOKENS, HISTORY_TOKENS = 2048, 512
 #: Characters that count as one token, and tokens added for a turn's marks.
 TOKEN_CHARS, TURN_TOKENS = 4, 4
+#: Share of the room for new turns after which the next span begins; the rest takes the last turn's end.
+STRETCH = 0.75
 
 _OPEN, _CLOSE = "<s>", "</s>"
 
@@ -35,8 +38,9 @@ def format_chats(conversations: DataFrame, span_tokens: int = SPAN_TOKENS, histo
 
     Columns: conv_id, span (from 1), text, n_repeated (turns at its start that earlier spans had)
     and loss (start and end in code points of each stretch to learn from). Null roles and texts
-    count as empty; rows of one turn are all kept, ordered by role and text; a turn longer than a span
-    stays whole. The first system turn is repeated in every later span.
+    count as empty; rows of one turn are all kept, ordered by role and text. The first system turn is
+    repeated in every later span. Turns stay whole: where the system turn and one new turn alone exceed
+    the budget, they make a longer span, without history.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
@@ -45,15 +49,23 @@ def format_chats(conversations: DataFrame, span_tokens: int = SPAN_TOKENS, histo
         conversations.select("conv_id", "turn", role.alias("role"), escape(text).alias("body"))
         .withColumn("tokens", F.ceil(F.length("body") / TOKEN_CHARS) + TURN_TOKENS)
         .withColumn("seq", F.row_number().over(order))
-        .withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
         .withColumn("system", (F.col("role") == "system") & (F.count_if(F.col("role") == "system").over(order.rowsBetween(Window.unboundedPreceding, 0)) == 1))
-        .withColumn("span", F.floor(F.col("before") / span_tokens))
-        .withColumn("span", F.dense_rank().over(by_span))
+        # The system turn is in every span, so it takes from the room for new turns instead of counting as one.
+        .withColumn("prompt", F.sum(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(Window.partitionBy("conv_id")))
+        .withColumn("tokens", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
+        .withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
+        .withColumn("room", F.greatest(span_tokens - F.col("prompt") - history_tokens, F.floor((span_tokens - F.col("prompt")) / 2), F.lit(1)))
+        # Turns that begin in the same stretch share a span. Only the last can reach beyond the room: it gets its own.
+        .withColumn("stretch", F.floor(F.col("before") / F.ceil(F.col("room") * STRETCH)))
+        .withColumn("start", F.min("before").over(Window.partitionBy("conv_id", "stretch")))
+        .withColumn("apart", (F.col("before") > F.col("start")) & (F.col("before") + F.col("tokens") - F.col("start") > F.col("room")))
+        .withColumn("span", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("stretch", "apart")))
         .withColumn("next_start", F.min("before").over(by_span.rangeBetween(1, 1)))
+        .withColumn("next_tokens", F.sum("tokens").over(by_span.rangeBetween(1, 1)))
         .withColumn("last_span", F.max("span").over(Window.partitionBy("conv_id")))
     )
     later = F.when(F.col("system") & (F.col("last_span") > F.col("span")), F.sequence(F.col("span"), F.col("last_span"))).when(
-        F.col("next_start") - F.col("before") <= history_tokens, F.array("span", F.col("span") + 1)
+        F.col("next_start") - F.col("before") <= F.least(F.lit(history_tokens), span_tokens - F.col("prompt") - F.col("next_tokens")), F.array("span", F.col("span") + 1)
     ).otherwise(F.array("span"))
     placed = turns.select("conv_id", "seq", "role", "body", F.col("span").alias("own"), F.explode(later).alias("span"))
     head = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit("\n"))
