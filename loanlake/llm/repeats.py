@@ -25,6 +25,8 @@ from loanlake.llm.words import Texts, mix, prefix_sums, signed, span_hash, texts
 SPAN, GRAM = 100, 20
 #: Slots of the filter that picks the runs whose strings are compared one by one.
 FILTER_SLOTS = 1 << 25
+#: Stands for a null doc_id: the least 64-bit number.
+NO_ID = -(1 << 63)
 #: Slots of the filter that tells which ids may have several rows.
 ID_SLOTS = 1 << 22
 
@@ -139,11 +141,11 @@ def _compare_strings(batches):
         if not len(batch):
             continue
         # Equal rows bring the same run, one after the other.
-        place = np.stack([batch.column(c).fill_null(0).to_numpy().astype(np.int64) for c in ("gram", "doc_id", "copy", "start")])
+        place = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("gram", "doc_id", "copy", "start")])
         new = np.append(before is None or (place[:, 0] != before).any(), (place[:, 1:] != place[:, :-1]).any(0))
         before = place[:, -1]
         if not new.all():
-            batch = batch.filter(pa.array(new | batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)))
+            batch = batch.filter(pa.array(new))
             if not len(batch):
                 continue
         grams, starts = batch.column("gram").to_numpy(), batch.column("start").to_numpy()
@@ -170,22 +172,27 @@ def _compare_strings(batches):
         )
 
 
+def _with_ids(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+
+
 def find_repeats(documents: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, copy, start, end) of documents (doc_id integer, text) that repeat earlier text.
 
     Earlier means in a document of smaller id, or before in the same one; ranges may overlap. Different
     texts under one id are ordered by their hash. ``copy`` is that hash, or 0 where the id has one row.
-    Strings lie within one text; null texts and those of fewer than SPAN bytes have none."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    documents = documents.select("doc_id", "text")
-    ids = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    Strings lie within one text; null texts and those of fewer than SPAN bytes have none. Documents
+    without an id come before all others and have NO_ID for one in the result."""
+    kind = "long"
+    documents = _with_ids(documents)
+    ids = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
     several = documents.sparkSession.sparkContext.broadcast(slot_filter(ids.mapInArrow(_id_slots, "slot long"), ID_SLOTS))
     found = documents.mapInArrow(_find_runs(several), f"doc_id {kind}, {_RUN}")
     alike = Window.partitionBy("gram")
     as_before = lambda c: F.lag(c).over(alike.orderBy("content", "doc_id", "copy", "start")).eqNullSafe(F.col(c))
     marked = (
         # Of runs that equal rows bring alike the first one tells for all.
-        found.withColumn("again", F.col("content").isNull() | (as_before("content") & ~(as_before("doc_id") & as_before("copy") & as_before("start") & F.col("doc_id").isNotNull())))
+        found.withColumn("again", F.col("content").isNull() | (as_before("content") & ~(as_before("doc_id") & as_before("copy") & as_before("start"))))
         .withColumn("mixed", F.col("loops") | (F.min("content").over(alike) != F.max("content").over(alike)))
         .where("again OR mixed").select("doc_id", "copy", "start", "end", "again")
     )
@@ -233,9 +240,10 @@ def remove_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])] if rows else [pa.array([], k) for k in [pa.int64()] * 3 + [pa.binary()]]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = documents.schema["doc_id"].dataType
     grouped = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("copy", "start", "end")).alias("ranges"))
-    return documents.select("doc_id", "text").join(grouped, "doc_id", "left").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    whole = _with_ids(documents).join(grouped, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return whole.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)).cast(kind))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
