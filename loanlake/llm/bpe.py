@@ -26,6 +26,8 @@ from loanlake.llm.words import lists, texts
 
 #: Encoded words, and pieces of text between spaces, that a task remembers.
 REMEMBERED_WORDS = 400_000
+#: Characters from which words and pieces are not remembered, which bounds the memory.
+LONG_WORD = 100
 
 #: Bytes of text encoded at a time: each distinct piece among them is looked up once.
 CHUNK_BYTES = 8 << 20
@@ -58,7 +60,11 @@ class Encoder:
         strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
         self.known: dict[str, tuple[int, ...]] = {}
-        self.word = lru_cache(REMEMBERED_WORDS)(self.merge)
+        self.short_word = lru_cache(REMEMBERED_WORDS)(self.merge)
+
+    def word(self, word: str) -> tuple[int, ...]:
+        """Encode one word; long ones, which seldom return, are not remembered."""
+        return self.short_word(word) if len(word) < LONG_WORD else self.merge(word)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Merge one word's symbols, the lowest rank first and the leftmost of equals."""
@@ -120,7 +126,7 @@ class Encoder:
                 ids = self.known.get(piece)
                 if ids is None:
                     ids = self.piece(piece)
-                    if len(piece) < 100:
+                    if len(piece) < LONG_WORD:
                         self.known[piece] = ids
                 encoded.append(ids)
             size = np.fromiter(map(len, encoded), np.int64, len(encoded))
