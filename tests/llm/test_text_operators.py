@@ -145,6 +145,66 @@ def test_changed_licence_text_is_still_found(spark):
     assert [(r.label, r.first_word) for r in spans.collect()] == [("mit", 1)]
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "cc-by-nc-nd"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "lgpl"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License", "agpl"),
+])
+def test_notices_of_near_alike_licences(spark, notice, label):
+    spans, _ = licences.scan(spark.createDataFrame([(1, f"See: {notice}, as published")], "doc_id long, text string"))
+    assert {r.label for r in spans.collect()} == {label}
+
+
+def test_rows_without_an_id_and_several_under_one(spark, tmp_path):
+    """Each row is judged by its own text."""
+    passage, notice = prose(60, 30), "under the mit license"
+    given = [(None, passage), (None, notice), (None, passage), (1, passage + " end"), (1, "two words"), (1, notice + " " + notice)]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = decontamination.contamination(docs, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 4, 0), (0, 30, 30), (0, 30, 30), (1, 2, 0), (1, 8, 0), (1, 31, 30)]
+    labels = licences.document_licences(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base) for r in labels) == [(0, 4, 1), (0, 30, 0), (0, 30, 0), (1, 2, 0), (1, 8, 2), (1, 31, 0)]
+    # Equal rows count as one document, so the passage stays in both that have no id.
+    kept = repeats.remove_ranges(docs, repeats.find_repeats(docs)).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in kept) == sorted((i or 0, " end" if t == passage + " end" else t) for i, t in given)
+
+
+def test_each_language_has_tables_of_its_own(spark):
+    """Languages learned beside many others are told apart as well as alone."""
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy", "äöüßé", "абвгд", "ежзий", "αβγδε", "ζηθικ"]
+
+    def text(n, seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choice(letters[n]) for _ in range(5)) for _ in range(30))
+
+    docs = [(100 * n + i, text(n, 100 * n + i), f"l{n}") for n in range(10) for i in range(6)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    few, many = language.fit(frame.where("lang < 'l2'")), language.fit(frame)
+    assert {r.doc_id // 100: r.lang_pred for r in language.predict(frame, many).collect()} == {n: f"l{n}" for n in range(10)}
+    assert [len(b) // (many.byte_class.max() + 1) for b in many.bits[:2]] == [len(b) // (few.byte_class.max() + 1) for b in few.bits]
+
+
+def test_thresholds_follow_the_group_and_never_jump(spark):
+    """A source full of symbols keeps its own, another loses the same text; one more document changes little."""
+    def row(i, symbols, source):
+        return i, " ".join(["#" * symbols, *prose(i, 40).split()]), "xx", source
+
+    plain = [row(i, 0, "plain") for i in range(600)]
+    code = [row(1000 + i, 20 + i % 40, "code") for i in range(600)]
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = docs([*plain, *code, row(5000, 60, "plain"), row(5001, 60, "code")])
+    runs = [{r.doc_id: r.kept for r in quality_rules.judge(mixed.repartition(n)).collect()} for n in (1, 7)]
+    assert runs[0] == runs[1] and (runs[0][5000], runs[0][5001]) == (False, True) and all(runs[0][i] for i in range(600))
+    limit = lambda n: quality_rules.thresholds(quality_rules.measure(docs(plain + plain + code[:n]))).where("in_source = 'code'").first().max_symbol_share
+    steps = [limit(n) for n in (198, 199, 200, 201)]
+    assert max(steps) - min(steps) < 0.02
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
@@ -217,6 +277,25 @@ def test_long_chats_come_back_whole(spark):
     assert rows(chat.read_back(chats), "conv_id")[1].n_turns == 60
 
 
+def test_chat_spans_keep_to_the_budget(spark):
+    """Made-up chats of turns of all lengths; tokens are counted as the formatter counts them."""
+    draw = random.Random(3)
+    turns = []
+    for conv, prompt in enumerate((0, 40, 900, 1300, 5000)):
+        turns += [(conv, 0, "system", "s" * prompt)] * bool(prompt)
+        turns += [(conv, n, ("assistant", "user")[n % 2], "w" * draw.choice((3, 80, 400, 1100, 2500))) for n in range(1, 120)]
+    chats = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), span_tokens=500, history_tokens=120)
+    repeated = 0
+    for span in chats.collect():
+        parts = [p.split("\n", 1) for p in span.text.split("</s>")[:-1]]
+        tokens = [-(-len(body) // chat.TOKEN_CHARS) + chat.TURN_TOKENS for _, body in parts]
+        prompt = parts[0][0] == "<s>system"
+        assert sum(tokens) <= 500 or len(parts) <= 1 + prompt, (span.conv_id, span.span, tokens)
+        repeated += span.n_repeated > prompt
+    assert repeated > 20
+    assert {r.conv_id: r.n_turns for r in chat.read_back(chats).collect()} == {c: 119 + (c > 0) for c in range(5)}
+
+
 def test_repeated_words_are_counted(documents, texts):
     found = rows(quality_rules.measure(documents))
     for i, t in texts.items():
