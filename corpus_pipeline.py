@@ -26,29 +26,34 @@ def _row_key(docs: DataFrame) -> Column:
     return F.col("doc_id") if unclear.isEmpty() else F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
 
 
+def _spare_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have: longer than all of its own."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    key = _row_key(docs)
-    kept = quality_rules.judge(docs.withColumn("doc_id", key)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return docs.withColumn("row_key", key).join(kept, "row_key", "left_semi").select(*docs.columns)
+    key, name = _row_key(docs), _spare_name(docs)
+    kept = quality_rules.judge(docs.withColumn("doc_id", key)).where("kept").select(F.col("doc_id").alias(name))
+    return docs.withColumn(name, key).join(kept, name, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document of least id from each group whose word 5-grams are at least 80 % alike.
 
     Of equal rows one is kept; different texts under one id are documents of their own."""
-    key = _row_key(docs)
+    key, name = _row_key(docs), _spare_name(docs)
     groups = similarity_join.similar_groups(docs.select(key.alias("doc_id"), "text"), shingle=5, percent=80)
-    firsts = docs.withColumn("row_key", key).join(groups.where("component_id = doc_id").select(F.col("doc_id").alias("row_key")), "row_key", "left_semi")
-    repeated = isinstance(firsts.schema["row_key"].dataType, StructType)
-    return (firsts.dropDuplicates(["row_key"]) if repeated else firsts).select(*docs.columns)
+    firsts = docs.withColumn(name, key).join(groups.where("component_id = doc_id").select(F.col("doc_id").alias(name)), name, "left_semi")
+    repeated = isinstance(firsts.schema[name].dataType, StructType)
+    return (firsts.dropDuplicates([name]) if repeated else firsts).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    key = _row_key(docs)
+    key, name = _row_key(docs), _spare_name(docs)
     overlaps, _ = decontamination.find_overlaps(docs.withColumn("doc_id", key), read_table(spark, tables_dir, "benchmark"))
-    return docs.withColumn("row_key", key).join(overlaps.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    return docs.withColumn(name, key).join(overlaps.select(F.col("doc_id").alias(name)).distinct(), name, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
