@@ -259,11 +259,11 @@ def test_the_corpus_keeps_one_of_equal_rows(spark):
 
 def test_documents_without_an_id_stay_in_the_corpus(spark, tmp_path):
     given = [(None, prose(50, 90)), (None, prose(51, 90)), (None, "too short"), (1, prose(52, 90)), (None, prose(53, 90))]
-    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in given], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t), "mine") for i, t in given], "doc_id long, text string, lang string, source string, n_chars long, row_key string")
     spark.createDataFrame([(1, prose(53, 90)[:300])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, str(tmp_path))
-    assert sorted(r.text for r in docs.collect()) == sorted(given[i][1] for i in (0, 1, 3))
+    assert sorted((r.text, r.row_key) for r in docs.collect()) == sorted((given[i][1], "mine") for i in (0, 1, 3))
 
 
 def test_long_chats_come_back_whole(spark):
