@@ -4,7 +4,8 @@ Strings of SPAN bytes start at nearly every byte, far too many to compare one by
 starts are gathered into runs that end where the smallest hash of the short grams inside the string
 changes. That depends on the bytes alone, so copies of a passage are cut alike. A run with
 the same bytes as an earlier one is repeated as a whole. What is left are the runs at the edges of
-repeated passages, which agree with others in part; only of these are the single strings compared.
+repeated passages, which agree with others in part; only of these are the single strings compared, in
+Burrows-Wheeler transforms of shards of runs, which are merged where a gram occurs in several.
 
 A row that is given twice does not repeat itself: equal rows count as one document, and each comes back
 with the same bytes removed. Different texts under one id are told apart by ``copy``, a hash of the text.
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.shared import keep, read_table, slot_filter
+from loanlake.llm.suffixes import merge, transform
 from loanlake.llm.words import Texts, mix, prefix_sums, signed, span_hash, texts
 
 SPAN, GRAM = 100, 20
 #: Slots of the filter that picks the runs whose strings are compared one by one.
 FILTER_SLOTS = 1 << 25
+#: Strings of a run that are compared as one text.
+PIECE = 200
 #: Stands for a null doc_id: the least 64-bit number.
 NO_ID = -(1 << 63)
 #: Slots of the filter that tells which ids may have several rows.
@@ -134,9 +138,11 @@ def _id_slots(batches):
 
 
 def _compare_strings(batches):
-    """Strings seen before in runs (doc_id, copy, gram, start, bytes) that come ordered by gram, document
-    and start. Equal strings have equal grams, so only the current gram's strings are remembered."""
-    seen, current, before = np.zeros(0, np.uint64), None, None
+    """Repeated strings of runs (doc_id, copy, gram, start, bytes) that come ordered by gram, document and start.
+
+    Every batch is a shard with a transform of its own. Equal strings have equal grams, so shards are merged
+    where a gram goes on from one to the next, and only in the texts of that gram that brought new strings."""
+    known, current, before = None, None, None
     for batch in batches:
         if not len(batch):
             continue
@@ -150,26 +156,27 @@ def _compare_strings(batches):
                 continue
         grams, starts = batch.column("gram").to_numpy(), batch.column("start").to_numpy()
         t = next(texts(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string()), 1 << 62))
-        sums = prefix_sums(t.data)
-        count = t.ends - t.starts - SPAN + 1
-        owner = np.repeat(np.arange(len(count)), count)
-        at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        string = span_hash(sums, t.starts[owner] + at, t.starts[owner] + at + SPAN)
-        again = np.ones(len(string), bool)
-        again[np.unique(string, return_index=True)[1]] = False
-        if grams[0] == current:
-            again |= np.isin(string, seen)
-        tail = np.unique(string[grams[owner] == grams[-1]])
-        seen, current = (np.union1d(seen, tail) if grams[-1] == current else tail), grams[-1]
+        shard, again = transform(t, SPAN)
+        if grams[0] != current:
+            known = None
+        if known:
+            merged, found = merge(known, shard.only(grams == current), SPAN)
+            again[found] = True
+        # Texts with a string that none before them has stay for the next shard.
+        string = np.arange(len(t.data)) + SPAN <= np.repeat(t.ends, t.ends - t.starts)
+        brings = np.logical_or.reduceat(string & ~again, t.starts)
+        if known and grams[-1] == current:
+            known = merged.only(np.append(np.ones(known.size, bool), brings[grams == current]))
+        else:
+            known, current = shard.only(brings & (grams == grams[-1])), grams[-1]
         # Consecutive repeated strings of a run become one range.
-        begins = again.copy()
-        begins[1:] &= ~(again[:-1] & (owner[1:] == owner[:-1]))
-        stops = again.copy()
-        stops[:-1] &= ~(again[1:] & (owner[1:] == owner[:-1]))
+        begins, stops = again.copy(), again.copy()
+        begins[1:] &= ~again[:-1]
+        stops[:-1] &= ~again[1:]
         a, b = np.flatnonzero(begins), np.flatnonzero(stops)
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(pa.array(owner[a])) for c in ("doc_id", "copy")), pa.array(starts[owner[a]] + at[a]), pa.array(starts[owner[b]] + at[b] + SPAN)], ["doc_id", "copy", "start", "end"]
-        )
+        owner = np.searchsorted(t.starts, a, "right") - 1
+        shift = starts[owner] - t.starts[owner]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in ("doc_id", "copy")), pa.array(a + shift), pa.array(b + shift + SPAN)], ["doc_id", "copy", "start", "end"])
 
 
 def _with_ids(documents: DataFrame) -> DataFrame:
@@ -210,9 +217,14 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 owner, first, end, gram, _, _ = runs(t)
                 start = first - t.starts[owner]
                 hit = np.flatnonzero(flags[_slots(numbers[owner], start)])
+                # Pieces of at most PIECE strings, so that transforms merge in few rounds.
+                pieces = -(-(end[hit] - first[hit] - SPAN + 1) // PIECE)
+                skip = PIECE * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                hit = np.repeat(hit, pieces)
+                first, end = first[hit] + skip, np.minimum(end[hit], first[hit] + skip + PIECE + SPAN - 1)
                 data = memoryview(np.ascontiguousarray(t.data))
-                parts = pa.array([bytes(data[a:b]) for a, b in zip(first[hit].tolist(), end[hit].tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner[hit])), pa.array(copy[owner[hit]]), pa.array(signed(gram[hit])), pa.array(start[hit]), parts], ["doc_id", "copy", "gram", "start", "bytes"])
+                parts = pa.array([bytes(data[a:b]) for a, b in zip(first.tolist(), end.tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner[hit])), pa.array(copy[owner[hit]]), pa.array(signed(gram[hit])), pa.array(start[hit] + skip), parts], ["doc_id", "copy", "gram", "start", "bytes"])
 
     strings = documents.mapInArrow(partly_alike, f"doc_id {kind}, copy long, gram long, start long, bytes binary")
     edges = strings.repartition("gram").sortWithinPartitions("gram", "doc_id", "copy", "start").mapInArrow(_compare_strings, f"doc_id {kind}, copy long, start long, end long")
