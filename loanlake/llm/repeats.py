@@ -29,6 +29,8 @@ SPAN, GRAM = 100, 20
 FILTER_SLOTS = 1 << 25
 #: Strings of a run that are compared as one text.
 PIECE = 200
+#: Runs in a shard.
+SHARD = 1000
 #: Stands for a null doc_id: the least 64-bit number.
 NO_ID = -(1 << 63)
 #: Slots of the filter that tells which ids may have several rows.
@@ -137,12 +139,9 @@ def _id_slots(batches):
         yield pa.RecordBatch.from_arrays([pa.array(_slots(ids, np.zeros(len(ids), np.int64)) & (ID_SLOTS - 1))], ["slot"])
 
 
-def _compare_strings(batches):
-    """Repeated strings of runs (doc_id, copy, gram, start, bytes) that come ordered by gram, document and start.
-
-    Every batch is a shard with a transform of its own. Equal strings have equal grams, so shards are merged
-    where a gram goes on from one to the next, and only in the texts of that gram that brought new strings."""
-    known, current, before = None, None, None
+def _shards(batches):
+    """Runs in shards of about SHARD, small enough for a processor's cache. A gram's runs in a batch stay together."""
+    before = None
     for batch in batches:
         if not len(batch):
             continue
@@ -150,10 +149,22 @@ def _compare_strings(batches):
         place = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("gram", "doc_id", "copy", "start")])
         new = np.append(before is None or (place[:, 0] != before).any(), (place[:, 1:] != place[:, :-1]).any(0))
         before = place[:, -1]
-        if not new.all():
-            batch = batch.filter(pa.array(new))
-            if not len(batch):
-                continue
+        batch = batch.filter(pa.array(new))
+        grams = batch.column("gram").to_numpy()
+        changes = np.append(np.flatnonzero(grams[1:] != grams[:-1]) + 1, len(grams))
+        cuts = np.unique(changes[np.searchsorted(changes, np.arange(SHARD, len(grams) + 1, SHARD))])
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(grams)]):
+            if a < b:
+                yield batch.slice(a, b - a)
+
+
+def _compare_strings(batches):
+    """Repeated strings of runs (doc_id, copy, gram, start, bytes) that come ordered by gram, document and start.
+
+    Every shard has a transform of its own. Equal strings have equal grams, so shards are merged
+    where a gram goes on from one to the next, and only in the texts of that gram that brought new strings."""
+    known, current = None, None
+    for batch in _shards(batches):
         grams, starts = batch.column("gram").to_numpy(), batch.column("start").to_numpy()
         t = next(texts(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string()), 1 << 62))
         shard, again = transform(t, SPAN)

@@ -46,19 +46,24 @@ def transform(t: Texts, span: int) -> tuple[Transform, np.ndarray]:
     key = np.zeros(n, np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | np.where(left > i, symbols[i : n + i], np.uint64(0))
+    # A rank is the first slot in the order that suffixes with equal beginnings share.
+    order, slots, rank = np.argsort(key), np.arange(n), np.empty(n, np.int64)
+    suffix, key = order, key[order]
     width, same = 8, None
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.append(0, np.cumsum(ranked[1:] != ranked[:-1]))
-        distinct = n == 0 or rank[order[-1]] == n - 1
-        if same is None and (2 * width > span or distinct):
+        opens = np.append(True, key[1:] != key[:-1])[: len(key)]
+        rank[suffix] = np.maximum.accumulate(np.where(opens, slots, 0))
+        slots = slots[~(opens & np.append(opens[1:], True)[: len(key)])]  # the others have their final place
+        if same is None and (2 * width > span or not len(slots)):
             # A string is known by its first and its last ``width`` bytes.
             same = rank * n + rank[np.minimum(place + span - width, n - 1)]
-        if distinct:
+        if not len(slots):
             break
-        key = rank * (n + m) + np.where(left > width, rank[np.minimum(place + width, n - 1)] + m, owner)
+        suffix = order[slots]
+        key = rank[suffix] * (n + m) + np.where(left[suffix] > width, rank[np.minimum(suffix + width, n - 1)] + m, owner[suffix])
+        by_key = np.argsort(key)
+        suffix, key = suffix[by_key], key[by_key]
+        order[slots] = suffix
         width *= 2
     whole = order[left[order] >= span]
     opens = np.append(True, same[whole[1:]] != same[whole[:-1]])[: len(whole)]
