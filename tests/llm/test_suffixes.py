@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanlake.llm import suffixes
+from loanlake.llm import repeats, suffixes
 from loanlake.llm.words import texts
 
 SPAN = 12
@@ -54,3 +54,24 @@ def test_texts_leave_a_transform():
     part = whole.only(np.array([True, False, True, True]))
     assert part.before.tolist() == bytes_before([values[0], *values[2:]])
     assert part.size == 3
+
+
+def test_a_gram_that_fills_several_batches():
+    """However its runs are cut into batches, the same bytes are found."""
+    rng = np.random.default_rng(3)
+    parts = ["".join(rng.choice(list("abcdé"), 70)) for _ in range(6)]
+    runs = [(parts[a] + parts[b] + parts[c]).encode() for a, b, c in rng.integers(0, 6, (40, 3))]
+    runs[30:] = [run.upper() for run in runs[30:]]  # strings of another gram are others
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(40), "copy": [0] * 40, "gram": [5] * 30 + [9] * 10, "start": [7] * 40, "bytes": runs})
+    expected, seen = set(), set()
+    for i, run in enumerate(runs):
+        for at in range(len(run) - repeats.SPAN + 1):
+            string = run[at : at + repeats.SPAN]
+            expected |= {(i, 7 + at)} if string in seen else set()
+            seen.add(string)
+    for size in (3, 7, 30, 40):
+        found = set()
+        for out in repeats._compare_strings(rows.slice(a, size) for a in range(0, 40, size)):
+            for r in out.to_pylist():
+                found |= {(r["doc_id"], at) for at in range(r["start"], r["end"] - repeats.SPAN + 1)}
+        assert found == expected, size
