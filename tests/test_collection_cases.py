@@ -31,3 +31,17 @@ def test_cases_open_and_close(spark, tmp_path):
         ("A", 1, "01-02", "02-02", 30.0, "cured"), ("A", 4, "04-02", "07-01", 20.0, "silent"), ("A", 5, "07-02", None, 40.0, "open"),
         ("B", 1, "01-02", "02-02", 5.0, "cured"), ("C", 1, "01-02", "04-01", 7.0, "silent"), ("D", 5, "07-02", None, 3.0, "open"),
     }
+
+
+def test_silent_loans_are_forgotten_and_not_reopened_by_late_rows(spark, tmp_path):
+    """What is known of all loans is one table; a silent loan leaves it in the trigger that shows its silence."""
+    manifest = manifest_of(spark, {1: "2024-01-02", 2: "2024-01-09", 3: "2024-05-02", 4: "2024-05-09"})
+    kept = []
+    for rows in [[feed_row("A", 1, overdue_amt="5"), feed_row("B", 1, overdue_amt="0")], [feed_row("C", 3, overdue_amt="7")], [feed_row("A", 2, overdue_amt="9"), feed_row("C", 4, overdue_amt="8")]]:
+        feed_of(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        start_case_stream(feed_stream(spark, f"{tmp_path}/feed"), manifest, f"{tmp_path}/out").awaitTermination()
+        known = spark.read.parquet(f"{tmp_path}/out/loans/turn={len(kept) % 2}").where("loan IS NOT NULL")
+        kept.append({r["loan_id"] for r in known.collect()})
+    assert kept == [{"A", "B"}, {"C"}, {"C"}]
+    found = {tuple(r) for r in read_cases(spark, f"{tmp_path}/out", manifest).select("loan_id", "opened_by", "peak_overdue", "outcome").collect()}
+    assert found == {("A", 1, 5.0, "silent"), ("C", 3, 8.0, "open")}
