@@ -8,6 +8,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loanlake.functions.calendar import month_spine
@@ -15,6 +16,7 @@ from loanlake.params import LabelDefinition
 from loanlake.plans import medallion
 from loanlake.sources.feed import read_feed
 from loanlake.sources.layers import LayerStore
+from tests.rows import feed_of, feed_row
 
 D = dt.date
 
@@ -142,3 +144,16 @@ def test_layers_are_queryable_with_sql(spark, small_dir):
     assert got == store.read_gold(months, ["30dpd_6mob"]).count()
     logged = spark.sql("SELECT sum(row_count) AS n FROM t_row_counts WHERE layer = 'silver'").collect()[0]["n"]
     assert logged == store.read_silver(months).count()
+
+
+def test_layer_writes_keep_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    """A task that sorts its rows by month first holds all of them in memory."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (seen.append((path, int(spark.conf.get(setting)))), write(self, path, *a, **b))[1])
+    before, months = spark.conf.get(setting), month_spine("2023-01-01", "2024-12-01")
+    rows = feed_of(spark, [feed_row("A", 1, snapshot_date=str(m)) for m in months])
+    store = LayerStore(spark, str(tmp_path))
+    medallion.build_bronze(store, rows, months)
+    medallion.build_silver(store, months)
+    assert [n >= len(months) for path, n in seen if path.endswith(("/bronze", "/silver"))] == [True, True]
+    assert spark.conf.get(setting) == before and store.read_silver(months).count() == len(months)
