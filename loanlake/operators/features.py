@@ -43,8 +43,8 @@ def known_features(versions: DataFrame, feature_dates: list[dt.date]) -> DataFra
     day = lambda d: F.lit(d).cast("date")
     counts_at = lambda d: (F.col("snapshot_date") < d) & (F.add_months(d, -LOOK_BACK_MONTHS) <= F.col("snapshot_date")) & current_at(d)
     dates = F.filter(F.array(*[day(d) for d in feature_dates]), counts_at)
-    # Most versions count for few dates, so the rows are typed before they are repeated.
-    known = typed_versions(versions).withColumn("feature_date", F.explode(dates))
+    # Versions count for several dates each, so they are typed and dealt out by loan before they are repeated.
+    known = typed_versions(versions).repartition("loan_id").withColumn("feature_date", F.explode(dates))
     last = F.struct("snapshot_date", "Customer_ID", "mob", "dpd", "overdue_amt", "balance")
     loans = known.groupBy("feature_date", "loan_id").agg(
         F.max_by(last, "snapshot_date").alias("last"), F.count("*").cast("int").alias("snapshots_known"), F.count_if(F.col("overdue_amt") > 0).cast("int").alias("snapshots_overdue"),
