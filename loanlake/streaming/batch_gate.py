@@ -40,8 +40,8 @@ _REPORT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.Struct
 
 
 def start_receiving(feed: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep every row of the ``feed`` stream, by batch."""
-    writer = feed.withColumn("batch", F.col("batch_id")).writeStream.format("parquet").partitionBy("batch")
+    """Keep every row of the ``feed`` stream, by batch. Each batch goes to one task, which writes one file for it."""
+    writer = feed.withColumn("batch", F.col("batch_id")).repartition("batch").writeStream.format("parquet").partitionBy("batch")
     return writer.option("checkpointLocation", f"{root}/progress/received").option("path", f"{root}/received").trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -82,7 +82,7 @@ def start_gate(spark: SparkSession, manifest: DataFrame, root: str, patience_day
 
     def open_gate(changed: DataFrame, epoch: int) -> None:
         session = changed.sparkSession
-        changed.coalesce(1).write.mode("overwrite").parquet(f"{root}/status/epoch={epoch}")
+        changed.write.mode("overwrite").parquet(f"{root}/status/epoch={epoch}")
         now = session.read.schema(T.StructType(STATUS_SCHEMA.fields[:3])).parquet(f"{root}/status/epoch={epoch}")
         complete = [r["batch_id"] for r in now.where(_complete() & (F.col("delivered_rows") > 0)).select("batch_id").collect()]
         if complete:
@@ -92,7 +92,7 @@ def start_gate(spark: SparkSession, manifest: DataFrame, root: str, patience_day
         latest = status.agg(F.max("listed.extracted_at").alias("latest"))
         overdue = status.where("listed IS NOT NULL AND NOT complete").crossJoin(F.broadcast(latest)).where(F.col("latest") > _overdue_since(patience_days))
         earlier = _reports(session, root).where(F.col("epoch") < epoch)
-        overdue.join(earlier, "batch_id", "left_anti").select("batch_id").coalesce(1).write.mode("overwrite").parquet(f"{root}/reports/epoch={epoch}")
+        overdue.join(earlier, "batch_id", "left_anti").select("batch_id").write.mode("overwrite").parquet(f"{root}/reports/epoch={epoch}")
 
     writer = batches.writeStream.outputMode("update").foreachBatch(open_gate).option("checkpointLocation", f"{root}/progress/gate")
     return writer.trigger(**(trigger or {"availableNow": True})).start()

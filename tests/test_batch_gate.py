@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loanlake.sources.feed import MANIFEST_SCHEMA
-from loanlake.streaming.batch_gate import gated_bronze, held_rows, overdue_batches, start_gate, start_receiving
+from loanlake.streaming.batch_gate import gated_bronze, held_rows, overdue_batches, received_rows, start_gate, start_receiving
 from loanlake.streaming.feed_stream import feed_stream
 from tests.rows import feed_of, feed_row, manifest_of
 
@@ -41,3 +41,15 @@ def test_batches_wait_for_their_declared_rows(spark, tmp_path):
     assert loans(held_rows(spark, root)) == ["X"]
     assert report() == {(5, 7, 0, 4)}
     assert spark.read.parquet(f"{root}/reports").groupBy("batch_id").count().where("count > 1").count() == 0
+
+
+def test_status_is_written_by_the_tasks_that_count(spark, tmp_path):
+    """One task for all counts would hold the memory of every partition; all rows are made up."""
+    batches = range(1, 41)
+    feed_of(spark, [feed_row("A", b) for b in batches]).repartition(4).write.parquet(f"{tmp_path}/feed")
+    manifest_of(spark, {b: "2024-03-02" for b in batches}, {b: 1 for b in batches}).write.parquet(f"{tmp_path}/manifest")
+    start_receiving(feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/gate").awaitTermination()
+    assert len(received_rows(spark, f"{tmp_path}/gate").inputFiles()) == len(batches)
+    start_gate(spark, spark.readStream.schema(MANIFEST_SCHEMA).parquet(f"{tmp_path}/manifest"), f"{tmp_path}/gate").awaitTermination()
+    assert len(spark.read.parquet(f"{tmp_path}/gate/status/epoch=0").inputFiles()) > 1
+    assert gated_bronze(spark, f"{tmp_path}/gate").count() == len(batches)
