@@ -126,7 +126,7 @@ def start_snapshot_count_stream(stream: DataFrame, counts_root: str, checkpoint:
     counts = stream.groupBy(parse_date(F.col("snapshot_date")).alias("snapshot_date")).agg(F.count(F.lit(1)).alias("row_count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/epoch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{counts_root}/epoch={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
