@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.calendar import month_spine
 from loanlake.params import LabelDefinition
 from loanlake.plans import medallion
+from loanlake.sources.csv_text import write_csv
 from loanlake.sources.feed import read_feed
 from loanlake.sources.layers import LayerStore
 from tests.rows import feed_of, feed_row
@@ -157,3 +158,12 @@ def test_layer_writes_keep_files_open_instead_of_sorting(spark, tmp_path, monkey
     medallion.build_silver(store, months)
     assert [n >= len(months) for path, n in seen if path.endswith(("/bronze", "/silver"))] == [True, True]
     assert spark.conf.get(setting) == before and store.read_silver(months).count() == len(months)
+
+
+def test_csv_months_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, path, *a, **b: (seen.append(int(spark.conf.get(setting))), write(self, path, *a, **b))[1])
+    months = month_spine("2023-01-01", "2024-12-01")
+    rows = feed_of(spark, [feed_row("A", 1, snapshot_date=str(m)) for m in months])
+    write_csv(rows, f"{tmp_path}/csv", ("snapshot_date",))
+    assert seen[0] >= len(months) and len(spark.read.text(f"{tmp_path}/csv").inputFiles()) >= len(months)
