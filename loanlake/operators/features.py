@@ -40,16 +40,17 @@ TRAINING_SCHEMA = T.StructType([_TEXT["loan_id"], T.StructField("snapshot_date",
 
 def known_features(versions: DataFrame, feature_dates: list[dt.date]) -> DataFrame:
     """One row per feature date and loan with snapshots known at that date from the months before it."""
-    day = lambda d: F.lit(d).cast("date")
-    counts_at = lambda d: (F.col("snapshot_date") < d) & (F.add_months(d, -LOOK_BACK_MONTHS) <= F.col("snapshot_date")) & current_at(d)
-    dates = F.filter(F.array(*[day(d) for d in feature_dates]), counts_at)
-    # Versions count for several dates each, so they are typed and dealt out by loan before they are repeated.
-    known = typed_versions(versions).repartition("loan_id").withColumn("feature_date", F.explode(dates))
-    last = F.struct("snapshot_date", "Customer_ID", "mob", "dpd", "overdue_amt", "balance")
-    loans = known.groupBy("feature_date", "loan_id").agg(
-        F.max_by(last, "snapshot_date").alias("last"), F.count("*").cast("int").alias("snapshots_known"), F.count_if(F.col("overdue_amt") > 0).cast("int").alias("snapshots_overdue"),
-        F.max("dpd").alias("max_dpd"), F.try_divide(F.sum("paid_amt"), F.sum("due_amt")).alias("paid_ratio"),
-    ).select("*", "last.*", F.col("last.snapshot_date").alias("last_snapshot"))
+    dates = F.array(*[F.lit(d).cast("date") for d in feature_dates])
+    counts_at = lambda d, v: (v["snapshot_date"] < d) & (F.add_months(d, -LOOK_BACK_MONTHS) <= v["snapshot_date"]) & current_at(d, v)
+    total = lambda name: F.aggregate(F.col("known")[name].cast("array<double>"), F.lit(None).cast("double"), lambda a, x: F.coalesce(a + x, a, x))
+    # Versions count for several dates each. They are gathered by loan once, so that no task sorts repeated rows.
+    version = F.struct("snapshot_date", "valid_from", "valid_to", "Customer_ID", "mob", "dpd", "overdue_amt", "balance", "paid_amt", "due_amt")
+    gathered = typed_versions(versions).select("loan_id", version.alias("version")).repartition("loan_id").groupBy("loan_id").agg(F.collect_list("version").alias("versions"))
+    known_at = F.transform(dates, lambda d: F.struct(d.alias("feature_date"), F.filter("versions", lambda v: counts_at(d, v)).alias("known")))
+    loans = gathered.select("loan_id", F.inline(F.filter(known_at, lambda at: F.size(at["known"]) > 0))).select(
+        "feature_date", "loan_id", F.array_max("known").alias("last"), F.size("known").alias("snapshots_known"), F.size(F.filter("known", lambda v: v["overdue_amt"] > 0)).alias("snapshots_overdue"),
+        F.array_max(F.col("known")["dpd"]).alias("max_dpd"), F.try_divide(total("paid_amt"), total("due_amt")).alias("paid_ratio"),
+    ).select("*", *[F.col("last")[c].alias(c) for c in ("Customer_ID", "mob", "dpd", "overdue_amt", "balance")], F.col("last.snapshot_date").alias("last_snapshot"))
     # A borrower may hold a large share of all loans: sums are combined before they are shuffled.
     borrowers = loans.where("Customer_ID IS NOT NULL").groupBy("feature_date", "Customer_ID").agg(F.sum("overdue_amt").alias("borrower_overdue"))
     return loans.join(borrowers, ["feature_date", "Customer_ID"], "left").select(*FEATURE_SCHEMA.fieldNames())

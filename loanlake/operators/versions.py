@@ -83,10 +83,10 @@ def typed_versions(versions: DataFrame) -> DataFrame:
     return silver.select("*", "span.*").drop("span")
 
 
-def current_at(day: Column) -> Column:
+def current_at(day: Column, version: Column) -> Column:
     """Whether a version was current at midnight UTC of ``day``, whatever the session's time zone."""
     midnight = F.unix_date(day).cast("long") * MICROS_PER_DAY
-    return (F.unix_micros("valid_from") <= midnight) & (F.col("valid_to").isNull() | (F.unix_micros("valid_to") > midnight))
+    return (F.unix_micros(version["valid_from"]) <= midnight) & (version["valid_to"].isNull() | (F.unix_micros(version["valid_to"]) > midnight))
 
 
 def label_restatements(versions: DataFrame, definition: LabelDefinition) -> DataFrame:

@@ -11,8 +11,9 @@ from loanlake.functions.calendar import month_spine
 from loanlake.operators.arrears import to_silver
 from loanlake.operators.cube import bad_rate_cube
 from loanlake.operators.drift import value_bin
-from loanlake.operators.features import training_rows
+from loanlake.operators.features import known_features, training_rows
 from loanlake.operators.survival import time_to_default
+from loanlake.operators.versions import delivered_states, versions_of
 from loanlake.params import STANDARD_LABEL
 from loanlake.plans.features import build_features, feature_table
 from loanlake.plans.risk import drift_between, summarise_months, summary_table
@@ -47,6 +48,16 @@ def test_features_are_those_known_at_the_label_date(spark, tmp_path):
     assert {(r.feature_date.month, r.loan_id): r for r in store.read().collect()} == rows
 
 
+def test_versions_are_not_sorted_once_per_feature_date(spark):
+    """Rows repeated for every date that they count for fill memory and disk when they are sorted."""
+    feed = feed_of(spark, [feed_row("A", 1, snapshot_date="2024-03-01", paid_amt=None), feed_row("A", 2, snapshot_date="2024-04-01", paid_amt="50", overdue_amt="50")])
+    versions = versions_of(delivered_states(feed, manifest_of(spark, {1: "2024-03-02T00:00:00", 2: "2024-04-02T00:00:00"}))).localCheckpoint()
+    found = known_features(versions, [dt.date(2024, m, 1) for m in (3, 4, 5, 12)])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.feature_date.month: (r.last_snapshot.month, r.snapshots_known, r.snapshots_overdue, r.paid_ratio) for r in found.collect()}
+    assert got == {4: (3, 1, 0, 0.0), 5: (4, 2, 1, 0.25)}
+
+
 def test_time_to_default_with_loans_that_leave_early(spark):
     """Seen at months 1 to 4: A defaults at 3; B is seen up to 2 only; C stays free; D enters at 2 and defaults at
     4; E is in default when first seen; F is seen once. At risk: A, B, C; then A, C, D; then C, D."""
