@@ -3,7 +3,7 @@ exact duplicates and loan snapshots delivered in several differing versions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,13 +76,13 @@ def conflicting_versions(bronze: DataFrame) -> DataFrame:
     """(loan, snapshot) keys delivered in two or more differing versions of the typed
     source columns, compared as exact text; remarks and batch are ignored."""
     keyed = bronze.where(F.col("loan_id").isNotNull()).withColumn("snapshot_key", parse_date(F.col("snapshot_date")))
-    versions = keyed.groupBy("loan_id", "snapshot_key", *TYPED_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("copies"))
-    return (
-        versions.groupBy("loan_id", "snapshot_key")
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies"))
-        .where(F.col("versions") >= 2)
-        .select("loan_id", F.col("snapshot_key").alias("snapshot_date"), "versions", "copies")
+    # Nearly all rows differ, so each key's rows are sorted and counted in passing: its last row has both counts.
+    in_order = Window.partitionBy("loan_id", "snapshot_key").orderBy(*TYPED_COLUMNS[1:])
+    counted = keyed.select(
+        "loan_id", F.col("snapshot_key").alias("snapshot_date"), F.dense_rank().over(in_order).cast("long").alias("versions"),
+        F.row_number().over(in_order).cast("long").alias("copies"), F.lead(F.lit(True)).over(in_order).alias("more"),
     )
+    return counted.where("more IS NULL AND versions >= 2").drop("more")
 
 
 #: Types that the values of an extract file may suggest for a column of each silver type.

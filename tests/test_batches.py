@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from loanlake.operators.quality import conflicting_versions
 from loanlake.plans.batches import read_upserted, upsert_batches
 from loanlake.sources.feed import read_feed, read_manifest
+from tests.rows import feed_of, feed_row
 
 
 def _rows(df):
@@ -60,3 +62,11 @@ def test_refresh_rebuilds_only_new_months_then_nothing(spark, small_dir):
 
     run_backfill(full, feed, months)
     assert _rows(store.read_silver(months)) == _rows(full.read_silver(months))
+
+
+def test_conflicting_versions_are_counted_without_holding_all_rows(spark):
+    """Rows nearly all differ, so an aggregation would keep every row of a task in memory."""
+    rows = [feed_row("A", 1), feed_row("A", 2, remarks="again"), feed_row("A", 3, balance=None), feed_row("A", 4, balance=None), feed_row("A", 5, balance=""), feed_row("B", 1), feed_row("B", 2), feed_row(None, 1), feed_row(None, 2, balance="1")]
+    found = conflicting_versions(feed_of(spark, rows))
+    assert [(r.loan_id, str(r.snapshot_date), r.versions, r.copies) for r in found.collect()] == [("A", "2024-03-01", 3, 5)]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
