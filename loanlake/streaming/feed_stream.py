@@ -22,6 +22,7 @@ from loanlake.functions.parsing import is_first_of_month, parse_date
 from loanlake.operators.arrears import to_silver
 from loanlake.operators.labels import label_rows
 from loanlake.params import DEFAULT_DPD, STANDARD_LABEL, LabelDefinition
+from loanlake.session import unsorted_partition_writes
 from loanlake.sources.feed import FEED_COLUMNS, FEED_SCHEMA
 from loanlake.sources.layers import BRONZE, GOLD_SCHEMA, SILVER_SCHEMA
 
@@ -82,9 +83,10 @@ def start_label_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         silver = to_silver(landed_rows(batch).select(*FEED_COLUMNS))
         silver_dir = f"{silver_root}/batch={batch_id}"
-        silver.write.mode("overwrite").partitionBy("snapshot_date").parquet(silver_dir)
-        written = batch.sparkSession.read.schema(_file_schema(SILVER_SCHEMA, "snapshot_date")).parquet(silver_dir)
-        label_rows(written, definition).write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{gold_root}/batch={batch_id}")
+        with unsorted_partition_writes(batch.sparkSession):
+            silver.write.mode("overwrite").partitionBy("snapshot_date").parquet(silver_dir)
+            written = batch.sparkSession.read.schema(_file_schema(SILVER_SCHEMA, "snapshot_date")).parquet(silver_dir)
+            label_rows(written, definition).write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{gold_root}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import DataFrameWriter
+
+from loanlake.session import OPEN_PARTITIONS
 from loanlake.sources.feed import FEED_SCHEMA
 from loanlake.streaming import feed_stream as S
+from tests.rows import feed_of, feed_row
 
 
 def _row(i, snap, due="1000", overdue="0", inst="6", batch=1):
@@ -64,3 +68,12 @@ def test_late_batch_updates_an_earlier_date(spark):
         q.awaitTermination()
     counts = {r["snapshot_date"].isoformat(): r["row_count"] for r in S.read_snapshot_counts(spark, f"{ws}/counts").collect()}
     assert counts == {"2023-07-01": 3, "2023-08-01": 2}
+
+
+def test_label_stream_keeps_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    """A task that sorts its rows by month first holds all of them in memory."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    feed_of(spark, [feed_row("A", 1), feed_row("B", 1, snapshot_date="2024-04-01")]).write.parquet(f"{tmp_path}/landing")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (seen.append(int(self._spark.conf.get(setting))), write(self, path, *a, **b))[1])
+    S.start_label_stream(S.feed_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/silver", f"{tmp_path}/gold", f"{tmp_path}/labels").awaitTermination()
+    assert seen == [OPEN_PARTITIONS] * 2
