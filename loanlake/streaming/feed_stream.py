@@ -22,7 +22,7 @@ from loanlake.functions.parsing import is_first_of_month, parse_date
 from loanlake.operators.arrears import to_silver
 from loanlake.operators.labels import label_rows
 from loanlake.params import DEFAULT_DPD, STANDARD_LABEL, LabelDefinition
-from loanlake.session import unsorted_partition_writes
+from loanlake.session import keep_partitions_open, unsorted_partition_writes
 from loanlake.sources.feed import FEED_COLUMNS, FEED_SCHEMA
 from loanlake.sources.layers import BRONZE, GOLD_SCHEMA, SILVER_SCHEMA
 
@@ -48,7 +48,11 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def start_bronze_stream(stream: DataFrame, bronze_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append landed rows to their month's bronze partition through the exactly-once file sink."""
+    """Append landed rows to their month's bronze partition through the exactly-once file sink.
+
+    The sink asks the session with every micro-batch how many files a task may keep open, so the
+    session keeps that setting. Without it each task sorts its rows by month in memory."""
+    keep_partitions_open(stream.sparkSession)
     writer = (
         landed_rows(stream)
         .writeStream.format("parquet")

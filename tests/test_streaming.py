@@ -77,3 +77,14 @@ def test_label_stream_keeps_files_open_instead_of_sorting(spark, tmp_path, monke
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (seen.append(int(self._spark.conf.get(setting))), write(self, path, *a, **b))[1])
     S.start_label_stream(S.feed_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/silver", f"{tmp_path}/gold", f"{tmp_path}/labels").awaitTermination()
     assert seen == [OPEN_PARTITIONS] * 2
+
+
+def test_bronze_stream_keeps_files_open_instead_of_sorting(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    feed_of(spark, [feed_row("A", 1), feed_row("B", 1, snapshot_date="2024-04-01")]).write.parquet(f"{tmp_path}/landing")
+    before = spark.conf.get(setting)
+    try:
+        S.start_bronze_stream(S.feed_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/bronze", f"{tmp_path}/ingest").awaitTermination()
+        assert int(spark.conf.get(setting)) == OPEN_PARTITIONS and S.read_stream_bronze(spark, f"{tmp_path}/bronze").count() == 2
+    finally:
+        spark.conf.set(setting, before)
