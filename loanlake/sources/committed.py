@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlake.session import path_exists
+from loanlake.session import path_exists, unsorted_partition_writes
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -62,7 +62,8 @@ class CommittedTable:
             return
         run, observation = uuid.uuid4().hex, Observation(f"committed_{uuid.uuid4().hex}")
         observed = rows.select(*self.schema.fieldNames()).observe(observation, F.collect_set(F.col(self.column).cast("string")).alias("filled"))
-        observed.write.partitionBy(self.column).parquet(f"{self.root}/data/run={run}")
+        with unsorted_partition_writes(self.spark):
+            observed.write.partitionBy(self.column).parquet(f"{self.root}/data/run={run}")
         filled = set(observation.get["filled"])
         if stray := sorted(filled - wanted):
             raise ValueError(f"rows fall outside the partitions to write: {stray[:5]}")

@@ -6,12 +6,14 @@ import datetime as dt
 import itertools
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake.operators.versions import delivered_states, label_restatements, versions_of
 from loanlake.params import LabelDefinition
 from loanlake.plans.versions import apply_batches, version_table
+from loanlake.session import OPEN_PARTITIONS
 from loanlake.sources.committed import CommittedTable
 from tests.rows import feed_of, feed_row, manifest_of
 
@@ -90,3 +92,10 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(ValueError, match="outside"):
         table.write(spark.createDataFrame([(1, DAYS[2])], SCHEMA), DAYS[:1])
     assert {r.n for r in table.read().collect()} == {11}
+
+
+def test_committed_writes_keep_files_open_instead_of_sorting(spark, feed, manifest, tmp_path, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (seen.append((path, int(spark.conf.get(setting)))), write(self, path, *a, **b))[1])
+    apply_batches(version_table(spark, str(tmp_path)), feed, manifest)
+    assert [n for path, n in seen if "/data/run=" in path] == [OPEN_PARTITIONS]
