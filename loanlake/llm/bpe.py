@@ -11,8 +11,7 @@ import heapq
 import json
 import os
 import unicodedata
-from functools import lru_cache
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,13 @@ from pyspark.sql import functions as F
 from loanlake.llm.shared import read_table
 from loanlake.llm.words import lists, texts
 
-#: Encoded words, and pieces of text between spaces, that a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Encoded words, and as many pieces of text between spaces, that a task remembers.
+REMEMBERED_WORDS = 300_000
 #: Characters from which words and pieces are not remembered, which bounds the memory.
 LONG_WORD = 100
 
 #: Bytes of text encoded at a time: each distinct piece among them is looked up once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def byte_characters() -> list[str]:
@@ -42,7 +41,9 @@ def byte_characters() -> list[str]:
 
 
 class Encoder:
-    """Encodes and decodes texts by the rules in a tokenizer file's JSON text."""
+    """Encodes and decodes texts by the rules in a tokenizer file's JSON text.
+
+    Encoded words are kept as the bytes of their 32-bit ids, which take less memory than tuples."""
 
     def __init__(self, rules: str):
         spec = json.loads(rules)
@@ -59,14 +60,26 @@ class Encoder:
         self.last = [self.vocabulary[c + self.suffix] for c in characters]
         strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.short_word = lru_cache(REMEMBERED_WORDS)(self.merge)
-
-    def word(self, word: str) -> tuple[int, ...]:
-        """Encode one word; long ones, which seldom return, are not remembered."""
-        return self.short_word(word) if len(word) < LONG_WORD else self.merge(word)
-
-    def merge(self, word: str) -> tuple[int, ...]:
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    @staticmethod
+    def remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
+        """Keep what ``text`` is encoded as; long texts, which seldom return, are not kept."""
+        if len(text) < LONG_WORD:
+            if len(known) >= REMEMBERED_WORDS:
+                known.clear()
+            known[text] = ids
+
+    def word(self, word: str) -> bytes:
+        """Encode one word."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.merge(word)
+            self.remember(self.words, word, ids)
+        return ids
+
+    def merge(self, word: str) -> bytes:
         """Merge one word's symbols, the lowest rank first and the leftmost of equals."""
         data = word.encode()
         symbols = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
@@ -87,9 +100,9 @@ class Encoder:
                     heapq.heappush(queue, (m[0], i, m[1], merged, symbols[after]))
             if (before := left[i]) >= 0 and (m := merges.get((symbols[before], merged))):
                 heapq.heappush(queue, (m[0], before, m[1], symbols[before], merged))
-        return tuple([s for s in symbols if s >= 0])
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
 
-    def piece(self, text: str) -> tuple[int, ...]:
+    def piece(self, text: str) -> bytes:
         """Encode any text: special tokens first, then its normalised words."""
         if text.isascii():  # a plain word, also before a comma or full stop, needs no further rules
             if text.isalpha():
@@ -100,16 +113,15 @@ class Encoder:
             parts = self.special_pattern.split(text)
         else:
             parts = [text]
-        ids: list[int] = []
+        ids: list[bytes] = []
         for n, part in enumerate(parts):
             if n % 2:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Lower case character by character: a final sigma gets no form of its own.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.word_pattern.findall(part):
-                ids += self.word(word)
-        return tuple(ids)
+            ids += map(self.word, self.word_pattern.findall(part))
+        return b"".join(ids)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """Token ids of every text. Words never cross spaces or line ends, so texts are cut there
@@ -119,18 +131,15 @@ class Encoder:
             part = column.slice(t.rows.start, len(t.starts)).fill_null("")
             cut = pc.split_pattern(pc.replace_substring(part, "\n", " "), " ")
             pieces = cut.flatten().dictionary_encode()
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
             encoded = []
             for piece in pieces.dictionary.to_pylist():
-                ids = self.known.get(piece)
+                ids = self.pieces.get(piece)
                 if ids is None:
                     ids = self.piece(piece)
-                    if len(piece) < LONG_WORD:
-                        self.known[piece] = ids
+                    self.remember(self.pieces, piece, ids)
                 encoded.append(ids)
-            size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            each = lists(pa.array(np.fromiter(chain.from_iterable(encoded), np.int32, size.sum())), size)
+            size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+            each = lists(pa.array(np.frombuffer(b"".join(encoded), np.int32)), size)
             values.append(each.take(pieces.indices).flatten())
             reached = np.append(0, np.cumsum(size[pieces.indices.to_numpy()]))
             counts.append(np.diff(reached[cut.offsets.to_numpy() - cut.offsets[0].as_py()]))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,6 +233,15 @@ def test_bpe_equals_the_tokenizers_library(spark, documents, texts):
         assert found[i].ids == ids and found[i].decoded == library.decode(ids, skip_special_tokens=False), i
 
 
+def test_bpe_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe.Encoder(f.read())
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + j)}x," for j in range(26)) for i in range(26)]
+    together, alone = encoder.encode(pa.array(texts)).to_pylist(), [encoder.encode(pa.array([t])).to_pylist()[0] for t in texts]
+    assert together == alone and max(len(encoder.words), len(encoder.pieces)) <= 50
+
+
 def test_secrets_are_found_and_blanked(spark, data_dir):
     key = "Zq8vT3xLp0RkW7yNs2Jd"
     docs = spark.createDataFrame([(1, f"é {key} and Password: 'abc123'", 5), (2, None, 5), (3, "secret=token: abcdefgh internationalization", 5)], "doc_id long, text string, kind long")
